@@ -61,6 +61,18 @@ def known_orders(spark: SparkSession, root: str) -> DataFrame:
     return _orders(spark, root).join(consumers, KEY, "left_semi")
 
 
+def orders_known_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Landed orders whose customer is in the consumer register."""
+    return known_orders(spark, root).select(*ORDER_FIELDS)
+
+
+def orders_unknown_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Landed orders whose customer is not in the register, null ids included
+    (an anti join keeps a row whose key matches nothing, unlike NOT IN)."""
+    consumers = read_table(spark, root, "consumers", [KEY])
+    return _orders(spark, root).join(consumers, KEY, "left_anti").select(*ORDER_FIELDS)
+
+
 # ---------------------------------------------------------------- readout
 
 

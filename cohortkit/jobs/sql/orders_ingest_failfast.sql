@@ -1,0 +1,15 @@
+-- uses: _feed
+, counted AS (
+    SELECT file_name, line_no, line FROM order_feed
+    ORDER BY file_name, line_no LIMIT 5000000
+),
+bad_counted AS (
+    SELECT DISTINCT file_name FROM counted
+    WHERE NOT coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END, false)
+)
+SELECT t.order_id, t.customer_id, t.merchant_id, t.order_created_at, t.order_total_amount,
+       t.coupon_code, current_date AS ingestion_date
+FROM typed t
+JOIN counted c ON c.file_name = t.file_name AND c.line_no = t.line_no
+WHERE t.file_name NOT IN (SELECT file_name FROM bad_counted)
+  AND t.customer_id IN (SELECT customer_id FROM consumers)
