@@ -150,30 +150,30 @@ def _null_token(c: Column) -> Column:
     return F.when(c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
-# Fields split per record; a header may name up to this many columns.
-MAX_FIELDS = 64
-
-
 def csv_fields(records: DataFrame, report: DataFrame, columns: list[str]) -> DataFrame:
     """Split CSV records into the text columns ``columns``, matched by name
     to each file's own header.
 
     Spark's ``from_csv`` splits the fields (double quotes, doubled quotes
-    inside); null tokens become nulls; a column missing from a file's header
-    is null.  The per-file headers are a one-row-per-file table joined to the
-    records.
+    inside) once per record; null tokens become nulls; a column missing from
+    a file's header is null.  The per-file headers are a one-row-per-file
+    table joined to the records; the widest header sets how many fields are
+    split (a one-number aggregate over the file report).
     """
-    schema = ", ".join(f"`_c{i}` string" for i in range(MAX_FIELDS))
+    widest = report.agg(F.max(F.size("column_names"))).first()[0]
+    width = max(int(widest or 0), 1)
+    schema = ", ".join(f"`_c{i}` string" for i in range(width))
     parsed = F.from_csv(F.col("record"), schema,
                         {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
                          "nullValue": "\u0000", "emptyValue": ""})
-    fields = F.array(*[parsed[f"_c{i}"] for i in range(MAX_FIELDS)])
     headers = report.select("path", F.col("column_names").alias("_header"))
-    with_header = records.join(headers, "path").withColumn("_fields", fields)
+    with_header = (records.join(headers, "path")
+                   .withColumn("_parsed", parsed)
+                   .withColumn("_fields", F.array(*[F.col(f"_parsed._c{i}") for i in range(width)])))
     out = []
     for name in columns:
         idx = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        value = F.when((idx > 0) & (idx <= MAX_FIELDS), F.element_at(F.col("_fields"), idx))
+        value = F.when(idx > 0, F.element_at(F.col("_fields"), idx))
         out.append(_null_token(value).alias(name))
     return with_header.select("path", "record_no", *out)
 
