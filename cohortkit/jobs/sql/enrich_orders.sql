@@ -3,7 +3,9 @@
     SELECT j.*,
            lag(ts) OVER (PARTITION BY customer_id
                          ORDER BY ts ASC NULLS LAST, order_id ASC NULLS LAST,
-                                  is_target ASC NULLS LAST, order_total_amount ASC NULLS LAST)
+                                  is_target ASC NULLS LAST, order_total_amount ASC NULLS LAST,
+                                  merchant_id ASC NULLS LAST, active ASC NULLS LAST,
+                                  created_at ASC NULLS LAST)
                AS prev_order_time
     FROM joined j
 )

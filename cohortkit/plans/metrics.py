@@ -108,7 +108,8 @@ def enrich_orders(orders: DataFrame, consumers: DataFrame, assignments: DataFram
     order count, the customer-and-arm lifetime count, and the previous order
     time with the whole days since it.  The previous order is taken across
     all of the customer's rows (every arm), ordered by time, order id, arm
-    and amount, nulls last.
+    and amount, nulls last (then merchant, status and sign-up time, so that
+    ties are broken the same way on every run).
 
     The month metrics come from ``metrics`` (the customer-month table; built
     from the inputs when not given) joined back on (customer, arm, month),
@@ -131,7 +132,11 @@ def enrich_orders(orders: DataFrame, consumers: DataFrame, assignments: DataFram
     if stage_path is not None:
         with_metrics.write.mode("overwrite").parquet(stage_path)
         with_metrics = with_metrics.sparkSession.read.parquet(stage_path)
-    with_prev = previous_time(with_metrics, KEY, TIME_TEXT, ["order_id", ARM, AMOUNT],
+    # Rows that tie on time, order id, arm and amount (a consumer listed twice)
+    # are ordered further by merchant, status and sign-up time, so the result
+    # is the same on every run.
+    with_prev = previous_time(with_metrics, KEY, TIME_TEXT,
+                              ["order_id", ARM, AMOUNT, "merchant_id", "active", "created_at"],
                               out="prev_order_time", null_times="preceding", hot_rows=hot_rows)
     return with_prev.select(
         KEY, ARM, "active", "created_at", "merchant_id", TIME_TEXT, AMOUNT, MONTH,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+from collections import Counter
 
 import duckdb
 
@@ -55,10 +56,11 @@ def assert_same(spark_df, sql: str, tables_dir: str, digits: int = 9):
     expected_cols, expected = _duck_rows(sql, tables_dir)
     got = [tuple(r) for r in spark_df.collect()]
     assert list(spark_df.columns) == expected_cols
-    a, b = normalise(got, digits), normalise(expected, digits)
-    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from SQL"
-    mismatches = [(x, y) for x, y in zip(a, b) if x != y]
-    assert not mismatches, f"{len(mismatches)} differing rows, first: {mismatches[:3]}"
+    a, b = Counter(normalise(got, digits)), Counter(normalise(expected, digits))
+    only_spark, only_sql = a - b, b - a
+    assert not only_spark and not only_sql, (
+        f"{sum(a.values())} rows from Spark, {sum(b.values())} from SQL; "
+        f"only in Spark: {list(only_spark.items())[:3]}; only in SQL: {list(only_sql.items())[:3]}")
 
 
 def _duck_rows(sql: str, tables_dir: str):
