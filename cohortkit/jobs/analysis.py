@@ -285,8 +285,7 @@ def newcomer_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_tickets_ranked(spark: SparkSession, root: str) -> DataFrame:
     """The cohort's customer-months from the lowest average ticket up."""
-    cm = _cm(spark, root)
-    rows = C.in_cohort(cm, C.cohort_ids(cm)).select(KEY, ARM, MONTH, "avg_ticket")
+    rows = C.cohort_rows(_cm(spark, root)).select(KEY, ARM, MONTH, "avg_ticket")
     return with_position(rows, [F.col("avg_ticket").asc_nulls_last(), F.col(KEY).asc(),
                                 F.col(ARM).asc(), F.col(MONTH).asc()])
 
@@ -305,14 +304,12 @@ def spend_stats_month_arm(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_stats(spark: SparkSession, root: str) -> DataFrame:
     """Spend statistics per month and arm for the cohort."""
-    cm = _cm(spark, root)
-    return _stats(C.in_cohort(cm, C.cohort_ids(cm)))
+    return _stats(C.cohort_rows(_cm(spark, root)))
 
 
 def newcomer_stats(spark: SparkSession, root: str) -> DataFrame:
     """Spend statistics per month and arm for customers outside the cohort."""
-    cm = _cm(spark, root)
-    return _stats(C.outside_cohort(cm, C.cohort_ids(cm)))
+    return _stats(C.cohort_rows(_cm(spark, root), inside=False))
 
 
 def spend_stats_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -322,8 +319,7 @@ def spend_stats_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def ticket_describe(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of the cohort's average ticket per month and arm."""
-    cm = _cm(spark, root)
-    return S.describe(C.in_cohort(cm, C.cohort_ids(cm)), [MONTH, ARM], "avg_ticket")
+    return S.describe(C.cohort_rows(_cm(spark, root)), [MONTH, ARM], "avg_ticket")
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:

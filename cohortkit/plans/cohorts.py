@@ -2,13 +2,14 @@
 
 The default cohort is the December customers followed into January
 (``start=12``, ``next_=1``); both months are parameters.  Cohort membership
-is a one-column table used on the right of semi and anti joins, never a
-collected id list.
+is either a flag computed by a window over each customer's customer-months,
+or a one-column table on the right of semi and anti joins for order-level
+rows; never a collected id list.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.plans.audience import ARM, KEY
@@ -20,6 +21,25 @@ def cohort_ids(rows: DataFrame, start: int = 12) -> DataFrame:
     return rows.where(F.col(MONTH) == F.lit(start)).select(KEY).distinct()
 
 
+def with_cohort_flag(cm: DataFrame, start: int = 12, name: str = "in_cohort") -> DataFrame:
+    """Mark the customer-months of customers with a row in month ``start``.
+
+    A window over each customer's customer-months (a dozen rows per arm at
+    most, whatever the customer's order volume) replaces a second scan and a
+    semi join.
+    """
+    has_start = F.max(F.when(F.col(MONTH) == F.lit(start), F.lit(True)).otherwise(F.lit(False)))
+    return cm.withColumn(name, has_start.over(Window.partitionBy(KEY)))
+
+
+def cohort_rows(cm: DataFrame, start: int = 12, inside: bool = True) -> DataFrame:
+    """The customer-months of the cohort (or, with ``inside=False``, of
+    everyone else): together the two split ``cm``."""
+    flagged = with_cohort_flag(cm, start, "_in_cohort")
+    cond = F.col("_in_cohort") if inside else ~F.col("_in_cohort")
+    return flagged.where(cond).drop("_in_cohort")
+
+
 def in_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     """Rows of customers in ``cohort`` (semi join: a row is never repeated)."""
     return rows.join(cohort, KEY, "left_semi")
@@ -67,7 +87,7 @@ def pivot_month_orders(cm: DataFrame, start: int = 12, next_: int = 1) -> DataFr
     """
     _check_months(start, next_)
     m = F.col(MONTH)
-    two = in_cohort(cm, cohort_ids(cm, start)).where(m.isin(start, next_))
+    two = cohort_rows(cm.where(m.isin(start, next_)), start)
     wide = two.groupBy(KEY, ARM).agg(
         F.sum(F.when(m == F.lit(start), F.col("month_orders"))).alias("_s"),
         F.sum(F.when(m == F.lit(next_), F.col("month_orders"))).alias("_n"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.scalars import money
 from cohortkit.functions.stats import welch_columns
 from cohortkit.plans.audience import ARM, KEY
-from cohortkit.plans.cohorts import cohort_ids, in_cohort
+from cohortkit.plans.cohorts import cohort_rows
 from cohortkit.plans.metrics import MONTH
 
 CONTROL = "control"
@@ -29,8 +29,8 @@ READOUT_COLUMNS = ["metric", "status", "n_control", "n_target", "mean_control",
 def test_population(cm: DataFrame, start: int = 12, next_: int = 1,
                     control: str = CONTROL, target: str = TARGET) -> DataFrame:
     """Next-month customer-months, in either arm, of start-month customers."""
-    rows = cm.where((F.col(MONTH) == F.lit(next_)) & F.col(ARM).isin(control, target))
-    return in_cohort(rows, cohort_ids(cm, start))
+    rows = cohort_rows(cm.where(F.col(MONTH).isin(start, next_)), start)
+    return rows.where((F.col(MONTH) == F.lit(next_)) & F.col(ARM).isin(control, target))
 
 
 def _arm_moments(metric: str, arm_label: str, tag: str) -> dict[str, Column]:
