@@ -81,7 +81,7 @@ def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
     month than control?  Lift and one-sided Welch test per metric.
 
     Stores the enriched orders, the customer-month table, the cohort ids and
-    the cohort frequency CSV on the way, as the analysis hands them on.
+    the cohort frequency CSV on the way, for the jobs and readers downstream.
     """
     orders, consumers, assignments = _inputs(spark, root)
     out = run_dir(spark, "experiment_readout")

@@ -2,7 +2,7 @@
 
 The test population defaults to the start-month cohort's customer-months in
 the *next* month.  That conditions on an outcome: cohort customers who did not
-come back are absent, not zero, exactly as the analysis defines it.  Every
+come back are absent, not zero, which is how the readout is defined.  Every
 statistic is one distributed aggregate (counts, exact sums, sample variances
 per arm) followed by scalar column expressions on a one-row result.
 """
