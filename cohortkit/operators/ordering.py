@@ -4,14 +4,17 @@ None of these moves a whole table, group or key into one task:
 
 * :func:`with_position` numbers rows in a total order with a range-partitioned
   sort plus per-partition offsets, instead of an unpartitioned window.
-* :func:`sample_exact` draws an exactly sized seeded sample as a distributed
-  top-k on a hash of the row.
+* :func:`first_rows` keeps the first n rows of a total order by position.
+* :func:`sample_exact` draws an exactly sized seeded sample from seeded
+  per-copy ranks, picking the winners among a few candidates.
 * :func:`previous_time` computes "the previous row's time" per key while
   splitting very frequent keys into time ranges.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,20 +49,36 @@ def with_position(df: DataFrame, order_by: list[Column], name: str = "position")
             .drop("_pid", "_idx", "_offset"))
 
 
+def first_rows(df: DataFrame, order_by: list[Column], n: int) -> DataFrame:
+    """The first ``n`` rows in the total order ``order_by`` (all if fewer).
+
+    Filters on the global position instead of a single-task top-k merge, so
+    the work stays spread however many partitions feed it.
+    """
+    return with_position(df, order_by, "_first_pos").where(
+        F.col("_first_pos") <= F.lit(n)).drop("_first_pos")
+
+
 def sample_exact(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn without replacement; the same input
     and seed always give the same rows.
 
-    Every row copy gets an independent uniform rank and the ``n`` smallest
-    ranks win.  Identical copies are first counted together, so a row repeated
-    ``c`` times is one aggregate row, not a group in one task.  For it, the
-    smallest ``min(c, n)`` of ``c`` uniform ranks are generated directly as
-    order statistics: ``log(1 - r_k)`` is a running sum of
+    Every row copy gets an independent uniform rank ``r`` and the ``n``
+    smallest ranks win.  Identical copies are first counted together, so a
+    row repeated ``c`` times is one aggregate row, not a group in one task.
+    For it, the smallest ``min(c, n)`` of ``c`` uniform ranks are generated
+    directly as order statistics: ``log(1 - r_k)`` is a running sum of
     ``log(V_j) / (c - j + 1)`` over seeded uniforms ``V_j``.  The result has
-    the same distribution as ranking every copy, each distinct row expands to
-    at most ``n`` candidates, and the final top-k keeps at most ``n`` rows per
-    task before the merge.
+    the same distribution as ranking every copy.
+
+    Only ranks below a threshold ``t`` are kept, where ``t * rows`` exceeds
+    ``n`` by ten standard deviations; the ``n`` winners are then picked among
+    those few candidates.  Should fewer than ``n`` ranks fall below ``t``
+    (practically never), all candidates are ranked by a distributed sort.
     """
+    total = df.count()
+    if total <= n:
+        return df
     cols = [F.col(c) for c in df.columns]
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     draws = (counted
@@ -72,7 +91,14 @@ def sample_exact(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     per_row = Window.partitionBy("_h", *cols).orderBy("_j") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = draws.withColumn("_rank", -F.sum(term).over(per_row))
-    return ranked.orderBy("_rank", "_h", "_j").limit(n).select(*df.columns)
+    order = [F.col("_rank"), F.col("_h"), F.col("_j")]
+    threshold = min(1.0, (n + 10.0 * n ** 0.5 + 100.0) / total)
+    if threshold < 1.0:
+        bound = -math.log1p(-threshold)
+        candidates = ranked.where(F.col("_rank") < F.lit(bound))
+        if candidates.count() >= n:
+            return candidates.orderBy(*order).limit(n).select(*df.columns)
+    return first_rows(ranked, order, n).select(*df.columns)
 
 
 def previous_time(df: DataFrame, key: str, time: str, tiebreak: list[str],
