@@ -12,7 +12,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cohortkit.operators.ordering import previous_time, sample_exact, with_position
+from cohortkit.operators.ordering import first_rows, previous_time, sample_exact, with_position
 
 
 def _events(n: int = 400, seed: int = 7):
@@ -95,3 +95,17 @@ def test_exact_sample(spark):
     assert sum(Counter(tuple(r) for r in sample_exact(df, 10_000).collect()).values()) == 800
     other = Counter(tuple(r) for r in sample_exact(df, 120, seed=7).collect())
     assert other != first
+
+
+def test_first_rows(spark):
+    rows = [(f"f{i % 4}", i) for i in range(200)]
+    df = spark.createDataFrame(rows, "f string, n int").repartition(7)
+    got = [tuple(r) for r in first_rows(df, [F.col("f"), F.col("n")], 60).collect()]
+    assert sorted(got) == sorted(rows)[:60]
+    assert first_rows(df, [F.col("f")], 1_000).count() == 200
+
+
+def test_exact_sample_of_copies_only(spark):
+    df = spark.createDataFrame([(1, "same")] * 500 + [(2, "other")] * 3, "a int, b string")
+    got = Counter(tuple(r) for r in sample_exact(df, 50).collect())
+    assert sum(got.values()) == 50 and set(got) <= {(1, "same"), (2, "other")}
