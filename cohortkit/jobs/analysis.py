@@ -18,6 +18,7 @@ from cohortkit.operators import stats as S
 from cohortkit.operators.ordering import sample_exact, with_position
 from cohortkit.plans import cohorts as C
 from cohortkit.plans import experiment as X
+from cohortkit.plans import merchants as MC
 from cohortkit.plans import metrics as M
 from cohortkit.plans.audience import ARM, CONSUMER_COLUMNS, KEY, build_audience, join_orders
 from cohortkit.functions.scalars import parse_utc_timestamp, utc_month
@@ -26,6 +27,7 @@ from cohortkit.sources.tables import ORDER_FIELDS, drop_fields, read_table, writ
 
 MONTH = M.MONTH
 ORDERS = "delivery_orders"
+PLATFORM = "origin_platform"
 
 
 def _orders(spark: SparkSession, root: str) -> DataFrame:
@@ -73,6 +75,25 @@ def orders_unknown_customers(spark: SparkSession, root: str) -> DataFrame:
     return _orders(spark, root).join(consumers, KEY, "left_anti").select(*ORDER_FIELDS)
 
 
+def merchant_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Joined orders and spend per arm and merchant, with each merchant's
+    share of its arm, to see whether a few chains drive an arm difference."""
+    return MC.merchant_concentration(*_inputs(spark, root))
+
+
+def ab_readout_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    """The lift and Welch readout within each origin platform.
+
+    Customer-months, the cohort and the test population are all taken within
+    a platform: only that platform's orders count, and a customer belongs to
+    a platform's cohort by ordering on that platform in the start month.
+    """
+    orders = read_table(spark, root, ORDERS, ORDER_FIELDS + [PLATFORM])
+    by = (PLATFORM,)
+    cm = M.customer_months(orders, _consumers(spark, root), _assignments(spark, root), by=by)
+    return X.readout(X.test_population(cm, by=by), by=by).select(PLATFORM, *X.READOUT_COLUMNS)
+
+
 # ---------------------------------------------------------------- readout
 
 

@@ -21,21 +21,24 @@ def cohort_ids(rows: DataFrame, start: int = 12) -> DataFrame:
     return rows.where(F.col(MONTH) == F.lit(start)).select(KEY).distinct()
 
 
-def with_cohort_flag(cm: DataFrame, start: int = 12, name: str = "in_cohort") -> DataFrame:
-    """Mark the customer-months of customers with a row in month ``start``.
+def with_cohort_flag(cm: DataFrame, start: int = 12, name: str = "in_cohort",
+                     by: tuple[str, ...] = ()) -> DataFrame:
+    """Mark the customer-months of customers with a row in month ``start``
+    (within the same ``by`` segment, if given).
 
     A window over each customer's customer-months (a dozen rows per arm at
     most, whatever the customer's order volume) replaces a second scan and a
     semi join.
     """
     has_start = F.max(F.when(F.col(MONTH) == F.lit(start), F.lit(True)).otherwise(F.lit(False)))
-    return cm.withColumn(name, has_start.over(Window.partitionBy(KEY)))
+    return cm.withColumn(name, has_start.over(Window.partitionBy(KEY, *by)))
 
 
-def cohort_rows(cm: DataFrame, start: int = 12, inside: bool = True) -> DataFrame:
+def cohort_rows(cm: DataFrame, start: int = 12, inside: bool = True,
+                by: tuple[str, ...] = ()) -> DataFrame:
     """The customer-months of the cohort (or, with ``inside=False``, of
     everyone else): together the two split ``cm``."""
-    flagged = with_cohort_flag(cm, start, "_in_cohort")
+    flagged = with_cohort_flag(cm, start, "_in_cohort", by)
     cond = F.col("_in_cohort") if inside else ~F.col("_in_cohort")
     return flagged.where(cond).drop("_in_cohort")
 

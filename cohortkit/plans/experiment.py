@@ -27,9 +27,11 @@ READOUT_COLUMNS = ["metric", "status", "n_control", "n_target", "mean_control",
 
 
 def test_population(cm: DataFrame, start: int = 12, next_: int = 1,
-                    control: str = CONTROL, target: str = TARGET) -> DataFrame:
-    """Next-month customer-months, in either arm, of start-month customers."""
-    rows = cohort_rows(cm.where(F.col(MONTH).isin(start, next_)), start)
+                    control: str = CONTROL, target: str = TARGET,
+                    by: tuple[str, ...] = ()) -> DataFrame:
+    """Next-month customer-months, in either arm, of start-month customers
+    (start-month customers of the same ``by`` segment, if given)."""
+    rows = cohort_rows(cm.where(F.col(MONTH).isin(start, next_)), start, by=by)
     return rows.where((F.col(MONTH) == F.lit(next_)) & F.col(ARM).isin(control, target))
 
 
@@ -45,22 +47,24 @@ def _arm_moments(metric: str, arm_label: str, tag: str) -> dict[str, Column]:
 
 
 def arm_moments(population: DataFrame, metrics: tuple[str, ...] = METRICS,
-                control: str = CONTROL, target: str = TARGET) -> DataFrame:
-    """One row per metric with per-arm rows, n, exact mean and sample variance.
+                control: str = CONTROL, target: str = TARGET,
+                by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per metric (and ``by`` segment) with per-arm rows, n, exact
+    mean and sample variance.
 
-    A single global aggregate computes every metric at once; each partition
+    A single aggregate computes every metric at once; each partition
     contributes a partial aggregate, so nothing is gathered in one task.
     """
     aggs = []
     for m in metrics:
         parts = {**_arm_moments(m, control, "c"), **_arm_moments(m, target, "t")}
         aggs += [c.alias(f"{m}__{name}") for name, c in parts.items()]
-    wide = population.agg(*aggs)
+    wide = population.groupBy(*by).agg(*aggs)
     fields = ["rows_c", "n_c", "mean_c", "var_c", "rows_t", "n_t", "mean_t", "var_t"]
     per_metric = F.array(*[
         F.struct(F.lit(m).alias("metric"), *[F.col(f"{m}__{f}").alias(f) for f in fields])
         for m in metrics])
-    return wide.select(F.inline(per_metric))
+    return wide.select(*by, F.inline(per_metric))
 
 
 def _lift(mean_t: Column, mean_c: Column) -> Column:
@@ -68,7 +72,8 @@ def _lift(mean_t: Column, mean_c: Column) -> Column:
 
 
 def readout(population: DataFrame, metrics: tuple[str, ...] = METRICS, alpha: float = 0.05,
-            control: str = CONTROL, target: str = TARGET) -> DataFrame:
+            control: str = CONTROL, target: str = TARGET,
+            by: tuple[str, ...] = ()) -> DataFrame:
     """Per metric: status, arm sizes and means, lift, Welch t, df and p-value.
 
     ``status`` is ``missing_arm`` (statistics null) when an arm has no rows,
@@ -76,12 +81,12 @@ def readout(population: DataFrame, metrics: tuple[str, ...] = METRICS, alpha: fl
     control mean is positive.  t, df, p and the verdict are null when an arm
     has fewer than two values or both variances are zero.
     """
-    mom = arm_moments(population, metrics, control, target)
+    mom = arm_moments(population, metrics, control, target, by)
     ok = (F.col("rows_c") > 0) & (F.col("rows_t") > 0)
     w = welch_columns(F.col("n_t"), F.col("mean_t"), F.col("var_t"),
                       F.col("n_c"), F.col("mean_c"), F.col("var_c"), alpha)
     return mom.select(
-        "metric",
+        *by, "metric",
         F.when(ok, F.lit("ok")).otherwise(F.lit("missing_arm")).alias("status"),
         F.col("n_c").alias("n_control"), F.col("n_t").alias("n_target"),
         F.when(ok, F.col("mean_c")).alias("mean_control"),

@@ -27,24 +27,28 @@ CUSTOMER_MONTH_COLUMNS = [KEY, ARM, MONTH, "month_orders", "lifetime_orders",
                           "month_amount", "avg_ticket"]
 
 
-def order_month_totals(orders: DataFrame, month_of=utc_month) -> DataFrame:
-    """Orders per (customer, month): rows, exact amount sum and amount count.
+def order_month_totals(orders: DataFrame, month_of=utc_month,
+                       by: tuple[str, ...] = ()) -> DataFrame:
+    """Orders per (customer, month, ``by``...): rows, exact amount sum and
+    amount count.
 
     ``month_of`` maps the parsed order time to the period key; by default the
     month of year.  Orders whose time is null or unreadable form the null
-    month.  Orders without a customer id are left out.
+    month.  ``by`` adds segment columns of the orders (such as the platform).
+    Orders without a customer id are left out.
     """
     ts = parse_utc_timestamp(TIME_TEXT)
     return (orders.where(F.col(KEY).isNotNull())
-            .select(KEY, month_of(ts).alias(MONTH), F.col(AMOUNT))
-            .groupBy(KEY, MONTH)
+            .select(KEY, month_of(ts).alias(MONTH), F.col(AMOUNT), *by)
+            .groupBy(KEY, MONTH, *by)
             .agg(F.count(F.lit(1)).alias("_rows"),
                  F.sum(money(AMOUNT)).alias("_amount_sum"),
                  F.count(AMOUNT).alias("_amount_n")))
 
 
 def customer_month_table(orders: DataFrame, consumers: DataFrame, assignments: DataFrame,
-                         with_lifetime: bool = True, month_of=utc_month) -> DataFrame:
+                         with_lifetime: bool = True, month_of=utc_month,
+                         by: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct (customer_id, is_target, month) of the joined orders.
 
     Null arms and null months are kept as their own rows.  When both are set:
@@ -52,33 +56,34 @@ def customer_month_table(orders: DataFrame, consumers: DataFrame, assignments: D
     amounts (0 when there are none) and ``avg_ticket`` is their mean (null
     when there are none); otherwise the three are null.
     ``lifetime_orders`` counts the joined rows with a time for the customer
-    and arm (null for a null arm).  Repeated rows count each time.
+    and arm (null for a null arm).  Repeated rows count each time.  ``by``
+    splits every row further by segment columns of the orders.
     """
     weights = audience_weights(consumers, assignments)
-    t = order_month_totals(orders, month_of).join(weights, KEY)
+    t = order_month_totals(orders, month_of, by).join(weights, KEY)
     keyed = F.col(ARM).isNotNull() & F.col(MONTH).isNotNull()
     rows = F.col("_rows") * F.col("weight")
     amount = F.col("_amount_sum") * F.col("weight").cast("decimal(10,0)")
     amount_n = F.col("_amount_n") * F.col("weight")
     out = t.select(
-        KEY, ARM, MONTH,
+        KEY, ARM, MONTH, *by,
         F.when(keyed, rows).alias("month_orders"),
         F.when(keyed, F.coalesce(amount.cast("double"), F.lit(0.0))).alias("month_amount"),
         F.when(keyed, F.try_divide(amount.cast("double"), amount_n.cast("double"))).alias("avg_ticket"),
         F.when(F.col(MONTH).isNotNull(), rows).alias("_timed_rows"))
     if not with_lifetime:
         return out.drop("_timed_rows")
-    lifetime = F.sum("_timed_rows").over(Window.partitionBy(KEY, ARM))
+    lifetime = F.sum("_timed_rows").over(Window.partitionBy(KEY, ARM, *by))
     return (out.withColumn("lifetime_orders",
                            F.when(F.col(ARM).isNotNull(), F.coalesce(lifetime, F.lit(0).cast("bigint"))))
-            .select(*CUSTOMER_MONTH_COLUMNS))
+            .select(*CUSTOMER_MONTH_COLUMNS[:3], *by, *CUSTOMER_MONTH_COLUMNS[3:]))
 
 
 def customer_months(orders: DataFrame, consumers: DataFrame, assignments: DataFrame,
-                    month_of=utc_month) -> DataFrame:
+                    month_of=utc_month, by: tuple[str, ...] = ()) -> DataFrame:
     """Customer-months with both arm and month set: the analysis grain."""
     return (customer_month_table(orders, consumers, assignments, with_lifetime=False,
-                                 month_of=month_of)
+                                 month_of=month_of, by=by)
             .where(F.col(ARM).isNotNull() & F.col(MONTH).isNotNull()))
 
 
