@@ -20,7 +20,9 @@ from cohortkit.plans import cohorts as C
 from cohortkit.plans import experiment as X
 from cohortkit.plans import merchants as MC
 from cohortkit.plans import metrics as M
-from cohortkit.plans.audience import ARM, CONSUMER_COLUMNS, KEY, build_audience, join_orders
+from cohortkit.plans.audience import (
+    ARM, CONSUMER_COLUMNS, KEY, build_audience, consumer_arms, join_orders,
+)
 from cohortkit.functions.scalars import parse_utc_timestamp, utc_month
 from cohortkit.operators.quality import check_key
 from cohortkit.sources.tables import ORDER_FIELDS, drop_fields, read_table, write_csv, write_parquet
@@ -75,6 +77,14 @@ def orders_unknown_customers(spark: SparkSession, root: str) -> DataFrame:
     return _orders(spark, root).join(consumers, KEY, "left_anti").select(*ORDER_FIELDS)
 
 
+def retention_by_signup_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per sign-up month and arm: consumers, December customers and how many
+    of them came back in January."""
+    orders, consumers, assignments = _inputs(spark, root)
+    table = M.customer_month_table(orders, consumers, assignments, with_lifetime=False)
+    return C.retention_by_signup_month(table, consumer_arms(consumers, assignments))
+
+
 def merchant_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Joined orders and spend per arm and merchant, with each merchant's
     share of its arm, to see whether a few chains drive an arm difference."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.functions.scalars import utc_period_month
 from cohortkit.plans.audience import ARM, KEY
 from cohortkit.plans.metrics import MONTH
 
@@ -110,3 +111,30 @@ def cohort_frequency(cm: DataFrame, start: int = 12, next_: int = 1) -> DataFram
             .groupBy(ARM, "next_orders", "start_orders")
             .agg(F.count(F.lit(1)).alias("customers"))
             .select(ARM, "next_orders", "start_orders", "customers"))
+
+
+def retention_by_signup_month(table: DataFrame, consumer_arms: DataFrame,
+                              start: int = 12, next_: int = 1) -> DataFrame:
+    """Per (sign-up month, arm): consumers, those who ordered in the start
+    month, those of them who came back in the next month, and the rate.
+
+    ``consumer_arms`` holds the audience rows with a consumer side
+    (customer_id, is_target, created_at); the sign-up month is the UTC month
+    of ``created_at`` (first day, year included; null when unknown).  A
+    consumer listed with two sign-up times counts in both months.
+    """
+    _check_months(start, next_)
+    signups = (consumer_arms.where(F.col(ARM).isNotNull())
+               .select(KEY, ARM, utc_period_month("created_at").alias("signup_month"))
+               .distinct())
+    flags = presence_flags(table, start, next_)
+    joined = signups.join(flags, [KEY, ARM], "left")
+    came = F.col("in_start") == F.lit(1)
+    stayed = came & (F.col("in_next") == F.lit(1))
+    return (joined.groupBy("signup_month", ARM)
+            .agg(F.count_distinct(KEY).alias("consumers"),
+                 F.count_distinct(F.when(came, F.col(KEY))).alias("start_customers"),
+                 F.count_distinct(F.when(stayed, F.col(KEY))).alias("retained"))
+            .withColumn("retention_rate",
+                        F.try_divide(F.col("retained").cast("double"),
+                                     F.col("start_customers").cast("double"))))
