@@ -269,9 +269,8 @@ def cohort_frequency(spark: SparkSession, root: str) -> DataFrame:
 def cohort_ids(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customers with a joined order in the start month, any arm or
     none, stored as the cohort hand-off table."""
-    joined = _joined_with_month(spark, root)
     out = run_dir(spark, "cohort_ids")
-    return write_parquet(C.cohort_ids(joined), f"{out}/cohort_ids")
+    return write_parquet(_cohort_by_orders(spark, root), f"{out}/cohort_ids")
 
 
 def _joined_with_month(spark: SparkSession, root: str) -> DataFrame:

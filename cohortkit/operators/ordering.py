@@ -53,8 +53,12 @@ def first_rows(df: DataFrame, order_by: list[Column], n: int) -> DataFrame:
     """The first ``n`` rows in the total order ``order_by`` (all if fewer).
 
     Filters on the global position instead of a single-task top-k merge, so
-    the work stays spread however many partitions feed it.
+    the work stays spread however many partitions feed it.  When the input
+    holds no more than ``n`` rows (a limited count stops after ``n + 1``), it
+    is returned as it is, without the sort.
     """
+    if df.limit(n + 1).count() <= n:
+        return df
     return with_position(df, order_by, "_first_pos").where(
         F.col("_first_pos") <= F.lit(n)).drop("_first_pos")
 
