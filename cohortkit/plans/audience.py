@@ -63,6 +63,18 @@ def audience_weights(consumers: DataFrame, assignments: DataFrame,
     every order row to the audience and aggregating would give, without
     moving the order rows: a customer's sum over joined orders is the
     customer's own sum times the weight.
+
+    Each side is counted before the join: a customer with ``n`` register rows
+    and ``m`` assignment rows of an arm has weight ``n * m`` for that arm
+    (``n`` when unassigned), so repeated rows on both sides never form their
+    product.  ``by`` may name the arm and consumer columns such as ``active``.
     """
-    return (consumer_arms(consumers, assignments)
-            .groupBy(KEY, *by).agg(F.count(F.lit(1)).alias("weight")))
+    consumer_by = [c for c in by if c != ARM]
+    register = (consumers.select(KEY, *consumer_by)
+                .groupBy(KEY, *consumer_by).agg(F.count(F.lit(1)).alias("_n")))
+    arms = assigned(assignments).groupBy(KEY, ARM).agg(F.count(F.lit(1)).alias("_m"))
+    pairs = register.join(arms, KEY, "left").select(
+        KEY, *consumer_by, ARM, (F.col("_n") * F.coalesce(F.col("_m"), F.lit(1))).alias("weight"))
+    if ARM in by:
+        return pairs.select(KEY, *by, "weight")
+    return pairs.groupBy(KEY, *by).agg(F.sum("weight").alias("weight"))
