@@ -190,7 +190,8 @@ def monthly_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def order_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Each known order with the previous order's time and the whole days since."""
-    return M.order_gaps(known_orders(spark, root))
+    out = run_dir(spark, "order_gaps")
+    return M.order_gaps(known_orders(spark, root), stage_path=f"{out}/known_orders")
 
 
 def sort_enriched_orders(spark: SparkSession, root: str) -> DataFrame:

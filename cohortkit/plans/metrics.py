@@ -150,11 +150,19 @@ def enrich_orders(orders: DataFrame, consumers: DataFrame, assignments: DataFram
         elapsed_days("prev_order_time", TIME_TEXT).alias("diff_days"))
 
 
-def order_gaps(known_orders: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+def order_gaps(known_orders: DataFrame, hot_rows: int = 1_000_000,
+               stage_path: str | None = None) -> DataFrame:
     """Each order with the customer's previous order time and the whole days
     since it.  Rows are ordered by time (nulls last) then order id; a row
-    with no time gets the customer's latest earlier time and no gap."""
+    with no time gets the customer's latest earlier time and no gap.
+
+    With ``stage_path`` the three input columns are stored there once, since
+    the previous-order step reads its input several times.
+    """
     timed = known_orders.select(KEY, "order_id", parse_utc_timestamp(TIME_TEXT).alias(TIME_TEXT))
+    if stage_path is not None:
+        timed.write.mode("overwrite").parquet(stage_path)
+        timed = timed.sparkSession.read.parquet(stage_path)
     with_prev = previous_time(timed, KEY, TIME_TEXT, ["order_id"], out="prev_order_time",
                               null_times="last_non_null", hot_rows=hot_rows)
     return with_prev.select(KEY, "order_id", TIME_TEXT, "prev_order_time",
