@@ -2,7 +2,7 @@
 
 from cohortkit.functions.scalars import (
     DAY_MICROS, MONEY, elapsed_days, exact_sum, format_utc_second, json_field, money,
-    next_month, order_key, parse_utc_timestamp, percent, round_half_even, utc_month,
+    next_month, order_key, parse_utc_timestamp, percent, round_half_even, utc_date, utc_month,
     utc_period_month,
 )
 from cohortkit.functions.stats import regularized_beta, student_t_upper_tail, welch_columns
@@ -10,6 +10,6 @@ from cohortkit.functions.stats import regularized_beta, student_t_upper_tail, we
 __all__ = [
     "DAY_MICROS", "MONEY", "elapsed_days", "exact_sum", "format_utc_second", "json_field",
     "money", "next_month", "order_key", "parse_utc_timestamp", "percent", "round_half_even",
-    "utc_month", "utc_period_month", "regularized_beta", "student_t_upper_tail",
+    "utc_date", "utc_month", "utc_period_month", "regularized_beta", "student_t_upper_tail",
     "welch_columns",
 ]

@@ -2,8 +2,8 @@
 
 All of them are built-in Spark expressions, so they stay inside whole-stage
 code generation.  Times are instants (``TimestampType``); every field that is
-read from a time (month, formatted text) is taken in UTC whatever the session
-time zone is.
+read from a time (date, month, formatted text) is computed from epoch seconds
+in UTC, whatever the session time zone is.
 """
 
 from __future__ import annotations
@@ -31,24 +31,32 @@ def parse_utc_timestamp(text: ColumnOrName) -> Column:
     return F.try_to_timestamp(_col(text))
 
 
-def as_utc_wall_clock(ts: ColumnOrName) -> Column:
-    """Shift an instant so that session-zone field functions read UTC fields."""
-    return F.to_utc_timestamp(_col(ts), F.current_timezone())
+def utc_date(ts: ColumnOrName) -> Column:
+    """The UTC calendar date of an instant.
+
+    Computed from whole days since the epoch, so it does not depend on the
+    session time zone (nor on its daylight-saving changes).
+    """
+    days = F.floor(F.unix_seconds(_col(ts)) / F.lit(86_400)).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def utc_month(ts: ColumnOrName) -> Column:
     """Month of year (1-12) of an instant, in UTC, without the year."""
-    return F.month(as_utc_wall_clock(ts))
+    return F.month(utc_date(ts))
 
 
 def utc_period_month(ts: ColumnOrName) -> Column:
     """First day of the instant's UTC month: a year-aware period key."""
-    return F.trunc(F.to_date(as_utc_wall_clock(ts)), "month")
+    return F.trunc(utc_date(ts), "month")
 
 
 def format_utc_second(ts: ColumnOrName) -> Column:
-    """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    return F.date_format(as_utc_wall_clock(ts), "yyyy-MM-dd HH:mm:ss")
+    """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC; null for a null instant."""
+    secs = F.pmod(F.unix_seconds(_col(ts)), F.lit(86_400))
+    clock = F.format_string("%02d:%02d:%02d", (secs / 3600).cast("int"),
+                            ((secs % 3600) / 60).cast("int"), (secs % 60).cast("int"))
+    return F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit(" "), clock)
 
 
 def order_key(customer: ColumnOrName, ts: ColumnOrName, sep: str = "||") -> Column:

@@ -77,3 +77,17 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            keys = analysis.enrich_orders(spark, root).select("order_key", "order_created_month")
+            results.append((_bag(analysis.customer_month_metrics(spark, root)), _bag(keys)))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
