@@ -23,7 +23,7 @@ from cohortkit.plans import metrics as M
 from cohortkit.plans.audience import (
     ARM, CONSUMER_COLUMNS, KEY, build_audience, consumer_arms, join_orders,
 )
-from cohortkit.functions.scalars import parse_utc_timestamp, utc_month
+from cohortkit.functions.scalars import parse_utc_timestamp, utc_month, utc_period_month
 from cohortkit.operators.quality import check_key
 from cohortkit.sources.tables import ORDER_FIELDS, drop_fields, read_table, write_csv, write_parquet
 
@@ -85,6 +85,14 @@ def retention_by_signup_month(spark: SparkSession, root: str) -> DataFrame:
     return C.retention_by_signup_month(table, consumer_arms(consumers, assignments))
 
 
+def arm_balance_by_signup_month(spark: SparkSession, root: str) -> DataFrame:
+    """How the arms split the consumers of each sign-up month: a check that
+    assignment did not depend on how long a customer had been signed up."""
+    arms = consumer_arms(_consumers(spark, root), _assignments(spark, root))
+    table = arms.select(KEY, ARM, utc_period_month("created_at").alias("signup_month"))
+    return X.arm_balance(table, period="signup_month")
+
+
 def merchant_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Joined orders and spend per arm and merchant, with each merchant's
     share of its arm, to see whether a few chains drive an arm difference."""

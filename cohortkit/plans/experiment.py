@@ -111,19 +111,21 @@ def welch_test(population: DataFrame, metric: str, alpha: float = 0.05, **kw) ->
                       *[w[k].alias(k) for k in ("t", "df", "p_value", "significant")])
 
 
-def arm_balance(table: DataFrame, control: str = CONTROL, target: str = TARGET) -> DataFrame:
-    """Per non-null month: distinct customers in each arm, their shares of the
-    two arms together, the gap and the relative gap of the shares.  This is a
-    description of the split; no test statistic is computed."""
-    m = table.where(F.col(MONTH).isNotNull()).select(KEY, ARM, MONTH).distinct()
-    counts = m.groupBy(MONTH).agg(
+def arm_balance(table: DataFrame, control: str = CONTROL, target: str = TARGET,
+                period: str = MONTH) -> DataFrame:
+    """Per non-null ``period`` value (the order month by default): distinct
+    customers in each arm, their shares of the two arms together, the gap and
+    the relative gap of the shares.  This is a description of the split; no
+    test statistic is computed."""
+    m = table.where(F.col(period).isNotNull()).select(KEY, ARM, period).distinct()
+    counts = m.groupBy(period).agg(
         F.count(F.when(F.col(ARM) == F.lit(control), 1)).alias("control"),
         F.count(F.when(F.col(ARM) == F.lit(target), 1)).alias("target"))
     both = (F.col("control") + F.col("target")).cast("double")
     cs = F.try_divide(F.col("control").cast("double"), both)
     ts = F.try_divide(F.col("target").cast("double"), both)
     return counts.select(
-        MONTH, "control", "target", cs.alias("control_share"), ts.alias("target_share"),
+        period, "control", "target", cs.alias("control_share"), ts.alias("target_share"),
         (F.col("target") - F.col("control")).alias("difference"),
         F.when(F.col("control") > 0, ts / cs - F.lit(1.0)).alias("relative_difference"))
 
