@@ -29,6 +29,9 @@ from cohortkit.sources.tables import ORDER_FIELDS, drop_fields, read_table, writ
 
 MONTH = M.MONTH
 ORDERS = "delivery_orders"
+# Customers with at least this many orders are joined to their audience rows
+# by broadcast instead of through the shuffle (see plans.audience.join_orders).
+HOT_ROWS = 1_000_000
 PLATFORM = "origin_platform"
 
 
@@ -283,7 +286,7 @@ def cohort_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _joined_with_month(spark: SparkSession, root: str) -> DataFrame:
-    joined = join_orders(*_inputs(spark, root))
+    joined = join_orders(*_inputs(spark, root), hot_rows=HOT_ROWS)
     return joined.withColumn(MONTH, utc_month(parse_utc_timestamp("order_created_at")))
 
 
@@ -394,7 +397,7 @@ def audience_build(spark: SparkSession, root: str) -> DataFrame:
 def audience_orders(spark: SparkSession, root: str) -> DataFrame:
     """Every landed order of a known consumer with its arm and status, stored."""
     out = run_dir(spark, "audience_orders")
-    joined = join_orders(*_inputs(spark, root)).select(
+    joined = join_orders(*_inputs(spark, root), hot_rows=HOT_ROWS).select(
         KEY, ARM, "active", "created_at", "order_id", "merchant_id", "order_created_at",
         "order_total_amount")
     return write_parquet(joined, f"{out}/audience_orders")

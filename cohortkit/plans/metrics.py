@@ -123,7 +123,7 @@ def enrich_orders(orders: DataFrame, consumers: DataFrame, assignments: DataFram
     previous-order step, which reads them several times.
     """
     ts = parse_utc_timestamp(TIME_TEXT)
-    joined = (join_orders(orders, consumers, assignments)
+    joined = (join_orders(orders, consumers, assignments, hot_rows=hot_rows)
               .withColumn(TIME_TEXT, ts)
               .withColumn(MONTH, utc_month(TIME_TEXT)))
     if metrics is None:

@@ -109,3 +109,24 @@ def test_exact_sample_of_copies_only(spark):
     df = spark.createDataFrame([(1, "same")] * 500 + [(2, "other")] * 3, "a int, b string")
     got = Counter(tuple(r) for r in sample_exact(df, 50).collect())
     assert sum(got.values()) == 50 and set(got) <= {(1, "same"), (2, "other")}
+
+
+def test_join_orders_split_for_hot_customers(spark):
+    from cohortkit.plans.audience import join_orders
+
+    # Made-up ids: customer "h" is hot, "c" is listed twice in the register.
+    orders = spark.createDataFrame(
+        [(f"o{i}", "h" if i % 3 else f"c{i % 4}", "m", "2019-01-01T00:00:00.000Z", float(i))
+         for i in range(120)] + [("x", None, "m", None, 1.0)],
+        "order_id string, customer_id string, merchant_id string, order_created_at string, "
+        "order_total_amount double")
+    consumers = spark.createDataFrame(
+        [("h", True, None), ("c0", True, None), ("c0", False, None), ("c1", None, None),
+         ("c2", True, None)], "customer_id string, active boolean, created_at timestamp")
+    assignments = spark.createDataFrame(
+        [("h", "target"), ("h", "control"), ("c0", "control"), (None, "target")],
+        "customer_id string, is_target string")
+    plain = Counter(tuple(r) for r in join_orders(orders, consumers, assignments).collect())
+    split = Counter(tuple(r) for r in join_orders(orders, consumers, assignments,
+                                                  hot_rows=10).collect())
+    assert plain == split and sum(plain.values()) == 80 * 2 + 10 * 2 + 10 + 10
