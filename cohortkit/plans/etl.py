@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.sources.tables import ORDER_DENY_LIST, drop_fields
 
 
-def matching_orders(records: DataFrame, consumer_ids: DataFrame) -> DataFrame:
+def matching_orders(records: DataFrame, consumer_ids: DataFrame,
+                    ingestion_date: datetime.date | None = None) -> DataFrame:
     """Records whose customer id exactly equals a consumer id, without the
-    deny-listed fields, stamped with the processing date.
+    deny-listed fields, stamped with the processing date (or with
+    ``ingestion_date`` when a reload must reproduce an earlier run).
 
     A missing or null id never matches, and a consumer listed twice does not
     repeat the record (semi join).  For a stream the consumer ids are a static
     table and the date is taken per micro-batch.
     """
     matched = records.join(consumer_ids.select("customer_id"), "customer_id", "left_semi")
-    return drop_fields(matched, ORDER_DENY_LIST).withColumn("ingestion_date", F.current_date())
+    stamp = F.lit(ingestion_date) if ingestion_date is not None else F.current_date()
+    return drop_fields(matched, ORDER_DENY_LIST).withColumn("ingestion_date", stamp)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.functions.scalars import json_field
+
 # The order record's fields and their types; coupon_code is an optional extra.
 FEED_FIELDS: list[tuple[str, str]] = [
     ("order_id", "string"), ("customer_id", "string"), ("merchant_id", "string"),
@@ -28,8 +30,11 @@ FEED_FIELDS: list[tuple[str, str]] = [
 FEED_COLUMNS = ["file_name", "line_no"] + [n for n, _ in FEED_FIELDS]
 
 # The fields a declared-schema read keeps.
-DECLARED_SCHEMA = ("order_id string, customer_id string, merchant_id string, "
-                   "order_created_at string, order_total_amount double")
+DECLARED_FIELDS: list[tuple[str, str]] = [
+    ("order_id", "string"), ("customer_id", "string"), ("merchant_id", "string"),
+    ("order_created_at", "string"), ("order_total_amount", "double"),
+]
+DECLARED_SCHEMA = ", ".join(f"{name} {dtype}" for name, dtype in DECLARED_FIELDS)
 
 LINE = "line"
 
@@ -95,16 +100,17 @@ def parse_strict(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept.select("file_name", "line_no", *typed_fields()), report
 
 
-def parse_declared(lines: DataFrame, schema: str = DECLARED_SCHEMA) -> DataFrame:
-    """Read non-blank lines against a declared schema, with no inference pass.
+def parse_declared(lines: DataFrame,
+                   fields: list[tuple[str, str]] = DECLARED_FIELDS) -> DataFrame:
+    """Read non-blank lines against declared (name, type) fields, with no
+    inference pass.
 
     A line that is not a JSON object gives a row of nulls; a mistyped value
     is null in its column only.
     """
-    names = [f.strip().split(" ")[0] for f in schema.split(",")]
-    types = [f.strip().split(" ")[1] for f in schema.split(",")]
     obj = is_json_object()
-    cols = [F.when(obj, c).alias(n) for c, n in zip(typed_fields(fields=list(zip(names, types))), names)]
+    cols = [F.when(obj, c).alias(name)
+            for c, (name, _) in zip(typed_fields(fields=fields), fields)]
     return lines.where(~is_blank()).select(*cols)
 
 
@@ -121,4 +127,4 @@ def customer_id_field(lines: DataFrame) -> DataFrame:
     """The top-level ``customer_id`` of each JSON-object line, as written."""
     return (lines.where(is_json_object())
             .select("file_name", "line_no",
-                    F.get_json_object(F.col(LINE), "$.customer_id").alias("customer_id")))
+                    json_field(LINE, "customer_id").alias("customer_id")))

@@ -101,3 +101,11 @@ def test_stream_restart_adds_nothing_twice(spark, lines, scratch_dir):
     assert run() == Counter({"o1": 1, "o3": 1, "o4": 1, "o8": 2})
     batch = Counter(r.order_id for r in ingest_orders(lines, consumers).collect())
     assert batch == run()
+
+
+def test_pinned_ingestion_date(spark, lines):
+    import datetime as dt
+
+    consumers = spark.createDataFrame([("c1",)], "customer_id string")
+    got = matching_orders(FD.parse_lenient(lines), consumers, dt.date(2019, 2, 1))
+    assert {r.ingestion_date for r in got.collect()} == {dt.date(2019, 2, 1)}
