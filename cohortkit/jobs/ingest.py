@@ -9,10 +9,9 @@ shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortkit.config import run_dir
-from cohortkit.operators.ordering import first_rows, sample_exact
+from cohortkit.operators.ordering import first_lines, sample_exact
 from cohortkit.operators.quality import check_key
 from cohortkit.plans.audience import build_audience
 from cohortkit.sources import feed as FD
@@ -72,7 +71,7 @@ def orders_etl(spark: SparkSession, root: str, cap: int = 50_000) -> DataFrame:
     stored.  No match gives an empty table, not an error."""
     records = FD.parse_lenient(_lines(spark, root))
     matched = matching_orders(records, _consumer_ids(spark, root))
-    first = first_rows(matched, [F.col("file_name"), F.col("line_no")], cap)
+    first = first_lines(matched, "file_name", "line_no", cap)
     out = run_dir(spark, "orders_etl")
     return write_parquet(first.select(*ETL_COLUMNS), f"{out}/orders")
 
@@ -85,7 +84,7 @@ def orders_ingest_failfast(spark: SparkSession, root: str,
     and the orders."""
     out = run_dir(spark, "orders_ingest_failfast")
     lines = _lines(spark, root)
-    counted = first_rows(lines, [F.col("file_name"), F.col("line_no")], max_lines)
+    counted = first_lines(lines, "file_name", "line_no", max_lines)
     rows, report = FD.parse_strict(counted)
     write_parquet(report, f"{out}/rejected_files")
     matched = write_parquet(matching_orders(rows, _consumer_ids(spark, root)).select(*ETL_COLUMNS),

@@ -63,6 +63,56 @@ def first_rows(df: DataFrame, order_by: list[Column], n: int) -> DataFrame:
         F.col("_first_pos") <= F.lit(n)).drop("_first_pos")
 
 
+def with_running_total(df: DataFrame, order_by: list[Column], value: str,
+                       name: str = "running_total") -> DataFrame:
+    """Add the running sum of ``value`` in the total order ``order_by``.
+
+    Like :func:`with_position`: a range-partitioned sort, checkpointed, then
+    each row's total is the sum of earlier partitions plus the running sum
+    within its own partition (a window over one partition's rows).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = df.orderBy(*order_by).checkpoint(eager=True)
+    indexed = (ordered.withColumn("_pid", F.spark_partition_id())
+               .withColumn("_idx", F.monotonically_increasing_id()))
+    sums = indexed.groupBy("_pid").agg(F.sum(value).alias("_psum"))
+    offsets = sums.select(
+        "_pid",
+        F.coalesce(F.sum("_psum").over(
+            Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)).alias("_offset"))
+    within = F.sum(value).over(Window.partitionBy("_pid").orderBy("_idx")
+                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (indexed.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, F.col("_offset") + within)
+            .drop("_pid", "_idx", "_offset"))
+
+
+def first_lines(df: DataFrame, file_col: str, line_col: str, n: int) -> DataFrame:
+    """The first ``n`` rows in (file, line) order, without sorting every row.
+
+    Lines are counted per file, a running total over the (much smaller)
+    per-file table finds the files that lie wholly within the first ``n``
+    rows, and only the one file that straddles the limit is ordered by line.
+    ``(file, line)`` must identify a row.
+    """
+    if df.limit(n + 1).count() <= n:
+        return df
+    per_file = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_lines"))
+    totals = with_running_total(per_file, [F.col(file_col)], "_lines", "_through")
+    whole = totals.where(F.col("_through") <= F.lit(n)).select(file_col)
+    # The one file where the running total crosses n, and how many of its lines fit.
+    edge = (totals.where((F.col("_through") > F.lit(n))
+                         & (F.col("_through") - F.col("_lines") < F.lit(n)))
+            .select(file_col, (F.lit(n) - (F.col("_through") - F.col("_lines"))).alias("_take"))
+            .first())
+    kept = df.join(whole, file_col, "left_semi")
+    if edge is None:
+        return kept
+    edge_rows = df.where(F.col(file_col) == F.lit(edge[file_col]))
+    return kept.unionByName(first_rows(edge_rows, [F.col(line_col)], int(edge["_take"])))
+
+
 def sample_exact(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn without replacement; the same input
     and seed always give the same rows.

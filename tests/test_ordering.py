@@ -130,3 +130,16 @@ def test_join_orders_split_for_hot_customers(spark):
     split = Counter(tuple(r) for r in join_orders(orders, consumers, assignments,
                                                   hot_rows=10).collect())
     assert plain == split and sum(plain.values()) == 80 * 2 + 10 * 2 + 10 + 10
+
+
+def test_first_lines_matches_a_full_sort(spark):
+    from cohortkit.operators.ordering import first_lines
+
+    # Made-up files of uneven size, with gaps in the line numbers.
+    rows = [(f"f{f:02d}", line * 3 + 1, f"x{f}-{line}") for f in range(12)
+            for line in range((f * 7) % 13 + 1)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string").repartition(5)
+    ordered = sorted(rows)
+    for n in (1, 5, 20, 37, len(rows) - 1, len(rows), len(rows) + 5):
+        got = sorted(tuple(r) for r in first_lines(df, "file_name", "line_no", n).collect())
+        assert got == ordered[:n], n
