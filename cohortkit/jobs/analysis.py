@@ -96,6 +96,16 @@ def arm_balance_by_signup_month(spark: SparkSession, root: str) -> DataFrame:
     return X.arm_balance(table, period="signup_month")
 
 
+def arm_balance_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """How the arms split the consumers of each app language, with case and
+    surrounding spaces folded (``PT-BR`` and ``pt-br`` are one language)."""
+    consumers = read_table(spark, root, "consumers", [KEY, "language", "active", "created_at"])
+    arms = consumer_arms(consumers.select(*CONSUMER_COLUMNS), _assignments(spark, root))
+    languages = consumers.select(KEY, F.lower(F.trim("language")).alias("language")).distinct()
+    table = arms.select(KEY, ARM).join(languages, KEY)
+    return X.arm_balance(table, period="language")
+
+
 def merchant_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Joined orders and spend per arm and merchant, with each merchant's
     share of its arm, to see whether a few chains drive an arm difference."""
