@@ -91,3 +91,15 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_audience_weights_equal_the_joined_product(spark, root):
+    from cohortkit.plans.audience import audience_weights, consumer_arms
+
+    consumers = read_table(spark, root, "consumers", ["customer_id", "active", "created_at"])
+    assignments = read_table(spark, root, "assignments", ["customer_id", "is_target"])
+    product = consumer_arms(consumers, assignments)
+    for by in (("is_target",), ("is_target", "active")):
+        expected = product.groupBy("customer_id", *by).agg(F.count(F.lit(1)).alias("weight"))
+        got = audience_weights(consumers, assignments, by=by)
+        assert _bag(got.select("customer_id", *by, "weight")) == _bag(expected)
