@@ -41,8 +41,13 @@ class MergeTable:
         self.special = {t["content"]: t["id"] for t in stored.get("added_tokens", [])}
         self.base = max([*vocab.values(), *self.special.values()]) + 1
         self.byte_ids = np.zeros(256, np.int32)
-        for letter, byte in byte_letters().items():
-            self.byte_ids[byte] = vocab[letter]
+        letters = byte_letters()
+        self.byte_ids[list(letters.values())] = [vocab[letter] for letter in letters]
+        self.pieces = [b""] * self.base  # bytes of every id
+        for token, i in vocab.items():
+            self.pieces[i] = bytes(map(letters.__getitem__, token))
+        for token, i in self.special.items():
+            self.pieces[i] = token.encode()
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         keys = np.array([vocab[a] * self.base + vocab[b] for a, b in pairs], np.int64)
         order = np.argsort(keys, kind="stable")
