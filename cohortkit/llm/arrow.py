@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,7 +18,7 @@ def portions(batches: Iterator[pa.RecordBatch], column: str,
              most: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches where the values of ``column`` add up to ``most`` bytes; a row is never cut."""
     for batch in batches:
-        lengths = pa.compute.binary_length(batch.column(column)).fill_null(0).to_pylist()
+        lengths = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
         start = size = 0
         for i, n in enumerate(lengths):
             if size and size + n > most:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024,
         def work(batch: pa.RecordBatch) -> dict:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             return {"key": batch.column("key"),
-                    "n_bytes": pa.compute.binary_length(batch.column("text")).cast("int64").fill_null(0),
+                    "n_bytes": pc.binary_length(batch.column("text")).cast("int64").fill_null(0),
                     "n_tokens": [len(ids) // 4 for ids in encoder.encode(texts)]}
         return work
 
