@@ -13,6 +13,7 @@ their suffix array show which parts occur earlier.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -28,8 +29,8 @@ from cohortkit.llm.suffixes import maximal_repeats
 
 LEAST = 100  # bytes of a repeated string
 GRAM = 24  # bytes of the strings by whose hashes documents are cut
-PORTION = 3_000_000  # bytes of text cut at a time
-COMPARED = 3_000_000  # bytes of blocks in one suffix array
+PORTION = 2_000_000  # bytes of text cut at a time
+COMPARED = 1_000_000  # bytes of blocks in one suffix array
 CROWD = 400  # blocks cut by the same hash that are compared in a suffix array
 ODD = 0x9E3779B97F4A7C15
 BLOCK = "anchor long, block long, doc long, start int, stop int"
@@ -201,13 +202,23 @@ def repeated_parts(slices: list[tuple[int, int, bytes]]) -> list[tuple[int, int,
     part = owner[new][run_of]
     docs, starts = np.array([s[0] for s in slices]), np.array([s[1] for s in slices])
     doc, place = docs[part], starts[part] + source - firsts[part]
-    found = set()
-    for length, group in maximal_repeats(text, LEAST):
+    found = defaultdict(list)
+    judged: list[tuple[int, int, int]] = []  # stretches of the suffix array, each with its earliest occurrence
+    for length, first, starts in maximal_repeats(text, LEAST):
+        # Of repeats inside this one only the earliest is left; the others go already, over more bytes.
+        group, end = [], len(starts)
+        while judged and judged[-1][0] >= first:
+            a, b, earliest = judged.pop()
+            group += [starts[b - first:end], [earliest]]
+            end = a - first
+        group = np.concatenate([*group, starts[:end]])
         d, p = doc[group], place[group]
-        first = np.lexsort((p, d))[0]
-        later = (d > d[first]) | (p > p[first])
-        found.update((a, b, b + length) for a, b in zip(d[later].tolist(), p[later].tolist()))
-    return list(found)
+        least = np.lexsort((p, d))[0]
+        later = (d > d[least]) | (p > p[least])
+        for a, b in zip(d[later].tolist(), p[later].tolist()):
+            found[a].append((b, b + length))
+        judged.append((first, first + len(starts), int(group[least])))
+    return [(doc, *span) for doc, spans in found.items() for span in merged(spans)]
 
 
 def _compare_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

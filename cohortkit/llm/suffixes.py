@@ -15,17 +15,17 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     of halving length.
     """
     n = len(text)
-    ranks = [np.unique(text, return_inverse=True)[1].astype(np.int64)]
-    order = np.argsort(ranks[0], kind="stable")
+    ranks = [np.unique(text, return_inverse=True)[1].astype(np.int32)]
+    order = np.argsort(ranks[0])
     step = 1
     while n > 1 and ranks[-1][order[-1]] < n - 1:
         rank = ranks[-1]
         after = np.zeros(n, np.int64)
         after[:-step] = rank[step:] + 1
-        key = rank * (n + 1) + after
-        order = np.argsort(key, kind="stable")
+        key = rank.astype(np.int64) * (n + 1) + after
+        order = np.argsort(key)
         ordered = key[order]
-        new = np.empty(n, np.int64)
+        new = np.empty(n, np.int32)
         new[order] = np.cumsum(np.r_[0, ordered[1:] != ordered[:-1]])
         ranks.append(new)
         step *= 2
@@ -42,8 +42,11 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.r_[0, common] if n else common
 
 
-def maximal_repeats(text: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(length, starts) of every repeat of at least ``least`` values that cannot be made longer.
+def maximal_repeats(text: np.ndarray, least: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(length, first, starts) of every repeat of at least ``least`` values that cannot be made longer.
+
+    ``first`` is where ``starts``, which has all occurrences, lies in the
+    suffix array.  A repeat comes after those that lie inside it there.
 
     Values may not repeat where a repeat must not reach across.  A stack holds
     the open intervals of suffixes with a common prefix.  An interval is a
@@ -56,11 +59,11 @@ def maximal_repeats(text: np.ndarray, least: int) -> Iterator[tuple[int, np.ndar
     long = np.flatnonzero(common >= least)
     stack: list[tuple[int, int]] = []  # common prefix and first suffix of the open intervals
 
-    def close(down_to: int, last: int) -> Iterator[tuple[int, np.ndarray]]:
+    def close(down_to: int, last: int) -> Iterator[tuple[int, int, np.ndarray]]:
         while stack and stack[-1][0] > down_to:
             length, first = stack.pop()
             if changes[last] > changes[first]:
-                yield length, order[first:last + 1]
+                yield length, first, order[first:last + 1]
             if down_to >= least and (not stack or stack[-1][0] < down_to):
                 stack.append((down_to, first))
 

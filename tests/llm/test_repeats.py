@@ -35,7 +35,7 @@ def test_maximal_repeats():
                 right = {text[i + length] if i + length < len(text) else "end" for i in at}
                 if len(at) > 1 and len(left) > 1 and len(right) > 1:
                     expected.add((length, tuple(at)))
-        found = {(n, tuple(sorted(at.tolist()))) for n, at in
+        found = {(n, tuple(sorted(at.tolist()))) for n, _, at in
                  suffixes.maximal_repeats(np.frombuffer(text.encode(), np.uint8).astype(np.int64), 2)}
         assert found == expected, text
 
@@ -44,7 +44,8 @@ def made_texts():
     rng = random.Random(8)
     say = lambda n: "".join(rng.choices("abcdé fgh\n", k=n))
     passages = [say(n) for n in (60, 95, 99, 101, 130, 250, 900)]
-    texts = [None, "", "short", "short", "x" * 350, "ab" * 120, "x" * 120, say(100)]
+    texts = [None, "", "short", "short", "x" * 350, "ab" * 120, "x" * 120, say(100),
+             "the same line again and again\n" * 40]
     for _ in range(60):
         texts.append("".join(rng.choice([say(rng.randint(0, 120)), rng.choice(passages)]) for _ in range(6)))
     texts += texts[7:12]
