@@ -31,7 +31,7 @@ LEAST = 100  # bytes of a repeated string
 GRAM = 24  # bytes of the strings by whose hashes documents are cut
 PORTION = 2_000_000  # bytes of text cut at a time
 COMPARED = 1_000_000  # bytes of blocks in one suffix array
-CROWD = 400  # blocks cut by the same hash that are compared in a suffix array
+CROWD = 20_000  # blocks cut by the same hash that are compared in a suffix array
 ODD = 0x9E3779B97F4A7C15
 BLOCK = "anchor long, block long, doc long, start int, stop int"
 
@@ -251,12 +251,13 @@ def _compare_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 if crowded:
                     yield strings(group) if group else parts([])
                 elif len(group) > 1:
+                    more = sum(len(t) for _, _, t in group)
+                    if ready and size + more > COMPARED:
+                        yield parts(repeated_parts(ready))
+                        ready, size = [], 0
                     ready += group
-                    size += sum(len(t) for _, _, t in group)
+                    size += more
                 anchor, group, crowded = a, [], False
-                if size > COMPARED:
-                    yield parts(repeated_parts(ready))
-                    ready, size = [], 0
             group.append((doc, start, text))
             if len(group) > CROWD:
                 yield strings(group)
@@ -336,14 +337,16 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """``docs`` with repeated passages cut out of ``text``, and what was cut.
 
     Adds n_bytes, n_removed, n_spans and kept_sha256 (of the remaining bytes),
-    replacing columns of these names.  ``key`` must be a unique integer.
+    replacing columns of these names.  ``key`` must be an integer.
 
     Null texts stay null and count as empty.  Texts of fewer than 100 bytes
-    stay as they are.  An empty table gives an empty result.
+    and those without a key stay as they are.  Rows that share a key count as
+    one document and do not repeat each other.  An empty table gives an empty
+    result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     bare = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    spans = (repeated_spans(bare.where("octet_length(text) >= 100")).groupBy("doc")
+    spans = (repeated_spans(bare.where("octet_length(text) >= 100 AND doc IS NOT NULL")).groupBy("doc")
              .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
     def start():
@@ -367,5 +370,6 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                        "doc long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string", start)
     others = [c for c in docs.columns if c not in {key, text, *added}]
     if others:
-        cut = cut.join(docs.select(F.col(key).cast("long").alias("doc"), *others), "doc")
+        beside = docs.select(F.col(key).cast("long").alias("beside"), *others).dropDuplicates(["beside"])
+        cut = cut.join(beside, F.col("doc").eqNullSafe(F.col("beside")), "left")
     return cut.select(F.col("doc").alias(key), F.col("text").alias(text), *others, *added[1:])

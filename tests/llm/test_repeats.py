@@ -78,3 +78,11 @@ def test_matches_brute_force(docs, monkeypatch, crowd):
 
 def test_empty_table(docs):
     assert repeats.cut_repeats(docs([])).collect() == []
+
+
+def test_repeated_and_missing_keys(spark):
+    text = "".join(random.Random(3).choices("abcdefgh ", k=300))
+    rows = spark.createDataFrame([(1, text, "a"), (1, text, "a"), (2, text, "b"), (None, text, "c")],
+                                 "doc_id int, text string, n_bytes string")
+    found = sorted((r.doc_id or 0, r.n_removed) for r in repeats.cut_repeats(rows).collect())
+    assert found == [(0, 0), (1, 0), (1, 0), (2, 300)]
