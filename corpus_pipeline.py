@@ -2,7 +2,8 @@
 
 Documents of poor quality go, one of each group of near-duplicates stays,
 repeated passages are cut out, documents with benchmark passages go, and the
-rest is packed into training sequences.
+rest is packed into training sequences.  Rows without a doc_id go, and rows
+that repeat one count as copies.
 
     spark-submit --py-files cohortkit.zip corpus_pipeline.py TABLES_FOLDER
 
@@ -33,11 +34,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return cut_repeats(docs).select(docs.columns)
+    cut = cut_repeats(docs)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
