@@ -29,14 +29,14 @@ def portions(batches: Iterator[pa.RecordBatch], column: str,
             yield batch.slice(start)
 
 
-def map_portions(df: DataFrame, column: str, schema: str,
+def map_portions(df: DataFrame, column: str, schema: str | StructType,
                  start: Callable[[], Callable[[pa.RecordBatch], dict[str, list]]]) -> DataFrame:
     """Map ``df`` in portions of bounded text size.
 
     ``start`` runs once in each task and returns the function that maps a
     portion to the columns of ``schema``, by name.
     """
-    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
@@ -44,6 +44,6 @@ def map_portions(df: DataFrame, column: str, schema: str,
             columns = work(portion)
             yield pa.RecordBatch.from_arrays(
                 [c if isinstance(c, pa.Array) else pa.array(c, f.type)
-                 for f in arrow for c in (columns[f.name],)], schema=arrow)
+                 for f in arrow for c in (columns[f.name],)], arrow.names)
 
     return df.mapInArrow(run, schema)

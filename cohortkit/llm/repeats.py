@@ -22,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortkit.config import ensure_checkpoint_dir
 from cohortkit.llm.arrow import map_portions, portions
@@ -345,13 +346,16 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    bare = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    spans = (repeated_spans(bare.where("octet_length(text) >= 100 AND doc IS NOT NULL")).groupBy("doc")
-             .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    added = ["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    others = [c for c in docs.columns if c not in {key, text, *added}]
+    rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"),
+                       *[F.struct(*others).alias("others")] * bool(others))
+    spans = (repeated_spans(rows.select("doc", "text").where("octet_length(text) >= 100 AND doc IS NOT NULL"))
+             .groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
     def start():
         def work(batch: pa.RecordBatch) -> dict:
-            rows = []
+            cut = []
             for given, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
                 raw = (given or "").encode()
                 gone = merged([(s["start"], s["stop"]) for s in spans or ()])
@@ -360,16 +364,14 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                     digest.update(raw[at:a])
                     at = b
                 digest.update(raw[at:])
-                rows.append((given and cut_text(raw, gone), len(raw), sum(b - a for a, b in gone), len(gone),
-                             digest.hexdigest()))
-            return {"doc": batch.column("doc")} | dict(zip(added, map(list, zip(*rows))))
+                cut.append((given and cut_text(raw, gone), len(raw), sum(b - a for a, b in gone), len(gone),
+                            digest.hexdigest()))
+            return {c: batch.column(c) for c in kept} | dict(zip(added, map(list, zip(*cut))))
         return work
 
-    added = ["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    cut = map_portions(bare.join(spans, "doc", "left"), "text",
-                       "doc long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string", start)
-    others = [c for c in docs.columns if c not in {key, text, *added}]
-    if others:
-        beside = docs.select(F.col(key).cast("long").alias("beside"), *others).dropDuplicates(["beside"])
-        cut = cut.join(beside, F.col("doc").eqNullSafe(F.col("beside")), "left")
-    return cut.select(F.col("doc").alias(key), F.col("text").alias(text), *others, *added[1:])
+    joined = rows.join(spans, "doc", "left")
+    kept = [c for c in rows.columns if c != "text"]
+    schema = StructType([*[joined.schema[c] for c in kept], *StructType.fromDDL(
+        "text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")])
+    return map_portions(joined, "text", schema, start).select(
+        F.col("doc").alias(key), F.col("text").alias(text), *[F.col("others")[c].alias(c) for c in others], *added[1:])
