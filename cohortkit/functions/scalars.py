@@ -27,8 +27,16 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def parse_utc_timestamp(text: ColumnOrName) -> Column:
-    """ISO-8601 text to an instant; null, empty or malformed text gives null."""
-    return F.try_to_timestamp(_col(text))
+    """ISO-8601 text to an instant; without a zone it is in UTC.
+
+    Null, empty or malformed text and a time without a date give null.
+    """
+    text = F.trim(_col(text))
+    return F.try_to_timestamp(
+        F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}$"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d*)?$"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), text))
 
 
 def utc_date(ts: ColumnOrName) -> Column:
@@ -99,11 +107,6 @@ def money(x: ColumnOrName) -> Column:
     return _col(x).cast(MONEY)
 
 
-def exact_sum(x: ColumnOrName) -> Column:
-    """Sum of the non-null amounts as a double, computed exactly in decimal."""
-    return F.sum(money(x))
-
-
 def json_field(json_text: ColumnOrName, field: str) -> Column:
     """One top-level field of a JSON text, as text; null when absent."""
     return F.get_json_object(_col(json_text), f"$.{field}")

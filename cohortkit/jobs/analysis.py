@@ -29,9 +29,6 @@ from cohortkit.sources.tables import ORDER_FIELDS, drop_fields, read_table, writ
 
 MONTH = M.MONTH
 ORDERS = "delivery_orders"
-# Customers with at least this many orders are joined to their audience rows
-# by broadcast instead of through the shuffle (see plans.audience.join_orders).
-HOT_ROWS = 1_000_000
 PLATFORM = "origin_platform"
 
 
@@ -281,11 +278,9 @@ def pivot_month_orders(spark: SparkSession, root: str) -> DataFrame:
 def cohort_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Cohort customers per arm and (next, start) order counts, exported as CSV."""
     out = run_dir(spark, "cohort_frequency")
-    result = C.cohort_frequency(_cm(spark, root))
+    result = write_parquet(C.cohort_frequency(_cm(spark, root)), f"{out}/cohort_frequency")
     write_csv(result, f"{out}/cohort_frequency_csv")
-    return spark.read.option("header", True).schema(
-        "is_target string, next_orders bigint, start_orders bigint, customers bigint"
-    ).csv(f"{out}/cohort_frequency_csv")
+    return result
 
 
 def cohort_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -296,7 +291,7 @@ def cohort_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _joined_with_month(spark: SparkSession, root: str) -> DataFrame:
-    joined = join_orders(*_inputs(spark, root), hot_rows=HOT_ROWS)
+    joined = join_orders(*_inputs(spark, root))
     return joined.withColumn(MONTH, utc_month(parse_utc_timestamp("order_created_at")))
 
 
@@ -407,7 +402,7 @@ def audience_build(spark: SparkSession, root: str) -> DataFrame:
 def audience_orders(spark: SparkSession, root: str) -> DataFrame:
     """Every landed order of a known consumer with its arm and status, stored."""
     out = run_dir(spark, "audience_orders")
-    joined = join_orders(*_inputs(spark, root), hot_rows=HOT_ROWS).select(
+    joined = join_orders(*_inputs(spark, root)).select(
         KEY, ARM, "active", "created_at", "order_id", "merchant_id", "order_created_at",
         "order_total_amount")
     return write_parquet(joined, f"{out}/audience_orders")

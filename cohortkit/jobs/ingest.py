@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.config import run_dir
-from cohortkit.operators.ordering import first_lines, sample_exact
+from cohortkit.operators.ordering import sample_exact
 from cohortkit.operators.quality import check_key
 from cohortkit.plans.audience import build_audience
 from cohortkit.sources import feed as FD
@@ -43,9 +43,9 @@ def scan_feed_lenient(spark: SparkSession, root: str) -> DataFrame:
 def scan_feed_strict(spark: SparkSession, root: str) -> DataFrame:
     """Typed records of the feed files whose every line is a JSON object; the
     failed files and their first offending line are stored as a report."""
-    rows, report = FD.parse_strict(_lines(spark, root))
-    write_parquet(report, f"{run_dir(spark, 'scan_feed_strict')}/rejected_files")
-    return rows.select(*FD.FEED_COLUMNS)
+    report = write_parquet(FD.strict_file_report(_lines(spark, root)),
+                           f"{run_dir(spark, 'scan_feed_strict')}/rejected_files")
+    return FD.parse_accepted(_lines(spark, root), report).select(*FD.FEED_COLUMNS)
 
 
 def scan_feed_declared_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -65,28 +65,25 @@ def feed_field_extract(spark: SparkSession, root: str) -> DataFrame:
     return FD.customer_id_field(_lines(spark, root))
 
 
-def orders_etl(spark: SparkSession, root: str, cap: int = 50_000) -> DataFrame:
-    """Stand-alone order ETL: lenient parse, known consumers only, personal
-    fields dropped, the first ``cap`` matches in file order, date stamped,
-    stored.  No match gives an empty table, not an error."""
-    records = FD.parse_lenient(_lines(spark, root))
-    matched = matching_orders(records, _consumer_ids(spark, root))
-    first = first_lines(matched, "file_name", "line_no", cap)
-    out = run_dir(spark, "orders_etl")
-    return write_parquet(first.select(*ETL_COLUMNS), f"{out}/orders")
-
-
-def orders_ingest_failfast(spark: SparkSession, root: str,
-                           max_lines: int = 5_000_000, sample_rows: int = 50_000) -> DataFrame:
-    """Notebook-style ingest: the first ``max_lines`` input lines in file order,
-    strict per file, known consumers only, personal fields dropped, date
-    stamped.  Stores the rejected-file report, the key check, a seeded sample
-    and the orders."""
-    out = run_dir(spark, "orders_ingest_failfast")
-    lines = _lines(spark, root)
-    counted = first_lines(lines, "file_name", "line_no", max_lines)
-    rows, report = FD.parse_strict(counted)
-    write_parquet(report, f"{out}/rejected_files")
+def orders_ingest_lenient(spark: SparkSession, root: str) -> DataFrame:
+    """All orders of known consumers from the feed, invalid lines skipped.
+
+    Personal fields are dropped and the date is stamped.  The orders are
+    stored; no match gives an empty table, not an error.
+    """
+    matched = matching_orders(FD.parse_lenient(_lines(spark, root)), _consumer_ids(spark, root))
+    return write_parquet(matched.select(*ETL_COLUMNS), f"{run_dir(spark, 'orders_ingest_lenient')}/orders")
+
+
+def orders_ingest_strict(spark: SparkSession, root: str, sample_rows: int = 50_000) -> DataFrame:
+    """All orders of known consumers from the feed files without an invalid line.
+
+    Personal fields are dropped and the date is stamped.  Stores the
+    rejected-file report, the orders, their key check and a seeded sample.
+    """
+    out = run_dir(spark, "orders_ingest_strict")
+    report = write_parquet(FD.strict_file_report(_lines(spark, root)), f"{out}/rejected_files")
+    rows = FD.parse_accepted(_lines(spark, root), report)
     matched = write_parquet(matching_orders(rows, _consumer_ids(spark, root)).select(*ETL_COLUMNS),
                             f"{out}/orders")
     write_parquet(check_key(matched, ["customer_id", "merchant_id", "order_id", "order_created_at"],

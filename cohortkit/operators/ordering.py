@@ -8,7 +8,7 @@ None of these moves a whole table, group or key into one task:
 * :func:`sample_exact` draws an exactly sized seeded sample from seeded
   per-copy ranks, picking the winners among a few candidates.
 * :func:`previous_time` computes "the previous row's time" per key while
-  splitting very frequent keys into time ranges.
+  cutting every key into hours.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.config import ensure_checkpoint_dir
 
+NULL_RANGES = 64
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -63,56 +64,6 @@ def first_rows(df: DataFrame, order_by: list[Column], n: int) -> DataFrame:
         F.col("_first_pos") <= F.lit(n)).drop("_first_pos")
 
 
-def with_running_total(df: DataFrame, order_by: list[Column], value: str,
-                       name: str = "running_total") -> DataFrame:
-    """Add the running sum of ``value`` in the total order ``order_by``.
-
-    Like :func:`with_position`: a range-partitioned sort, checkpointed, then
-    each row's total is the sum of earlier partitions plus the running sum
-    within its own partition (a window over one partition's rows).
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order_by).checkpoint(eager=True)
-    indexed = (ordered.withColumn("_pid", F.spark_partition_id())
-               .withColumn("_idx", F.monotonically_increasing_id()))
-    sums = indexed.groupBy("_pid").agg(F.sum(value).alias("_psum"))
-    offsets = sums.select(
-        "_pid",
-        F.coalesce(F.sum("_psum").over(
-            Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("_offset"))
-    within = F.sum(value).over(Window.partitionBy("_pid").orderBy("_idx")
-                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (indexed.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, F.col("_offset") + within)
-            .drop("_pid", "_idx", "_offset"))
-
-
-def first_lines(df: DataFrame, file_col: str, line_col: str, n: int) -> DataFrame:
-    """The first ``n`` rows in (file, line) order, without sorting every row.
-
-    Lines are counted per file, a running total over the (much smaller)
-    per-file table finds the files that lie wholly within the first ``n``
-    rows, and only the one file that straddles the limit is ordered by line.
-    ``(file, line)`` must identify a row.
-    """
-    if df.limit(n + 1).count() <= n:
-        return df
-    per_file = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_lines"))
-    totals = with_running_total(per_file, [F.col(file_col)], "_lines", "_through")
-    whole = totals.where(F.col("_through") <= F.lit(n)).select(file_col)
-    # The one file where the running total crosses n, and how many of its lines fit.
-    edge = (totals.where((F.col("_through") > F.lit(n))
-                         & (F.col("_through") - F.col("_lines") < F.lit(n)))
-            .select(file_col, (F.lit(n) - (F.col("_through") - F.col("_lines"))).alias("_take"))
-            .first())
-    kept = df.join(whole, file_col, "left_semi")
-    if edge is None:
-        return kept
-    edge_rows = df.where(F.col(file_col) == F.lit(edge[file_col]))
-    return kept.unionByName(first_rows(edge_rows, [F.col(line_col)], int(edge["_take"])))
-
-
 def sample_exact(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn without replacement; the same input
     and seed always give the same rows.
@@ -156,9 +107,7 @@ def sample_exact(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
 
 
 def previous_time(df: DataFrame, key: str, time: str, tiebreak: list[str],
-                  out: str = "prev_time", null_times: str = "preceding",
-                  hot_rows: int = 1_000_000, max_hot_keys: int = 10_000,
-                  rows_per_bucket: int = 1_000_000) -> DataFrame:
+                  out: str = "prev_time", null_times: str = "preceding") -> DataFrame:
     """Add ``out``: the time of the row before each row of its ``key``.
 
     Rows of a key are ordered by ``time``, then ``tiebreak`` ascending, nulls
@@ -168,37 +117,19 @@ def previous_time(df: DataFrame, key: str, time: str, tiebreak: list[str],
     first null-time row gets the key's latest time), ``"last_non_null"``
     gives every null-time row the key's latest non-null time.
 
-    Keys with at least ``hot_rows`` rows (at most ``max_hot_keys`` of them,
-    a bounded table that is broadcast) are split into time ranges of about
-    ``rows_per_bucket`` rows, and their null-time rows into hash buckets, so
-    no task holds a whole hot key.  The first row of each range takes the
-    latest time of the earlier ranges, computed on a small per-range table.
+    The rows of every key are cut into the hours of their time, and those
+    without a time into NULL_RANGES parts, so no task holds a whole frequent
+    key.  The first row of an hour takes the latest time of the earlier ones,
+    from a table with one row for each key and hour.
     """
     if null_times not in ("preceding", "last_non_null"):
         raise ValueError("null_times must be 'preceding' or 'last_non_null'")
     t = F.col(time)
-    micros = F.unix_micros(t)
-    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
-                                F.min(micros).alias("_tmin"), F.max(micros).alias("_tmax"))
-    hot = (stats.where(F.col("_n") >= F.lit(hot_rows))
-           .orderBy(F.desc("_n")).limit(max_hot_keys)
-           .select(key, "_tmin",
-                   F.greatest(F.ceil(F.col("_n") / F.lit(rows_per_bucket)), F.lit(1))
-                   .cast("bigint").alias("_nb"),
-                   (F.col("_tmax") - F.col("_tmin")).alias("_span")))
     # (is null, value) pairs make struct comparison order nulls last.
     tie = F.struct(*[F.struct(F.col(c).isNull(), F.col(c)) for c in tiebreak])
-    nb = F.coalesce(F.col("_nb"), F.lit(1).cast("bigint"))
-    offset = (micros - F.col("_tmin")).cast("double")
-    time_bucket = F.least(
-        F.floor(offset * nb / (F.col("_span").cast("double") + F.lit(1.0))).cast("bigint"),
-        nb - F.lit(1))
-    bucket = (F.when(t.isNotNull(), F.coalesce(time_bucket, F.lit(0).cast("bigint")))
-              .otherwise(nb + F.when(F.col("_nb").isNotNull(), F.pmod(F.xxhash64(tie), nb))
-                         .otherwise(F.lit(0).cast("bigint"))))
-    rows = (df.join(F.broadcast(hot), key, "left")
-            .withColumn("_bucket", bucket)
-            .drop("_tmin", "_nb", "_span"))
+    hour = F.floor(F.unix_seconds(t) / F.lit(3600)).cast("bigint")
+    without = F.lit(1 << 60) + F.pmod(F.xxhash64(tie), F.lit(NULL_RANGES))
+    rows = df.withColumn("_bucket", F.coalesce(hour, without))
 
     w = Window.partitionBy(key, "_bucket").orderBy(
         t.asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak])

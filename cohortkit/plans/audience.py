@@ -43,42 +43,15 @@ def consumer_arms(consumers: DataFrame, assignments: DataFrame) -> DataFrame:
             .select(*AUDIENCE_COLUMNS))
 
 
-def hot_keys(rows: DataFrame, hot_rows: int, max_hot_keys: int = 10_000) -> DataFrame:
-    """Customer ids with at least ``hot_rows`` rows: a grouped count (partial
-    aggregation first) cut to the ``max_hot_keys`` largest, so the table is
-    bounded whatever the data."""
-    return (rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= F.lit(hot_rows))
-            .orderBy(F.desc("_n")).limit(max_hot_keys).select(KEY))
-
-
-def join_orders(orders: DataFrame, consumers: DataFrame, assignments: DataFrame,
-                hot_rows: int | None = None, max_hot_keys: int = 10_000,
-                max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def join_orders(orders: DataFrame, consumers: DataFrame, assignments: DataFrame) -> DataFrame:
     """Arm-labelled orders at row grain.
 
-    The order side can be heavily skewed (one customer may hold a large share
-    of all orders) while each customer has only a few audience rows.  With
-    ``hot_rows``, customers with at least that many orders are split off: their
-    orders meet their audience rows in a broadcast join (after checking that
-    those audience rows number at most ``max_broadcast_rows``), so no task
-    receives a hot customer's orders through a shuffle; all other customers
-    take the shuffled join.  Without it, or when the check fails, the join is
-    left to adaptive execution, which broadcasts a measured-small audience or
-    splits skewed partitions at run time.
+    One customer may hold a large share of all orders, but each has only a few
+    audience rows.  All customers take the same join, which adaptive execution
+    broadcasts when the measured audience is small, and otherwise cuts where a
+    customer's orders fill a partition.
     """
-    base = orders.where(F.col(KEY).isNotNull())
-    arms = consumer_arms(consumers, assignments)
-    if hot_rows is None:
-        return base.join(arms, KEY)
-    hot = hot_keys(base, hot_rows, max_hot_keys)
-    hot_arms = arms.join(F.broadcast(hot), KEY, "left_semi")
-    hot_size = hot_arms.count()
-    if hot_size == 0 or hot_size > max_broadcast_rows:
-        return base.join(arms, KEY)
-    hot_part = base.join(F.broadcast(hot), KEY, "left_semi").join(F.broadcast(hot_arms), KEY)
-    cold_part = base.join(F.broadcast(hot), KEY, "left_anti").join(arms, KEY)
-    return hot_part.unionByName(cold_part)
+    return orders.where(F.col(KEY).isNotNull()).join(consumer_arms(consumers, assignments), KEY)
 
 
 def audience_weights(consumers: DataFrame, assignments: DataFrame,

@@ -1,7 +1,7 @@
 """Cohorts: who ordered in the start month, and what they did next.
 
 The default cohort is the December customers followed into January
-(``start=12``, ``next_=1``); both months are parameters.  Cohort membership
+(``start=12``, then the month after it); both months are parameters.  Cohort membership
 is either a flag computed by a window over each customer's customer-months,
 or a one-column table on the right of semi and anti joins for order-level
 rows; never a collected id list.
@@ -49,23 +49,18 @@ def in_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     return rows.join(cohort, KEY, "left_semi")
 
 
-def outside_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Rows of customers not in ``cohort``, null ids included (anti join,
-    not SQL ``NOT IN``)."""
-    keyed = rows.where(F.col(KEY).isNotNull()).join(cohort, KEY, "left_anti")
-    return keyed.unionByName(rows.where(F.col(KEY).isNull()))
-
-
-def _check_months(start: int, next_: int) -> None:
+def _month_after(start: int, next_: int | None) -> int:
+    """``next_``, or the month after ``start`` when it is not given."""
     if start == next_:
         raise ValueError("the start and next months must differ")
+    return next_ if next_ is not None else start % 12 + 1
 
 
-def presence_flags(table: DataFrame, start: int = 12, next_: int = 1) -> DataFrame:
+def presence_flags(table: DataFrame, start: int = 12, next_: int | None = None) -> DataFrame:
     """Per (customer, arm) with a non-null arm: 1 if it has a row in the start
     month, 1 if it has one in the next month, else 0.  Rows of other months
     or with a null month still make the pair exist (giving 0 and 0)."""
-    _check_months(start, next_)
+    next_ = _month_after(start, next_)
     m = F.col(MONTH)
     return (table.where(F.col(ARM).isNotNull())
             .groupBy(KEY, ARM)
@@ -73,23 +68,23 @@ def presence_flags(table: DataFrame, start: int = 12, next_: int = 1) -> DataFra
                  F.max(F.when(m == F.lit(next_), 1).otherwise(0)).cast("int").alias("in_next")))
 
 
-def migration_matrix(table: DataFrame, start: int = 12, next_: int = 1) -> DataFrame:
+def migration_matrix(table: DataFrame, start: int = 12, next_: int | None = None) -> DataFrame:
     """Customers per arm in each presence cell: (1,1) retained, (1,0) lapsed,
     (0,1) new and (0,0) seen only in other months.  Empty cells are absent;
     a customer listed in both arms counts in each."""
     flags = presence_flags(table, start, next_)
     return (flags.groupBy("in_start", "in_next", ARM)
-            .agg(F.count_distinct(KEY).alias("customers")))
+            .agg(F.count(F.lit(1)).alias("customers")))
 
 
-def pivot_month_orders(cm: DataFrame, start: int = 12, next_: int = 1) -> DataFrame:
+def pivot_month_orders(cm: DataFrame, start: int = 12, next_: int | None = None) -> DataFrame:
     """Per cohort (customer, arm) with a customer-month in the start or next
     month: ``start_orders`` and ``next_orders``, 0 for a missing month.
 
     Long to wide with the two month values given explicitly; a repeated
     (customer, arm, month) cell is an error.
     """
-    _check_months(start, next_)
+    next_ = _month_after(start, next_)
     m = F.col(MONTH)
     two = cohort_rows(cm.where(m.isin(start, next_)), start)
     wide = two.groupBy(KEY, ARM).agg(
@@ -105,7 +100,7 @@ def pivot_month_orders(cm: DataFrame, start: int = 12, next_: int = 1) -> DataFr
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("next_orders"))
 
 
-def cohort_frequency(cm: DataFrame, start: int = 12, next_: int = 1) -> DataFrame:
+def cohort_frequency(cm: DataFrame, start: int = 12, next_: int | None = None) -> DataFrame:
     """Cohort customers per arm and pair of order counts (next, start)."""
     return (pivot_month_orders(cm, start, next_)
             .groupBy(ARM, "next_orders", "start_orders")
@@ -114,7 +109,7 @@ def cohort_frequency(cm: DataFrame, start: int = 12, next_: int = 1) -> DataFram
 
 
 def retention_by_signup_month(table: DataFrame, consumer_arms: DataFrame,
-                              start: int = 12, next_: int = 1) -> DataFrame:
+                              start: int = 12, next_: int | None = None) -> DataFrame:
     """Per (sign-up month, arm): consumers, those who ordered in the start
     month, those of them who came back in the next month, and the rate.
 
@@ -123,7 +118,7 @@ def retention_by_signup_month(table: DataFrame, consumer_arms: DataFrame,
     of ``created_at`` (first day, year included; null when unknown).  A
     consumer listed with two sign-up times counts in both months.
     """
-    _check_months(start, next_)
+    next_ = _month_after(start, next_)
     signups = (consumer_arms.where(F.col(ARM).isNotNull())
                .select(KEY, ARM, utc_period_month("created_at").alias("signup_month"))
                .distinct())

@@ -43,7 +43,7 @@ def order_month_totals(orders: DataFrame, month_of=utc_month,
             .groupBy(KEY, MONTH, *by)
             .agg(F.count(F.lit(1)).alias("_rows"),
                  F.sum(money(AMOUNT)).alias("_amount_sum"),
-                 F.count(AMOUNT).alias("_amount_n")))
+                 F.count(money(AMOUNT)).alias("_amount_n")))
 
 
 def customer_month_table(orders: DataFrame, consumers: DataFrame, assignments: DataFrame,
@@ -105,8 +105,7 @@ def monthly_mix(orders: DataFrame, consumers: DataFrame, assignments: DataFrame)
 
 
 def enrich_orders(orders: DataFrame, consumers: DataFrame, assignments: DataFrame,
-                  metrics: DataFrame | None = None, stage_path: str | None = None,
-                  hot_rows: int = 1_000_000) -> DataFrame:
+                  metrics: DataFrame | None = None, stage_path: str | None = None) -> DataFrame:
     """Every joined order with eight derived columns, ``order_id`` dropped.
 
     Adds the month, the order key, the customer-month's spend, ticket and
@@ -123,7 +122,7 @@ def enrich_orders(orders: DataFrame, consumers: DataFrame, assignments: DataFram
     previous-order step, which reads them several times.
     """
     ts = parse_utc_timestamp(TIME_TEXT)
-    joined = (join_orders(orders, consumers, assignments, hot_rows=hot_rows)
+    joined = (join_orders(orders, consumers, assignments)
               .withColumn(TIME_TEXT, ts)
               .withColumn(MONTH, utc_month(TIME_TEXT)))
     if metrics is None:
@@ -142,7 +141,7 @@ def enrich_orders(orders: DataFrame, consumers: DataFrame, assignments: DataFram
     # is the same on every run.
     with_prev = previous_time(with_metrics, KEY, TIME_TEXT,
                               ["order_id", ARM, AMOUNT, "merchant_id", "active", "created_at"],
-                              out="prev_order_time", null_times="preceding", hot_rows=hot_rows)
+                              out="prev_order_time", null_times="preceding")
     return with_prev.select(
         KEY, ARM, "active", "created_at", "merchant_id", TIME_TEXT, AMOUNT, MONTH,
         order_key(KEY, TIME_TEXT).alias("order_key"),
@@ -150,8 +149,7 @@ def enrich_orders(orders: DataFrame, consumers: DataFrame, assignments: DataFram
         elapsed_days("prev_order_time", TIME_TEXT).alias("diff_days"))
 
 
-def order_gaps(known_orders: DataFrame, hot_rows: int = 1_000_000,
-               stage_path: str | None = None) -> DataFrame:
+def order_gaps(known_orders: DataFrame, stage_path: str | None = None) -> DataFrame:
     """Each order with the customer's previous order time and the whole days
     since it.  Rows are ordered by time (nulls last) then order id; a row
     with no time gets the customer's latest earlier time and no gap.
@@ -164,6 +162,6 @@ def order_gaps(known_orders: DataFrame, hot_rows: int = 1_000_000,
         timed.write.mode("overwrite").parquet(stage_path)
         timed = timed.sparkSession.read.parquet(stage_path)
     with_prev = previous_time(timed, KEY, TIME_TEXT, ["order_id"], out="prev_order_time",
-                              null_times="last_non_null", hot_rows=hot_rows)
+                              null_times="last_non_null")
     return with_prev.select(KEY, "order_id", TIME_TEXT, "prev_order_time",
                             elapsed_days("prev_order_time", TIME_TEXT).alias("diff_days"))

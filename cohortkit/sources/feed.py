@@ -45,13 +45,18 @@ def is_blank(line: Column | None = None) -> Column:
                          F.lit(r"^\s*$"))
 
 
+# Follows the line in the array that is parsed.  It is found in second place
+# only if the line is exactly one JSON value.
+END_OF_LINE = "end of line"
+
+
 def is_json_object(line: Column | None = None) -> Column:
     """True when the text is exactly one JSON object (white space around it
-    allowed).  Wrapping the text in brackets and asking for a one-element
-    array rejects trailing content after the first value."""
+    allowed).  An object that repeats a key is not valid."""
     text = line if line is not None else F.col(LINE)
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
-    return F.coalesce(one_value & F.ltrim(text).startswith("{"), F.lit(False))
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_LINE}"]')))
+    one_value = F.try_variant_get(both, "$[1]", "string") == F.lit(END_OF_LINE)
+    return F.coalesce(one_value & F.regexp_like(text, F.lit(r"^\s*\{")), F.lit(False))
 
 
 def _typed(v: Column, name: str, dtype: str) -> Column:
@@ -92,12 +97,17 @@ def strict_file_report(lines: DataFrame) -> DataFrame:
                                       F.count(F.lit(1)).alias("bad_lines")))
 
 
+def parse_accepted(lines: DataFrame, report: DataFrame) -> DataFrame:
+    """Typed rows of the files that are not in ``report``."""
+    kept = lines.join(report.select("file_name"), "file_name", "left_anti")
+    return kept.select("file_name", "line_no", *typed_fields())
+
+
 def parse_strict(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed rows of the files whose every line is exactly one JSON object,
     and the report of the rejected files."""
     report = strict_file_report(lines)
-    kept = lines.join(report.select("file_name"), "file_name", "left_anti")
-    return kept.select("file_name", "line_no", *typed_fields()), report
+    return parse_accepted(lines, report), report
 
 
 def parse_declared(lines: DataFrame,

@@ -43,8 +43,10 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Export ``df`` as CSV with a header line and no index column."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Export ``df`` as CSV with a header line and no index column; spaces
+    around a text are kept."""
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 

@@ -109,3 +109,18 @@ def test_pinned_ingestion_date(spark, lines):
     consumers = spark.createDataFrame([("c1",)], "customer_id string")
     got = matching_orders(FD.parse_lenient(lines), consumers, dt.date(2019, 2, 1))
     assert {r.ingestion_date for r in got.collect()} == {dt.date(2019, 2, 1)}
+
+
+def test_readers_agree_on_what_is_valid(spark):
+    good = _order(1)
+    broken = ["{'order_id': 'o2', 'customer_id': 'c1'}",  # single quotes
+              '{"order_id": "o\x013", "customer_id": "c1"}',  # control character
+              good + "] junk", good + "} junk", good + ", {}", good + " {}",
+              '{"order_id": "o4", "customer_id": "c1", "customer_id": "c2"}', "1", "", " "]
+    lines = spark.createDataFrame([("f.json", i, x) for i, x in enumerate([" " + good + " ", *broken])],
+                                  "file_name string, line_no bigint, line string")
+    assert [r.line_no for r in FD.parse_lenient(lines).collect()] == [0]
+    assert [r.line_no for r in FD.customer_id_field(lines).collect()] == [0]
+    assert [r.bad_lines for r in FD.strict_file_report(lines).collect()] == [len(broken)]
+    declared = FD.parse_declared(lines).collect()
+    assert len(declared) == len(broken) - 1 and sum(r.order_id is not None for r in declared) == 1

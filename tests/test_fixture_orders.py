@@ -59,13 +59,11 @@ def test_counts(inputs):
 
 def test_day_gaps(inputs):
     orders, consumers, assignments = inputs
-    for hot_rows in (2, 1_000_000):
-        rows = M.enrich_orders(orders, consumers, assignments, hot_rows=hot_rows).select(
-            "order_total_amount", "diff_days").collect()
-        got = Counter((r.order_total_amount, r.diff_days) for r in rows)
-        assert got == Counter([(10.0, None), (30.0, 0), (50.0, 34), (20.0, None), (30.0, 31),
-                               (40.0, 0), (0.0, None), (20.0, 30), (15.0, None), (40.0, 31),
-                               (25.0, None), (60.0, None), (35.0, None)])
+    rows = M.enrich_orders(orders, consumers, assignments).select("order_total_amount", "diff_days").collect()
+    got = Counter((r.order_total_amount, r.diff_days) for r in rows)
+    assert got == Counter([(10.0, None), (30.0, 0), (50.0, 34), (20.0, None), (30.0, 31),
+                           (40.0, 0), (0.0, None), (20.0, 30), (15.0, None), (40.0, 31),
+                           (25.0, None), (60.0, None), (35.0, None)])
 
 
 def test_monthly_mix(inputs):

@@ -1,4 +1,4 @@
-"""Global positions, exact samples and the skew-splitting previous-time
+"""Global positions, exact samples and the previous-time
 operator, each checked against a brute-force computation in Python.
 
 All rows are made up for the test.
@@ -50,25 +50,27 @@ def _brute_prev(rows, null_times):
     return out
 
 
-def _check_prev(spark, null_times, hot_rows, rows_per_bucket):
-    rows = _events()
+def _check_prev(spark, null_times, rows):
     df = spark.createDataFrame(rows, "k string, id string, arm string, amount double, t timestamp")
     got = previous_time(df, "k", "t", ["id", "arm", "amount"], out="prev",
-                        null_times=null_times, hot_rows=hot_rows, rows_per_bucket=rows_per_bucket)
+                        null_times=null_times)
     got = Counter(tuple(r) for r in got.select("k", "id", "arm", "amount", "t", "prev").collect())
     assert got == _brute_prev(rows, null_times)
 
 
-def test_previous_time_without_splitting(spark):
-    _check_prev(spark, "preceding", hot_rows=10_000, rows_per_bucket=10_000)
+def test_previous_time(spark):
+    _check_prev(spark, "preceding", _events())
 
 
-def test_previous_time_splits_hot_keys(spark):
-    _check_prev(spark, "preceding", hot_rows=50, rows_per_bucket=17)
+def test_previous_time_last_non_null(spark):
+    _check_prev(spark, "last_non_null", _events())
 
 
-def test_previous_time_last_non_null(spark):
-    _check_prev(spark, "last_non_null", hot_rows=50, rows_per_bucket=17)
+def test_previous_time_after_a_burst(spark):
+    hour = dt.datetime(2019, 1, 1, 12)
+    rows = [("k", f"o{i}", None, 1.0, hour + dt.timedelta(seconds=i // 2)) for i in range(500)]
+    rows.append(("k", "late", None, 1.0, hour + dt.timedelta(days=365)))
+    _check_prev(spark, "preceding", rows)
 
 
 def test_position_is_a_total_order(spark):
@@ -111,35 +113,20 @@ def test_exact_sample_of_copies_only(spark):
     assert sum(got.values()) == 50 and set(got) <= {(1, "same"), (2, "other")}
 
 
-def test_join_orders_split_for_hot_customers(spark):
+def test_join_orders_with_frequent_customers(spark):
     from cohortkit.plans.audience import join_orders
 
-    # Made-up ids: customer "h" is hot, "c" is listed twice in the register.
+    # Made-up ids: "h" and "u" order most, "u" is not in the register, "c0" is listed twice there.
     orders = spark.createDataFrame(
-        [(f"o{i}", "h" if i % 3 else f"c{i % 4}", "m", "2019-01-01T00:00:00.000Z", float(i))
-         for i in range(120)] + [("x", None, "m", None, 1.0)],
+        [(f"o{i}", ["h", "u", "h", "u", f"c{i % 4}"][i % 5], "m", "2019-01-01T00:00:00.000Z", float(i))
+         for i in range(200)] + [("x", None, "m", None, 1.0)],
         "order_id string, customer_id string, merchant_id string, order_created_at string, "
         "order_total_amount double")
     consumers = spark.createDataFrame(
         [("h", True, None), ("c0", True, None), ("c0", False, None), ("c1", None, None),
          ("c2", True, None)], "customer_id string, active boolean, created_at timestamp")
     assignments = spark.createDataFrame(
-        [("h", "target"), ("h", "control"), ("c0", "control"), (None, "target")],
+        [("h", "target"), ("h", "control"), ("u", "target"), ("c0", "control"), (None, "target")],
         "customer_id string, is_target string")
-    plain = Counter(tuple(r) for r in join_orders(orders, consumers, assignments).collect())
-    split = Counter(tuple(r) for r in join_orders(orders, consumers, assignments,
-                                                  hot_rows=10).collect())
-    assert plain == split and sum(plain.values()) == 80 * 2 + 10 * 2 + 10 + 10
-
-
-def test_first_lines_matches_a_full_sort(spark):
-    from cohortkit.operators.ordering import first_lines
-
-    # Made-up files of uneven size, with gaps in the line numbers.
-    rows = [(f"f{f:02d}", line * 3 + 1, f"x{f}-{line}") for f in range(12)
-            for line in range((f * 7) % 13 + 1)]
-    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string").repartition(5)
-    ordered = sorted(rows)
-    for n in (1, 5, 20, 37, len(rows) - 1, len(rows), len(rows) + 5):
-        got = sorted(tuple(r) for r in first_lines(df, "file_name", "line_no", n).collect())
-        assert got == ordered[:n], n
+    found = Counter(r.customer_id for r in join_orders(orders, consumers, assignments).collect())
+    assert found == {"h": 80 * 2, "c0": 10 * 2, "c1": 10, "c2": 10}
