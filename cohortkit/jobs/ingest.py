@@ -18,7 +18,7 @@ from cohortkit.sources import feed as FD
 from cohortkit.sources import landing as LD
 from cohortkit.streaming.feed_stream import start_feed_ingest
 from cohortkit.plans.etl import matching_orders
-from cohortkit.sources.tables import read_table, spread_and_count, write_parquet
+from cohortkit.sources.tables import read_table, spread_and_count, table_path, write_parquet
 
 ETL_COLUMNS = ["order_id", "customer_id", "merchant_id", "order_created_at",
                "order_total_amount", "coupon_code", "ingestion_date"]
@@ -161,15 +161,20 @@ def ingest_from_raw_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def orders_etl_stream(spark: SparkSession, root: str) -> DataFrame:
+def orders_etl_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ingest the feed as a stream into an appended orders table.
 
     Runs the streaming query until everything that has landed is processed
-    and returns the orders table.  Running it again with the same checkpoint
-    adds nothing twice.
+    and returns the orders table.  The table and the stream's progress are
+    kept below ``out``, by default a new folder.  Another run with the same
+    ``out`` goes on where the last one ended and adds no line twice.
     """
-    out = run_dir(spark, "orders_etl_stream")
-    query = start_feed_ingest(spark, root, _consumer_ids(spark, root), f"{out}/orders",
-                              f"{out}/checkpoint", file_glob="order_feed.parquet")
+    out = out or run_dir(spark, "orders_etl_stream")
+    feed = table_path(root, "order_feed")
+    name = feed.rsplit("/", 1)[1]
+    # A stream reads folders: the table's own, or the one around a table that is a single file.
+    single = any(f.rsplit("/", 1)[1] == name for f in spark.read.parquet(feed).inputFiles())
+    query = start_feed_ingest(spark, root if single else feed, _consumer_ids(spark, root), f"{out}/orders",
+                              f"{out}/checkpoint", file_glob=name if single else None)
     query.awaitTermination()
     return spark.read.parquet(f"{out}/orders")

@@ -4,6 +4,7 @@ None of these moves a whole table, group or key into one task:
 
 * :func:`with_position` numbers rows in a total order with a range-partitioned
   sort plus per-partition offsets, instead of an unpartitioned window.
+* :func:`with_running_total` sums a column along a total order in the same way.
 * :func:`first_rows` keeps the first n rows of a total order by position.
 * :func:`sample_exact` draws an exactly sized seeded sample from seeded
   per-copy ranks, picking the winners among a few candidates.
@@ -50,6 +51,24 @@ def with_position(df: DataFrame, order_by: list[Column], name: str = "position")
             .drop("_pid", "_idx", "_offset"))
 
 
+def with_running_total(df: DataFrame, order_by: list[Column], amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all rows up to each one in the total order ``order_by``.
+
+    As in :func:`with_position`, the sort is range-partitioned and stored, and
+    a small table has what the partitions before each one add up to.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = df.orderBy(*order_by).checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+    sums = ordered.groupBy("_pid").agg(F.sum(amount).alias("_sum"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    up_to = (Window.partitionBy("_pid").orderBy(*order_by)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (ordered.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, F.col("_offset") + F.sum(amount).over(up_to))
+            .drop("_pid", "_offset"))
+
+
 def first_rows(df: DataFrame, order_by: list[Column], n: int) -> DataFrame:
     """The first ``n`` rows in the total order ``order_by`` (all if fewer).
 

@@ -5,10 +5,12 @@ quoted amounts and extra keys.  All values are made up for the test.
 from __future__ import annotations
 
 import json
+import os
 from collections import Counter
 
 import pytest
 
+from cohortkit.jobs.ingest import orders_etl_stream
 from cohortkit.plans.etl import matching_orders
 from cohortkit.sources import feed as FD
 from cohortkit.streaming.feed_stream import ingest_orders, start_feed_ingest
@@ -103,6 +105,27 @@ def test_stream_restart_adds_nothing_twice(spark, lines, scratch_dir):
     assert batch == run()
 
 
+@pytest.mark.parametrize("single_file", [True, False])
+def test_stream_job_goes_on_where_it_ended(spark, lines, scratch_dir, single_file):
+    """The feed table may be one file or a folder of part files."""
+    root, out = f"{scratch_dir}/tables", f"{scratch_dir}/out"
+    os.makedirs(root)
+    spark.createDataFrame([("c1",), ("c2",)], "customer_id string").toPandas().to_parquet(f"{root}/consumers.parquet")
+    first = lines.where("file_name <> 'f3.json'")
+    if single_file:
+        first.toPandas().to_parquet(f"{root}/order_feed.parquet")
+    else:
+        first.write.parquet(f"{root}/order_feed.parquet")
+
+    def run():
+        return Counter(r.order_id for r in orders_etl_stream(spark, root, out).collect())
+
+    assert run() == run() == Counter({"o1": 1, "o3": 1, "o4": 1})
+    if not single_file:
+        lines.where("file_name = 'f3.json'").write.mode("append").parquet(f"{root}/order_feed.parquet")
+        assert run() == run() == Counter({"o1": 1, "o3": 1, "o4": 1, "o8": 2})
+
+
 def test_pinned_ingestion_date(spark, lines):
     import datetime as dt
 
