@@ -13,7 +13,6 @@ their suffix array show which parts occur earlier.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -32,7 +31,7 @@ LEAST = 100  # bytes of a repeated string
 GRAM = 24  # bytes of the strings by whose hashes documents are cut
 PORTION = 2_000_000  # bytes of text cut at a time
 COMPARED = 1_000_000  # bytes of blocks in one suffix array
-CROWD = 20_000  # blocks cut by the same hash that are compared in a suffix array
+CROWD = 2_000_000  # bytes of blocks cut by the same hash that are compared in a suffix array
 ODD = 0x9E3779B97F4A7C15
 BLOCK = "anchor long, block long, doc long, start int, stop int"
 
@@ -122,6 +121,19 @@ def same_as_before(*columns: np.ndarray) -> np.ndarray:
     return same
 
 
+def joined_spans(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(doc, start, stop) without overlaps; touching spans become one."""
+    if not len(doc):
+        return doc, start, stop
+    names, number = np.unique(doc, return_inverse=True)
+    start, stop = (number << 32) + start, (number << 32) + stop
+    order = np.argsort(start)
+    start, reached = start[order], np.maximum.accumulate(stop[order])
+    new = np.flatnonzero(np.r_[True, start[1:] > reached[:-1]])
+    start, stop = start[new], reached[np.r_[new[1:], len(start)] - 1]
+    return names[start >> 32], start & 0xFFFFFFFF, stop & 0xFFFFFFFF
+
+
 def first_of_each(anchor: np.ndarray, block: np.ndarray, doc: np.ndarray, start: np.ndarray, stop: np.ndarray
                   ) -> pa.RecordBatch:
     """Rows of BLOCK, where blocks that occur earlier among them have no hash and no anchor to meet others by.
@@ -133,6 +145,9 @@ def first_of_each(anchor: np.ndarray, block: np.ndarray, doc: np.ndarray, start:
     order = order[~same_as_before(anchor[order], block[order], doc[order], start[order])]
     anchor, block, doc, start, stop = (x[order] for x in (anchor, block, doc, start, stop))
     again = same_as_before(anchor, block)
+    # In order of place, neighbouring rows are alike and take less room in the shuffle.
+    order = np.lexsort((start, doc))
+    anchor, block, doc, start, stop, again = (x[order] for x in (anchor, block, doc, start, stop, again))
     return pa.RecordBatch.from_arrays(
         [pa.array(np.where(again, doc * 31 + start, anchor)), pa.array(block, mask=again), pa.array(doc),
          pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))], ["anchor", "block", "doc", "start", "stop"])
@@ -178,8 +193,9 @@ def _compare_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield done
 
 
-def repeated_parts(slices: list[tuple[int, int, bytes]]) -> list[tuple[int, int, int]]:
+def repeated_parts(slices: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, ...]:
     """(doc, start, stop) of what occurs earlier in ``slices`` of (doc, start, text)."""
+    none = np.zeros(0, np.int64)
     joined = b"".join(text for _, _, text in slices)
     sizes = np.array([len(text) for _, _, text in slices])
     firsts = np.cumsum(sizes) - sizes
@@ -191,7 +207,7 @@ def repeated_parts(slices: list[tuple[int, int, bytes]]) -> list[tuple[int, int,
     _, inverse, counts = np.unique(hashes[at], return_inverse=True, return_counts=True)
     at = at[counts[inverse] > 1]
     if not len(at):
-        return []
+        return none, none, none
     owner = np.searchsorted(firsts, at, "right") - 1
     new = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (np.diff(owner) != 0)])
     runs = list(zip(at[new].tolist(), (at[np.r_[new[1:], len(at)] - 1] + LEAST).tolist()))
@@ -203,7 +219,7 @@ def repeated_parts(slices: list[tuple[int, int, bytes]]) -> list[tuple[int, int,
     part = owner[new][run_of]
     docs, starts = np.array([s[0] for s in slices]), np.array([s[1] for s in slices])
     doc, place = docs[part], starts[part] + source - firsts[part]
-    found = defaultdict(list)
+    found = [(none, none, none)]
     judged: list[tuple[int, int, int]] = []  # stretches of the suffix array, each with its earliest occurrence
     for length, first, starts in maximal_repeats(text, LEAST):
         # Of repeats inside this one only the earliest is left; the others go already, over more bytes.
@@ -216,59 +232,82 @@ def repeated_parts(slices: list[tuple[int, int, bytes]]) -> list[tuple[int, int,
         d, p = doc[group], place[group]
         least = np.lexsort((p, d))[0]
         later = (d > d[least]) | (p > p[least])
-        for a, b in zip(d[later].tolist(), p[later].tolist()):
-            found[a].append((b, b + length))
+        found.append((d[later], p[later], p[later] + length))
         judged.append((first, first + len(starts), int(group[least])))
-    return [(doc, *span) for doc, spans in found.items() for span in merged(spans)]
+    return joined_spans(*map(np.concatenate, zip(*found)))
+
+
+def compare_strings(crowd: list[tuple[int, int, bytes]]) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """Compare all strings of LEAST bytes in slices of (doc, start, text) by two hashes.
+
+    Returns the spans (doc, start, stop) that occur earlier among them, and the
+    first of each string, (hash, other hash, doc, start), to be compared with
+    those of other slices.
+    """
+    raw = np.frombuffer(b"".join(text for _, _, text in crowd), np.uint8)
+    docs, starts, sizes = (np.array(x, np.int64) for x in zip(*[(d, s, len(t)) for d, s, t in crowd]))
+    firsts = np.cumsum(sizes) - sizes
+    at = np.arange(len(raw) - LEAST + 1)
+    owner = np.searchsorted(firsts, at, "right") - 1
+    whole = at + LEAST <= (firsts + sizes)[owner]
+    at, owner = at[whole], owner[whole]
+    one, other = (gram_hashes(r, LEAST)[at].view(np.int64) for r in (raw, raw ^ np.uint8(0x55)))
+    doc, start = docs[owner], starts[owner] + at - firsts[owner]
+    order = np.lexsort((start, doc, other, one))
+    order = order[~same_as_before(one[order], other[order], doc[order], start[order])]
+    one, other, doc, start = (x[order] for x in (one, other, doc, start))
+    again = same_as_before(one, other)
+    return (joined_spans(doc[again], start[again], start[again] + LEAST),
+            tuple(x[~again] for x in (one, other, doc, start)))
 
 
 def _compare_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From block texts in order of anchor: the parts that occur earlier.
 
-    Anchors with a crowd of blocks are not put into a suffix array.  Their
-    strings of LEAST bytes come out as blocks of their own, to be compared by
-    hash alone.
+    Blocks of one anchor that come to more than CROWD bytes are not put into
+    one suffix array.  They are compared string by string in portions; the
+    first of each string then comes out as a block of its own, to be compared
+    with other portions by hash.
     """
     ready: list[tuple[int, int, bytes]] = []
-    size, anchor = 0, None
     group: list[tuple[int, int, bytes]] = []
-    crowded = False
+    ready_size = size = 0
+    anchor, crowded = None, False
 
-    def parts(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
-        doc, start, stop = zip(*found) if found else ((), (), ())
+    def rows(one, other, doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
         none = pa.nulls(len(doc), pa.int64())
-        return pa.RecordBatch.from_arrays([none, none, pa.array(doc, pa.int64()), pa.array(start, pa.int32()),
-                                           pa.array(stop, pa.int32())], ["anchor", "block", "doc", "start", "stop"])
-
-    def strings(crowd: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        rows = [(xxhash.xxh3_64_intdigest(t[i:i + LEAST]) - 2**63, xxhash.xxh64_intdigest(t[i:i + LEAST]) - 2**63, d, s + i)
-                for d, s, t in crowd for i in range(len(t) - LEAST + 1)]
-        anchors, blocks, doc, start = (np.array(x, np.int64) for x in zip(*rows))
-        return first_of_each(anchors, blocks, doc, start, start + LEAST)
+        return pa.RecordBatch.from_arrays(
+            [none if one is None else pa.array(one), none if other is None else pa.array(other), pa.array(doc),
+             pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))], ["anchor", "block", "doc", "start", "stop"])
+
+    def finished() -> Iterator[pa.RecordBatch]:
+        """The group's parts if it is a crowd; others wait for a common suffix array."""
+        nonlocal ready, ready_size
+        if crowded and group:
+            spans, (one, other, doc, start) = compare_strings(group)
+            yield rows(None, None, *spans)
+            yield rows(one, other, doc, start, start + LEAST)
+        elif len(group) > 1:
+            if ready and ready_size + size > COMPARED:
+                yield rows(None, None, *repeated_parts(ready))
+                ready, ready_size = [], 0
+            ready += group
+            ready_size += size
 
     for batch in batches:
         for a, doc, start, text in zip(*[c.to_pylist() for c in batch.columns]):
             if a != anchor:
-                if crowded:
-                    yield strings(group) if group else parts([])
-                elif len(group) > 1:
-                    more = sum(len(t) for _, _, t in group)
-                    if ready and size + more > COMPARED:
-                        yield parts(repeated_parts(ready))
-                        ready, size = [], 0
-                    ready += group
-                    size += more
-                anchor, group, crowded = a, [], False
+                yield from finished()
+                anchor, group, size, crowded = a, [], 0, False
             group.append((doc, start, text))
-            if len(group) > CROWD:
-                yield strings(group)
-                group, crowded = [], True
-    if crowded and group:
-        yield strings(group)
-    elif not crowded:
-        ready += group
+            size += len(text)
+            if size > CROWD:
+                crowded = True
+                yield from finished()
+                group, size = [], 0
+    yield from finished()
     if ready:
-        yield parts(repeated_parts(ready))
+        yield rows(None, None, *repeated_parts(ready))
 
 
 def _by_anchor(blocks: DataFrame) -> DataFrame:

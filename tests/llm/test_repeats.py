@@ -55,7 +55,7 @@ def made_texts():
     return texts
 
 
-@pytest.mark.parametrize("crowd", [2, 400])
+@pytest.mark.parametrize("crowd", [2, 1000, 20_000, 2_000_000])
 def test_matches_brute_force(docs, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CROWD", crowd)
     texts = made_texts()
