@@ -84,17 +84,20 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     Items of fewer words must occur whole; items without words never occur.
 
     Null texts have no words.  Repeated items count once; items with a null id
-    hit words but are in no list.  Keys must be unique.  Other columns are
-    ignored, and empty tables give no hits or no rows.
+    hit words but are in no list.  Keys may be null or repeated: every row is
+    judged by its own text.  Other columns are ignored, and empty tables give
+    no hits or no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    # Rows are joined by a digest of key and text, as keys can be null or repeated; rows that share it have equal hits.
+    digest = F.unhex(F.md5(F.concat_ws(" ", F.md5(F.coalesce(text, F.lit(""))), F.col(key).cast("string"))))
+    docs = docs.select(F.col(key).alias("key"), digest.alias("doc"), F.col(text).alias("text"))
     items = (benchmark.select("item_id", words(F.col("text")).alias("words")).where("size(words) > 0").distinct()
              .withColumn("item", F.monotonically_increasing_id()).checkpoint())
     size = (window + 1) // 2
-    kept = docs.select("doc", words(F.col("text")).alias("words")).select("doc", F.expr(_bound(
+    kept = docs.select("key", "doc", words(F.col("text")).alias("words")).select("key", "doc", F.expr(_bound(
         "words", "w", f"struct(size(w) AS n_words, {_kept_hashes(window, size)} AS hashes)")).alias("made")
-    ).select("doc", "made.*").checkpoint()
+    ).select("key", "doc", "made.*").checkpoint()
     passages = _passages(kept, docs, items.where(F.size("words") >= window), window, size)
     shorter = items.where(F.size("words") < window).select(F.size("words").alias("n")).distinct().collect()
     for n in sorted(r.n for r in shorter):  # fewer than ``window`` different lengths
@@ -107,5 +110,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     item_ids = F.coalesce("item_ids", F.array().cast("array<string>"))
     return kept.join(hits, "doc", "left").select(
-        F.col("doc").alias(key), F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"),
+        F.col("key").alias(key), F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"),
         F.size(item_ids).cast("long").alias("n_items"), item_ids.alias("item_ids"), (n_hit > 0).alias("contaminated"))

@@ -126,13 +126,14 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     score); ``base_score`` uses word counts alone.  Counts get 0.5 added, and
     one unknown word is allowed for, in the whole and in each class.
 
-    Null and empty texts consist of their end.  Keys must be unique.  If all
-    documents are held out, no word is known and the network is untrained.  An
-    empty table gives an empty result.
+    Null and empty texts consist of their end.  Keys may be null or repeated:
+    every row is scored by its own text, and rows without a key are learnt
+    from.  If all documents are held out, no word is known and the network is
+    untrained.  An empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     kind = dict(docs.dtypes)[key]
-    held_out = F.crc32(F.col(key).cast("string")) % 5 == 1
+    held_out = F.coalesce(F.crc32(F.col(key).cast("string")) % 5 == 1, F.lit(False))
     docs = docs.select(F.col(key).alias("key"), held_out.alias("held_out"), F.col(text).alias("text"))
     training = docs.where("NOT held_out")
 
@@ -172,13 +173,14 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return work
 
     read = map_portions(docs, "text", f"key {kind}, held_out boolean, n_tokens long, n_common long, logs double, "
-                                      "classes double, rare array<struct<word: binary, times: long>>", start).checkpoint()
+                                      "classes double, rare array<struct<word: binary, times: long>>", start)
+    read = read.withColumn("row", F.monotonically_increasing_id()).checkpoint()  # keys can be null or repeated
     # Only words beyond the common ones are shuffled, once for each document, so no word is frequent here.
-    rare = (read.select("key", F.explode("rare").alias("rare")).select("key", "rare.*").join(counts, "word", "left")
-            .groupBy("key").agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"),
+    rare = (read.select("row", F.explode("rare").alias("rare")).select("row", "rare.*").join(counts, "word", "left")
+            .groupBy("row").agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"),
                                 F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_rare")))
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return read.drop("rare").join(rare, "key", "left").select(
+    return read.drop("rare").join(rare, "row", "left").select(
         F.col("key").alias(key), "held_out", "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * F.lit(log10(n + 0.5 * (v + 1)))).alias("base_score"),

@@ -49,3 +49,12 @@ def test_empty_tables(spark, docs):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert [r.n_hit for r in contamination(docs(["a b"]), bench).collect()] == [0]
     assert contamination(docs([]), bench).collect() == []
+
+
+def test_null_and_repeated_keys(spark):
+    passage = "one two three four five six seven eight nine ten"
+    bench = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    rows = [(None, passage), (None, "5 clean"), (None, None), (5, "so " + passage), (5, "clean"), (5, "clean"), (6, passage)]
+    found = contamination(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.n_hit) for r in found) == [
+        ("5", 1, 0), ("5", 1, 0), ("5", 11, 10), ("6", 10, 10), ("None", 0, 0), ("None", 2, 0), ("None", 10, 10)]

@@ -9,7 +9,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
-from cohortkit.llm import recurrent
+from cohortkit.llm import language_model, recurrent
 from cohortkit.llm.language_model import score_documents
 
 
@@ -60,3 +60,17 @@ def test_scores(docs):
     better = [rows[i].score - rows[i].base_score for i in held if rows[i].n_tokens > 50]
     assert np.mean(better) > 0.15 * 80  # the language of a text halves the choice of words: 0.3 for each
     assert score_documents(docs([])).collect() == []
+
+
+def test_null_and_repeated_keys(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON", 1)  # so nearly all words are joined
+    rows = [(None, "a b c"), (None, "a a"), (3, "b c d e"), (3, "b"), (4, "c")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = score_documents(frame).collect()
+    words = [(k, [*t.split(), ""]) for k, t in rows]
+    held = {k for k, _ in rows if k and crc32(str(k).encode()) % 5 == 1}
+    counts = Counter(w for k, ws in words if k not in held for w in ws)
+    n, v = sum(counts.values()), len(counts)
+    expected = sorted((str(k), len(ws), sum(counts[w] > 0 for w in ws),
+                       round(sum(log10((counts[w] + .5) / (n + .5 * (v + 1))) for w in ws), 6)) for k, ws in words)
+    assert sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 6)) for r in found) == expected
