@@ -1,9 +1,11 @@
 """Extract the main text of web pages by comparing each with its neighbours.
 
 Pages of one host share their template: menus, notices, adverts.  So the pages
-are ordered by host and URL path, each is parsed into lines of text, and the
-lines that it shares with the page before or after it are deleted, after
-aligning both by their longest common subsequence.
+are ordered by host and URL path, each is parsed into lines of text, and it is
+aligned with the nearest different pages before and after it by their longest
+common subsequences.  Lines that two of them share are deleted.  What only one
+has too may be a copy of the story, so it goes only if the host has no third
+page to tell.
 
 Markup that says what it is needs no comparison: text in a ``nav`` or a
 ``div class="ad"`` always goes, and paragraphs of an ``article`` always stay,
@@ -13,6 +15,7 @@ so that articles which quote each other remain whole.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -39,7 +42,8 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 CLOSED_BY_THEIR_KIND = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                         "td": {"td", "th"}, "th": {"td", "th"}}
 UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*\Z")  # a tag where the page was cut off
-COPY = 0.5  # a neighbour with more than this share of the undecided text is a copy and says nothing
+AROUND = 2  # different pages on either side that a page is compared with
+TEMPLATE = 2  # so many of them share what belongs to the template
 
 
 class Line(NamedTuple):
@@ -136,15 +140,57 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
-    """The lines without those that a neighbour shares, unless their markup decides or the neighbour is a copy."""
-    open_lines = [(i, line.text) for i, line in enumerate(lines) if not line.decided]
-    gone: set[int] = set()
-    size = sum(len(text) for _, text in open_lines)
-    for other in neighbours if open_lines else []:
-        shared = common_lines([text for _, text in open_lines], [line.text for line in other if not line.decided])
-        if len(open_lines) < len(lines) or sum(len(open_lines[i][1]) for i in shared) <= COPY * size:
-            gone |= {open_lines[i][0] for i in shared}
-    return " ".join(line.text for i, line in enumerate(lines) if i not in gone)
+    """The lines without those of the template, which the neighbours share."""
+    shared: Counter = Counter()
+    for other in neighbours:
+        shared.update(common_lines([line.text for line in lines], [line.text for line in other]))
+    enough = min(TEMPLATE, max(len(neighbours), 1))
+    return " ".join(line.text for i, line in enumerate(lines) if line.decided or shared[i] < enough)
+
+
+class Page:
+    """The lines of a page and of its copies nearby."""
+
+    def __init__(self, lines: list[Line]):
+        self.lines = lines
+
+
+class Host:
+    """Takes the pages of a host in order, and gives their texts when enough different pages around them are known."""
+
+    def __init__(self, name: str | None = None):
+        self.name = name
+        self.recent: list[Page] = []  # all different, the latest last
+        # Rows by their page and the different pages before and after it; few, however many copies there are.
+        self.waiting: dict[tuple[Page, tuple[Page, ...], tuple[Page, ...]], list[tuple]] = {}
+
+    def add(self, lines: list[Line], rows: list[tuple]) -> list[tuple]:
+        """Finished rows, each with its text, after another page with its ``rows``."""
+        if not lines:
+            return [(*row, "") for row in rows]
+        page = next((p for p in self.recent if p.lines == lines), None) or Page(lines)
+        before = [p for p in self.recent if p is not page][-AROUND:]
+        self.recent = [*before, page]
+        found, waiting = [], {}
+        for (own, earlier, later), held in [*self.waiting.items(), ((page, tuple(before), ()), rows)]:
+            if page is not own and page not in later:
+                later = (*later, page)
+            if len(later) == AROUND:
+                found += self.texts(own, earlier, later, held)
+            elif (own, earlier, later) in waiting:
+                waiting[own, earlier, later] += held
+            else:
+                waiting[own, earlier, later] = held
+        self.waiting = waiting
+        return found
+
+    def end(self) -> list[tuple]:
+        return [row for state, held in self.waiting.items() for row in self.texts(*state, held)]
+
+    @staticmethod
+    def texts(page: Page, earlier: tuple[Page, ...], later: tuple[Page, ...], rows: list[tuple]) -> list[tuple]:
+        text = main_text(page.lines, [p.lines for p in dict.fromkeys(earlier + later)]) if rows else ""
+        return [(*row, text) for row in rows]
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -161,21 +207,16 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     kind = dict(pages.dtypes)[key]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: tuple | None = None  # the last finished page
-        now: tuple | None = None
+        host = Host()
         for batch in batches:
             rows = []
-            for host, page, address, markup in zip(*[batch.column(c).to_pylist() for c in ("host", "key", "url", "html")]):
-                after = (host, page, address, page_lines(markup or ""))
-                if now:
-                    rows.append(finished(now, before, after))
-                before, now = now, after
+            for name, page, address, markup in zip(*[batch.column(c).to_pylist() for c in ("host", "key", "url", "html")]):
+                if name != host.name:
+                    rows += host.end()
+                    host = Host(name)
+                rows += host.add(page_lines(markup or ""), [(page, address)])
             yield to_batch(rows)
-        if now:
-            yield to_batch([finished(now, before, None)])
-
-    def finished(now: tuple, *others: tuple | None) -> tuple:
-        return *now[1:3], main_text(now[3], [o[3] for o in others if o and o[0] == now[0]])
+        yield to_batch(host.end())
 
     def to_batch(rows: list[tuple]) -> pa.RecordBatch:
         keys, urls, texts = zip(*rows) if rows else ((), (), ())

@@ -56,3 +56,16 @@ def test_neighbours_take_the_template_away(spark):
     from cohortkit.llm.html_text import main_text, page_lines
     pages = [page_lines(PLAIN % (i, f"A long story number {i}, unlike all the others on this site.")) for i in range(3)]
     assert main_text(pages[1], [pages[0], pages[2]]) == "Story 1 A long story number 1, unlike all the others on this site."
+
+
+def texts(spark, pages):
+    rows = [(i, f"http://a.example/{i:03}", p) for i, p in enumerate(pages)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_copies_and_short_stories(spark):
+    copy = "<article><h1>Title</h1><div>Body</div></article>"
+    assert texts(spark, [copy, copy]) == ["Title Body"] * 2
+    numbers = [1, 2, 2, 2, 3]
+    assert texts(spark, [PLAIN % (i, f"Short {i}.") for i in numbers]) == [f"Story {i} Short {i}." for i in numbers]
