@@ -7,9 +7,10 @@ common subsequences.  Lines that two of them share are deleted.  What only one
 has too may be a copy of the story, so it goes only if the host has no third
 page to tell.
 
-Markup that says what it is needs no comparison: text in a ``nav`` or a
-``div class="ad"`` always goes, and paragraphs of an ``article`` always stay,
-so that articles which quote each other remain whole.
+Text in a ``nav`` or a ``div class="ad"`` says what it is and goes without
+comparison.  Paragraphs of an ``article`` are compared like all others, but
+stay if only one page shares them, so that articles which quote each other
+remain whole.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ TEMPLATE = 2  # so many of them share what belongs to the template
 
 class Line(NamedTuple):
     text: str
-    decided: bool  # stays, whatever the neighbours have
+    marked: bool  # as part of an article, so that one page that has it too proves nothing
 
 
 class Element(NamedTuple):
@@ -145,7 +146,7 @@ def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
     for other in neighbours:
         shared.update(common_lines([line.text for line in lines], [line.text for line in other]))
     enough = min(TEMPLATE, max(len(neighbours), 1))
-    return " ".join(line.text for i, line in enumerate(lines) if line.decided or shared[i] < enough)
+    return " ".join(line.text for i, line in enumerate(lines) if shared[i] < (TEMPLATE if line.marked else enough))
 
 
 class Page:

@@ -69,3 +69,9 @@ def test_copies_and_short_stories(spark):
     assert texts(spark, [copy, copy]) == ["Title Body"] * 2
     numbers = [1, 2, 2, 2, 3]
     assert texts(spark, [PLAIN % (i, f"Short {i}.") for i in numbers]) == [f"Story {i} Short {i}." for i in numbers]
+
+
+def test_template_inside_the_article_goes_and_quotations_stay(spark):
+    page = "<main><ul><li>Home</li></ul><p>Story %d</p><p>%s</p><p>We use cookies</p></main>"
+    said = ["Quoted", "Quoted", "Own", "Other"]
+    assert texts(spark, [page % (i, x) for i, x in enumerate(said)]) == [f"Story {i} {x}" for i, x in enumerate(said)]
