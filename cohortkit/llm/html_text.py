@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -25,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.config import ensure_checkpoint_dir
+
 # Elements without text of the page, and those that hold what surrounds an article.
 DROPPED = set("head title script style noscript template iframe object svg canvas audio video map nav footer aside "
               "form button select option textarea label fieldset dialog menu".split())
@@ -44,6 +47,8 @@ CLOSED_BY_THEIR_KIND = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
                         "td": {"td", "th"}, "th": {"td", "th"}}
 UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*\Z")  # a tag where the page was cut off
 AROUND = 2  # different pages on either side that a page is compared with
+RANGE_SIZE = 8_000_000  # characters of markup, at least, that a task reads
+PLACE = ["host", "path", "name", "digest"]  # order of the pages; those in the same place are equal
 TEMPLATE = 2  # so many of them share what belongs to the template
 
 
@@ -194,28 +199,102 @@ class Host:
         return [(*row, text) for row in rows]
 
 
+def latest(pages: list[tuple]) -> list[tuple]:
+    """The last different pages, as many as a range needs from beyond its border; each ends with a digest of its lines."""
+    found: dict[str, tuple] = {}
+    for page in reversed(pages):
+        if len(found) <= AROUND:
+            found.setdefault(page[-1], page)
+    return list(found.values())[::-1]
+
+
+def ranges(placed: DataFrame) -> tuple[list[tuple], list[tuple]]:
+    """Cut the ordered pages into ranges of similar size.
+
+    Returns the places where all ranges but the first start, and the places of
+    pages that a range needs from beyond its borders, each with its number.
+    """
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            markup = [m or "" for m in batch.column("html").to_pylist()]
+            lines = [repr([tuple(x) for x in found]) if (found := page_lines(m)) else "" for m in markup]
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in PLACE], pa.array(list(map(len, markup)), pa.int64()),
+                 pa.array([x and blake2b(x.encode("utf-8", "surrogatepass"), digest_size=16).hexdigest() for x in lines],
+                          pa.string())], [*PLACE, "size", "lines"])
+
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, size, head, tail = None, 0, [], []
+        for batch in batches:
+            for *place, length, lines in zip(*[c.to_pylist() for c in batch.columns]):
+                start = start or place
+                size += length
+                if tail and tail[0][0] != place[0]:
+                    tail = []
+                if lines:
+                    page = (*place, lines)
+                    tail = latest([*tail, page])
+                    if place[0] == start[0] and len(head) <= AROUND and lines not in [p[-1] for p in head]:
+                        head.append(page)
+        if start:
+            rows = [("start", *start, "", size), *[("head", *p, 0) for p in head], *[("tail", *p, 0) for p in tail]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["edge", *PLACE, "lines", "size"])
+
+    spark = placed.sparkSession
+    place = "host string, path string, name string, digest long"
+    light = placed.select(*PLACE, "html").mapInArrow(digests, f"{place}, size long, lines string").checkpoint()
+    found = (light.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *PLACE)
+             .sortWithinPartitions(*PLACE).mapInArrow(edges, f"edge string, {place}, lines string, size long")
+             .withColumn("at", F.spark_partition_id()).collect())  # at most seven rows for each partition
+    pieces: dict[int, dict[str, list]] = {}
+    for row in sorted(found, key=lambda r: r["at"]):
+        pieces.setdefault(row["at"], {"start": [], "head": [], "tail": []})[row["edge"]].append(tuple(row)[1:6])
+    sizes = {row["at"]: row["size"] for row in found if row["edge"] == "start"}
+    order = list(pieces)
+    hosts = [pieces[at]["start"][0][0] for at in order]
+    before: list[list[tuple]] = [[]]  # of each piece, on the host with which it starts
+    for i in range(1, len(order)):
+        known = [*(before[-1] if hosts[i - 1] == hosts[i] else []), *pieces[order[i - 1]]["tail"]]
+        before.append(latest([p for p in known if p[0] == hosts[i]]))
+    after: list[list[tuple]] = []  # from the start of each piece on, the last piece first
+    for i in range(len(order) - 1, -1, -1):
+        more = after[-1] if after and hosts[i + 1] == hosts[i] else []
+        after.append(latest([*pieces[order[i]]["head"], *more][::-1])[::-1])
+    after.reverse()
+    starts, loans, size = [], [], 0
+    for i, at in enumerate(order):
+        if size >= RANGE_SIZE:
+            loans += [(*p[:-1], len(starts)) for p in after[i]] + [(*p[:-1], len(starts) + 1) for p in before[i]]
+            starts.append(pieces[at]["start"][0][:-1])
+            size = 0
+        size += sizes[at]
+    return starts, loans
+
+
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """(key, url, text) with the main text of every page, its blocks joined by single spaces.
 
     Pages are spread over tasks by ranges of host and path, so a large host is
-    split.  The first and the last page of a range are compared with one
-    neighbour only.
+    split.  Each range also gets the different pages next to it, so the texts
+    do not depend on where it ends.
 
     A null or empty page has an empty text.  Null URLs count as one host.
     Repeated pages are copies of each other and keep their text.  Other
     columns are ignored, and an empty table gives an empty result.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     kind = dict(pages.dtypes)[key]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         host = Host()
         for batch in batches:
             rows = []
-            for name, page, address, markup in zip(*[batch.column(c).to_pylist() for c in ("host", "key", "url", "html")]):
+            for name, page, address, markup, lent in zip(*[batch.column(c).to_pylist()
+                                                           for c in ("host", "key", "url", "html", "lent")]):
                 if name != host.name:
                     rows += host.end()
                     host = Host(name)
-                rows += host.add(page_lines(markup or ""), [(page, address)])
+                rows += host.add(page_lines(markup or ""), [] if lent else [(page, address)])
             yield to_batch(rows)
         yield to_batch(host.end())
 
@@ -226,9 +305,21 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
                                            pa.array(texts, pa.string())], ["key", "url", "text"])
 
     address = F.coalesce(F.col(url), F.lit(""))
-    return (pages.select(F.lower(F.regexp_extract(address, r"^\w+://([^/?#]*)", 1)).alias("host"),
-                         F.regexp_extract(address, r"^\w+://[^/?#]*([^?#]*)", 1).alias("path"),
-                         F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"))
-            .repartitionByRange("host", "path", "key").sortWithinPartitions("host", "path", "key")
+    placed = pages.select(F.lower(F.regexp_extract(address, r"^\w+://([^/?#]*)", 1)).alias("host"),
+                          F.regexp_extract(address, r"^\w+://[^/?#]*([^?#]*)", 1).alias("path"),
+                          F.coalesce(F.col(key).cast("string"), F.lit("")).alias("name"), F.xxhash64(html).alias("digest"),
+                          F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"))
+    starts, loans = ranges(placed)
+    part = F.lit(0)
+    if starts:
+        bounds = F.array(*[F.struct(*[F.lit(x).alias(c) for c, x in zip(PLACE, start)]) for start in starts])
+        part = F.size(F.filter(bounds, lambda b: b <= F.struct(*PLACE)))
+    lent = pages.sparkSession.createDataFrame(loans, "host string, path string, name string, digest long, part int")
+    lent = lent.groupBy(*PLACE).agg(F.collect_set("part").alias("parts"))
+    own = F.array(F.struct(part.alias("part"), F.lit(False).alias("lent")))
+    others = F.transform("parts", lambda p: F.struct(p.alias("part"), F.lit(True).alias("lent")))
+    return (placed.join(F.broadcast(lent), PLACE, "left")
+            .select(*PLACE, "key", "url", "html", F.inline(F.concat(own, F.coalesce(others, F.array()))))
+            .repartitionById(len(starts) + 1, F.col("part")).sortWithinPartitions(*PLACE)
             .mapInArrow(run, f"key {kind}, url string, text string")
             .select(F.col("key").alias(key), F.col("url").alias(url), "text"))

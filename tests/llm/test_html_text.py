@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from cohortkit.llm import html_text
 from cohortkit.llm.html_text import common_lines, extract_text
 
 ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -75,3 +76,12 @@ def test_template_inside_the_article_goes_and_quotations_stay(spark):
     page = "<main><ul><li>Home</li></ul><p>Story %d</p><p>%s</p><p>We use cookies</p></main>"
     said = ["Quoted", "Quoted", "Own", "Other"]
     assert texts(spark, [page % (i, x) for i, x in enumerate(said)]) == [f"Story {i} {x}" for i, x in enumerate(said)]
+
+
+def test_texts_do_not_depend_on_the_ranges(spark, monkeypatch):
+    pages = [PLAIN % (i // 3 if i < 20 else 7, "Once.") for i in range(40)] + [PLAIN % (8, "Twice."), None, PLAIN % (9, "")]
+    whole = texts(spark, pages)
+    monkeypatch.setattr(html_text, "RANGE_SIZE", 1)
+    assert texts(spark, pages) == whole
+    assert not any("Welcome" in t for t in whole)
+    assert texts(spark, [PLAIN % (i, i) for i in range(2)]) == ["Story 0 0", "Story 1 1"]
