@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Every document gets a few signs of poor text, such as the share of symbols.
-One part of the labelled documents sets where each sign starts to count.  The
-others, the holdout, decide how strictly the rules may be applied in each
-stratum: an exact binomial test has to show that few good documents are lost.
+Where each sign starts to count in a stratum is set by the labelled documents
+of the other strata.  Its own are the holdout, which decides how strictly the
+rules may be applied there: an exact binomial test has to show that few good
+documents are lost.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ SIGNS = {
     "repeats": "1000 * n_repeat_words / greatest(n_words, 1)",
     "lines": "1000 * n_dup_lines / greatest(n_lines, 1)",
 }
-FITTED_ON = 4  # one labelled document in so many sets the signs; the others are the holdout
+FITTED_ON = 4  # if no other stratum can set the signs, one labelled document in so many does, outside the holdout
 STEPS = 20  # per unit of strictness
 LENIENT = 10  # signs at so many times their start are the first to be tried
 
@@ -132,17 +133,29 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
     known = labels.where("quality IN (0, 1)").groupBy(F.col(key).alias("key")).agg(F.min("quality").alias("quality"))
     labelled = (counted.where("NOT base_failed").join(known, "key")
                 .withColumn("part", F.pmod(F.xxhash64("key"), F.lit(FITTED_ON))))
-    seen = (labelled.where("part = 0").select("quality", F.explode(F.create_map(
+    seen = (labelled.select("stratum", "part", "quality", F.explode(F.create_map(
                 *[x for s in SIGNS for x in (F.lit(s), F.col(s))])).alias("sign", "value"))
-            .groupBy("sign", "value", "quality").count().collect())  # at most 1001 values a sign
-    starts = {}
-    for sign in SIGNS:
-        good, poor = (Counter({r["value"]: r["count"] for r in seen if r["sign"] == sign and r["quality"] == q})
-                      for q in (1, 0))
-        if (start_at := sign_start(good, poor, cost)) is not None:
-            starts[sign] = start_at
+            .groupBy("stratum", "sign", "value", "quality")
+            .agg(F.count("*").alias("n"), F.count(F.when(F.col("part") == 0, 1)).alias("n_fitted")).checkpoint())
+    total = {(r["sign"], r["quality"], r["value"]): r["n"] for r in  # at most 1001 values a sign
+             seen.groupBy("sign", "quality", "value").agg(F.sum("n").alias("n")).collect()}
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        places = list(zip(rows["sign"], rows["quality"], rows["value"]))
+        others = Counter(total)
+        others.subtract(dict(zip(places, rows["n"])))
+        for split, counts in ((False, others), (True, Counter(dict(zip(places, rows["n_fitted"]))))):
+            starts = {s: sign_start(*(Counter({v: counts[s, q, v] for v in range(1001)}) for q in (1, 0)), cost)
+                      for s in SIGNS}
+            if any(x is not None for x in starts.values()):
+                break
+        return pd.DataFrame({"stratum": rows["stratum"][:1], "split": [split]}
+                            | {f"{s}_start": pd.array([x], "Int32") for s, x in starts.items()})
+
+    fitted = seen.groupBy("stratum").applyInPandas(
+        fit, "stratum string, split boolean, " + ", ".join(f"{s}_start int" for s in SIGNS)).checkpoint()
     # How many times its start the strongest sign reaches, in steps; below STEPS nothing speaks against the text.
-    level = F.greatest(F.lit(0), F.lit(0), *[F.floor(F.col(s) * STEPS / (v + 1)) for s, v in starts.items()])
+    level = F.greatest(F.lit(0), F.lit(0), *[F.floor(F.col(s) * STEPS / (F.col(f"{s}_start") + 1)) for s in SIGNS])
     level = F.least(level, F.lit(LENIENT * STEPS)).cast("int")
 
     strata = counted.select("stratum").distinct().count()
@@ -152,9 +165,9 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
         found = certified(dict(zip(rows["level"], rows["n"])), most_lost, share)
         return pd.DataFrame({"stratum": rows["stratum"][:1], "strictest": [found or LENIENT * STEPS + 1]})
 
-    strictest = (labelled.where("part > 0 AND quality = 1").groupBy("stratum", level.alias("level"))
+    strictest = (labelled.where("quality = 1").join(F.broadcast(fitted), "stratum").where("part > 0 OR NOT split").groupBy("stratum", level.alias("level"))
                  .agg(F.count("*").alias("n"))
                  .groupBy("stratum").applyInPandas(certify, "stratum string, strictest int"))
-    return counted.join(strictest, "stratum", "left").select(
+    return counted.join(fitted.join(strictest, "stratum"), "stratum", "left").select(
         F.col("key").alias(key), *COUNTS, "base_failed",
         (~F.col("base_failed") & (F.col("strictest").isNull() | (level < F.col("strictest")))).alias("kept"))

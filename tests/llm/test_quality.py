@@ -59,3 +59,11 @@ def test_without_proof_nothing_is_rejected(spark):
     assert all(r.kept for r in quality.quality_verdicts(frame, labels).collect())
     assert all(r.kept for r in quality.quality_verdicts(frame, labels.limit(0)).collect())
     assert quality.quality_verdicts(frame.limit(0), labels).collect() == []
+
+
+def test_all_labels_of_a_small_stratum_are_its_holdout(spark):
+    texts, good = made_documents(2240)  # 448 good ones in each of four strata; 437 are needed
+    frame = spark.createDataFrame([(i, t, str(i // 560)) for i, t in enumerate(texts)],
+                                  "doc_id long, text string, lang string")
+    labels = spark.createDataFrame(list(enumerate(good)), "doc_id long, quality int")
+    assert all(r.kept == good[r.doc_id] for r in quality.quality_verdicts(frame, labels).collect())
