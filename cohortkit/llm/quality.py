@@ -168,6 +168,6 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
     strictest = (labelled.where("quality = 1").join(F.broadcast(fitted), "stratum").where("part > 0 OR NOT split").groupBy("stratum", level.alias("level"))
                  .agg(F.count("*").alias("n"))
                  .groupBy("stratum").applyInPandas(certify, "stratum string, strictest int"))
-    return counted.join(fitted.join(strictest, "stratum"), "stratum", "left").select(
+    return counted.join(F.broadcast(fitted.join(strictest, "stratum")), "stratum", "left").select(
         F.col("key").alias(key), *COUNTS, "base_failed",
         (~F.col("base_failed") & (F.col("strictest").isNull() | (level < F.col("strictest")))).alias("kept"))
