@@ -80,3 +80,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/cohortkit/{job}/{uuid.uuid4().hex}"
+
+
+def output_dir(spark: SparkSession, job: str, out: str | None = None) -> str:
+    """The folder that ``job`` stores its tables in: ``out``, where the tables
+    of an earlier run are replaced, or a new one for each run."""
+    return out.rstrip("/") if out else run_dir(spark, job)

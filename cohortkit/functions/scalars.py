@@ -105,8 +105,3 @@ def next_month(month: ColumnOrName) -> Column:
 def money(x: ColumnOrName) -> Column:
     """An amount as an exact decimal for summing."""
     return _col(x).cast(MONEY)
-
-
-def json_field(json_text: ColumnOrName, field: str) -> Column:
-    """One top-level field of a JSON text, as text; null when absent."""
-    return F.get_json_object(_col(json_text), f"$.{field}")

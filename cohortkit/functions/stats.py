@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BETA_CLASS = "org.apache.commons.math3.special.Beta"
+_ERF_CLASS = "org.apache.commons.math3.special.Erf"
 
 
 def regularized_beta(x: Column, a: Column, b: Column) -> Column:
@@ -50,3 +51,9 @@ def welch_columns(n_t: Column, mean_t: Column, var_t: Column,
                 / (a * a / (n_t - F.lit(1)) + b * b / (n_c - F.lit(1))))
     p = F.when(defined, student_t_upper_tail(t, df))
     return {"t": t, "df": df, "p_value": p, "significant": p < F.lit(alpha)}
+
+
+def normal_upper_tail(z: Column) -> Column:
+    """P(Z > z) for a standard normal Z; precise far out in the tail."""
+    erfc = F.try_reflect(F.lit(_ERF_CLASS), F.lit("erfc"), z.cast("double") / F.lit(2.0 ** 0.5)).cast("double")
+    return F.when(z.isNotNull(), erfc / F.lit(2.0))

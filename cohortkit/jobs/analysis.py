@@ -3,17 +3,20 @@ the A/B readout.
 
 Every job takes a session and the folder holding ``delivery_orders``,
 ``consumers`` and ``assignments`` as Parquet, and returns a DataFrame.  Jobs
-that hand tables on write them below a new run folder inside the shared
-``spark.checkpoint.dir`` (see :mod:`cohortkit.config`) and continue from the
+that hand tables on write them below the folder ``out``, where they replace
+those of an earlier run.  Without it they go to a new folder inside the shared
+``spark.checkpoint.dir`` (see :mod:`cohortkit.config`).  Jobs continue from the
 stored copy, which also cuts the lineage.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.config import run_dir
+from cohortkit.config import output_dir, run_dir
 from cohortkit.operators import stats as S
 from cohortkit.operators.ordering import sample_exact, with_position
 from cohortkit.plans import cohorts as C
@@ -24,9 +27,11 @@ from cohortkit.plans.audience import (
     ARM, CONSUMER_COLUMNS, KEY, build_audience, consumer_arms, join_orders,
 )
 from cohortkit.functions.scalars import parse_utc_timestamp, utc_month, utc_period_month
-from cohortkit.operators.quality import check_key
+from cohortkit.operators.quality import check_key, failing_rows
 from cohortkit.sources.tables import ORDER_FIELDS, drop_fields, read_table, write_csv, write_parquet
 
+AUDIENCE_ORDER_COLUMNS = [KEY, ARM, "active", "created_at", "order_id", "merchant_id", "order_created_at",
+                          "order_total_amount"]
 MONTH = M.MONTH
 ORDERS = "delivery_orders"
 PLATFORM = "origin_platform"
@@ -125,7 +130,7 @@ def ab_readout_by_platform(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- readout
 
 
-def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
+def experiment_readout(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Did the start-month cohort's target arm spend and order more in the next
     month than control?  Lift and one-sided Welch test per metric.
 
@@ -133,7 +138,7 @@ def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
     the cohort frequency CSV on the way, for the jobs and readers downstream.
     """
     orders, consumers, assignments = _inputs(spark, root)
-    out = run_dir(spark, "experiment_readout")
+    out = output_dir(spark, "experiment_readout", out)
     table = write_parquet(M.customer_month_table(orders, consumers, assignments),
                           f"{out}/customer_months")
     write_parquet(M.enrich_orders(orders, consumers, assignments, metrics=table,
@@ -184,17 +189,17 @@ def distinct_customers_month_arm(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------- customer months
 
 
-def customer_month_metrics(spark: SparkSession, root: str) -> DataFrame:
+def customer_month_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The customer-month table, stored as Parquet."""
-    out = run_dir(spark, "customer_month_metrics")
+    out = output_dir(spark, "customer_month_metrics", out)
     return write_parquet(_table(spark, root), f"{out}/customer_months")
 
 
-def enrich_orders(spark: SparkSession, root: str) -> DataFrame:
+def enrich_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every joined order with month, key, month metrics and the day gap since
     the previous order; stored as Parquet together with the monthly mix."""
     orders, consumers, assignments = _inputs(spark, root)
-    out = run_dir(spark, "enrich_orders")
+    out = output_dir(spark, "enrich_orders", out)
     write_parquet(M.monthly_mix(orders, consumers, assignments), f"{out}/monthly_mix")
     enriched = M.enrich_orders(orders, consumers, assignments, stage_path=f"{out}/joined_orders")
     return write_parquet(enriched, f"{out}/enriched_orders")
@@ -275,59 +280,63 @@ def pivot_month_orders(spark: SparkSession, root: str) -> DataFrame:
     return C.pivot_month_orders(_cm(spark, root))
 
 
-def cohort_frequency(spark: SparkSession, root: str) -> DataFrame:
+def cohort_frequency(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cohort customers per arm and (next, start) order counts, exported as CSV."""
-    out = run_dir(spark, "cohort_frequency")
+    out = output_dir(spark, "cohort_frequency", out)
     result = write_parquet(C.cohort_frequency(_cm(spark, root)), f"{out}/cohort_frequency")
     write_csv(result, f"{out}/cohort_frequency_csv")
     return result
 
 
-def cohort_ids(spark: SparkSession, root: str) -> DataFrame:
+def cohort_ids(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Distinct customers with a joined order in the start month, any arm or
     none, stored as the cohort hand-off table."""
-    out = run_dir(spark, "cohort_ids")
+    out = output_dir(spark, "cohort_ids", out)
     return write_parquet(_cohort_by_orders(spark, root), f"{out}/cohort_ids")
 
 
-def _joined_with_month(spark: SparkSession, root: str) -> DataFrame:
-    joined = join_orders(*_inputs(spark, root))
-    return joined.withColumn(MONTH, utc_month(parse_utc_timestamp("order_created_at")))
+def _ordering_months(spark: SparkSession, root: str) -> DataFrame:
+    """Months with orders of each registered customer, without reading joined orders."""
+    orders, consumers, _ = _inputs(spark, root)
+    return M.order_month_totals(orders).join(consumers.select(KEY), KEY, "left_semi")
 
 
 def _cohort_by_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Cohort from the order-month pre-aggregate: customers with a joined order
-    in month 12 under any arm.  Equivalent to scanning the joined orders, but
-    reads one row per customer-month."""
+    """Customers with a joined order in month 12 under any arm or none."""
+    return C.cohort_ids(_ordering_months(spark, root))
+
+
+def _newcomers(spark: SparkSession, root: str, cohort: DataFrame) -> DataFrame:
+    """The other customers with joined orders."""
+    return _ordering_months(spark, root).select(KEY).distinct().join(cohort, KEY, "left_anti")
+
+
+def _orders_of(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
+    """Every joined order of the customers in ``ids``.  The audience is cut to
+    them first, so the order rows are joined once."""
     orders, consumers, assignments = _inputs(spark, root)
-    months = M.order_month_totals(orders).join(consumers.select(KEY), KEY, "left_semi")
-    return C.cohort_ids(months)
+    return (join_orders(orders, C.in_cohort(consumers, ids), assignments)
+            .withColumn(MONTH, utc_month(parse_utc_timestamp("order_created_at"))).select(*OUTPUT_ORDER_COLUMNS))
 
 
 OUTPUT_ORDER_COLUMNS = [KEY, ARM, "merchant_id", "order_created_at", "order_total_amount", MONTH]
 
 
-def cohort_orders(spark: SparkSession, root: str) -> DataFrame:
+def cohort_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the cohort and newcomer ids, read the cohort ids back and select
     every joined order of the cohort customers."""
-    out = run_dir(spark, "cohort_orders")
-    joined = _joined_with_month(spark, root)
-    cohort = write_parquet(_cohort_by_orders(spark, root), f"{out}/cohort_ids")
-    everyone = joined.select(KEY).distinct()
-    write_parquet(everyone.join(cohort, KEY, "left_anti"), f"{out}/newcomer_ids")
-    stored = spark.read.parquet(f"{out}/cohort_ids")
-    return C.in_cohort(joined, stored).select(*OUTPUT_ORDER_COLUMNS)
+    folder = output_dir(spark, "cohort_orders", out)
+    cohort = write_parquet(_cohort_by_orders(spark, root), f"{folder}/cohort_ids")
+    write_parquet(_newcomers(spark, root, cohort), f"{folder}/newcomer_ids")
+    return _orders_of(spark, root, cohort)
 
 
-def newcomer_orders(spark: SparkSession, root: str) -> DataFrame:
+def newcomer_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every joined order of customers outside the cohort; the newcomer ids
     are stored."""
-    out = run_dir(spark, "newcomer_orders")
-    joined = _joined_with_month(spark, root)
-    cohort = _cohort_by_orders(spark, root)
-    newcomers = write_parquet(joined.select(KEY).distinct().join(cohort, KEY, "left_anti"),
-                              f"{out}/newcomer_ids")
-    return C.in_cohort(joined, newcomers).select(*OUTPUT_ORDER_COLUMNS)
+    newcomers = write_parquet(_newcomers(spark, root, _cohort_by_orders(spark, root)),
+                              f"{output_dir(spark, 'newcomer_orders', out)}/newcomer_ids")
+    return _orders_of(spark, root, newcomers)
 
 
 def cohort_tickets_ranked(spark: SparkSession, root: str) -> DataFrame:
@@ -388,24 +397,57 @@ def boxplot_outliers(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------- audience & joins
 
 
-def audience_build(spark: SparkSession, root: str) -> DataFrame:
-    """Key-check both inputs, then store their full outer join."""
-    consumers = _consumers(spark, root)
-    assignments = _assignments(spark, root)
-    out = run_dir(spark, "audience_build")
-    checks = check_key(consumers, CONSUMER_COLUMNS, "consumers").unionByName(
-        check_key(assignments, [KEY], "assignments"))
-    write_parquet(checks, f"{out}/key_checks")
-    return write_parquet(build_audience(consumers, assignments), f"{out}/audience")
+def audience_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Key-check both inputs, then store their full outer join.
+
+    Stored below ``out``: the ``audience``, the verdicts (``key_checks``) and
+    the rows behind them (``consumers_failures``, ``assignments_failures``).
+    """
+    folder = output_dir(spark, "audience_build", out)
+    inputs = {"consumers": (_consumers(spark, root), CONSUMER_COLUMNS), "assignments": (_assignments(spark, root), [KEY])}
+    verdicts = [check_key(table, cols, name) for name, (table, cols) in inputs.items()]
+    write_parquet(verdicts[0].unionByName(verdicts[1]), f"{folder}/key_checks")
+    for name, (table, cols) in inputs.items():
+        write_parquet(failing_rows(table, cols), f"{folder}/{name}_failures")
+    return write_parquet(build_audience(_consumers(spark, root), _assignments(spark, root)), f"{folder}/audience")
 
 
-def audience_orders(spark: SparkSession, root: str) -> DataFrame:
+def audience_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every landed order of a known consumer with its arm and status, stored."""
-    out = run_dir(spark, "audience_orders")
-    joined = join_orders(*_inputs(spark, root)).select(
-        KEY, ARM, "active", "created_at", "order_id", "merchant_id", "order_created_at",
-        "order_total_amount")
-    return write_parquet(joined, f"{out}/audience_orders")
+    joined = join_orders(*_inputs(spark, root)).select(*AUDIENCE_ORDER_COLUMNS)
+    return write_parquet(joined, f"{output_dir(spark, 'audience_orders', out)}/audience_orders")
+
+
+def save_study_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the whole study and store every hand-off table below ``out``; a
+    second run replaces them.  Returns a list of what was stored."""
+    orders, consumers, assignments = _inputs(spark, root)
+    folder = output_dir(spark, "save_study_tables", out)
+    paths = {}
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        paths[name] = f"{folder}/{name}"
+        return write_parquet(df, paths[name])
+
+    store("audience", build_audience(consumers, assignments))
+    known = store("orders", orders_known_customers(spark, root))
+    store("audience_orders", join_orders(known, consumers, assignments).select(*AUDIENCE_ORDER_COLUMNS))
+    months = write_parquet(M.customer_month_table(known, consumers, assignments),
+                           f"{run_dir(spark, 'save_study_tables')}/customer_months")
+    store("enriched_orders", M.enrich_orders(known, consumers, assignments, metrics=months,
+                                             stage_path=f"{run_dir(spark, 'save_study_tables')}/joined_orders"))
+    cohort = store("cohort_ids", C.cohort_ids(months))
+    store("newcomer_ids", months.select(KEY).distinct().join(cohort, KEY, "left_anti"))
+    paths["cohort_frequency"] = write_csv(
+        C.cohort_frequency(months.where(F.col(ARM).isNotNull() & F.col(MONTH).isNotNull())), f"{folder}/cohort_frequency")
+
+    def listed(name: str, path: str) -> DataFrame:
+        kind = "csv" if name == "cohort_frequency" else "parquet"
+        stored = spark.read.csv(path, header=True) if kind == "csv" else spark.read.parquet(path)
+        return stored.agg(F.count(F.lit(1)).alias("stored_rows")).select(
+            F.lit(name).alias("table_name"), F.lit(kind).alias("format"), F.lit(path).alias("path"), "stored_rows")
+
+    return reduce(DataFrame.union, [listed(*item) for item in paths.items()])
 
 
 def sample_orders_exact(spark: SparkSession, root: str) -> DataFrame:

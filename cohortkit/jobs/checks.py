@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.operators import quality as Q
 from cohortkit.operators import joins as J
+from cohortkit.plans.audience import CONSUMER_COLUMNS
+from cohortkit.plans.etl import ORDER_KEY
 from cohortkit.sources.tables import read_table
 
 ASSIGNMENT_KEYS = ["customer_id", "is_target"]
@@ -38,6 +41,21 @@ def key_check_report(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*Q.CHECK_COLUMNS)
 
 
+def key_check_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Every row that keeps the keys of consumers, assignments or known
+    consumers' orders from being complete and unique, with the reason."""
+    consumers = read_table(spark, root, "consumers", CONSUMER_COLUMNS)
+    orders = read_table(spark, root, "delivery_orders", ORDER_KEY)
+    known = orders.join(consumers.select("customer_id"), "customer_id", "left_semi")
+    parts = [Q.failing_rows(table, cols).select(F.lit(name).alias("table_name"), "problem", *cols)
+             for name, table, cols in (("consumers", consumers, CONSUMER_COLUMNS),
+                                       ("assignments", _assignments(spark, root), ASSIGNMENT_KEYS),
+                                       ("delivery_orders", known, ORDER_KEY))]
+    every = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return every.select("table_name", "problem", "customer_id", "is_target", "active", "created_at", "merchant_id",
+                        "order_id", "order_created_at")
+
+
 def null_key_rows(spark: SparkSession, root: str) -> DataFrame:
     """Assignment rows whose id or arm label is missing."""
     return Q.null_key_rows(_assignments(spark, root), ASSIGNMENT_KEYS)

@@ -2,23 +2,26 @@
 
 ``order_feed`` holds the feed's lines as (file_name, line_no, line);
 ``landing_files`` holds the raw exports as (path, modification_time, length,
-content).  Jobs that hand tables on store them below a new run folder in the
-shared ``spark.checkpoint.dir``.
+content).  Jobs that hand tables on store them below the folder ``out``, where
+they replace those of an earlier run, or else below a new folder in the shared
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortkit.config import run_dir
-from cohortkit.operators.ordering import sample_exact
-from cohortkit.operators.quality import check_key
+from cohortkit.config import output_dir, run_dir
+from cohortkit.operators.quality import check_key, failing_rows
 from cohortkit.plans.audience import build_audience
+from cohortkit.plans.etl import ORDER_KEY, audit_files, judge_lines, matching_orders, merge_orders
 from cohortkit.sources import feed as FD
 from cohortkit.sources import landing as LD
 from cohortkit.streaming.feed_stream import start_feed_ingest
-from cohortkit.plans.etl import matching_orders
-from cohortkit.sources.tables import read_table, spread_and_count, table_path, write_parquet
+from cohortkit.sources.tables import (
+    ORDER_FIELDS, read_table, spread_and_count, table_path, write_parquet,
+)
 
 ETL_COLUMNS = ["order_id", "customer_id", "merchant_id", "order_created_at",
                "order_total_amount", "coupon_code", "ingestion_date"]
@@ -65,33 +68,59 @@ def feed_field_extract(spark: SparkSession, root: str) -> DataFrame:
     return FD.customer_id_field(_lines(spark, root))
 
 
-def orders_ingest_lenient(spark: SparkSession, root: str) -> DataFrame:
+def orders_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """All orders of known consumers from the feed, invalid lines skipped.
 
     Personal fields are dropped and the date is stamped.  The orders are
-    stored; no match gives an empty table, not an error.
+    stored as ``orders`` below ``out``; no match gives an empty table, not an
+    error.
     """
     matched = matching_orders(FD.parse_lenient(_lines(spark, root)), _consumer_ids(spark, root))
-    return write_parquet(matched.select(*ETL_COLUMNS), f"{run_dir(spark, 'orders_ingest_lenient')}/orders")
+    return write_parquet(matched.select(*ETL_COLUMNS), f"{output_dir(spark, 'orders_load', out)}/orders")
 
 
-def orders_ingest_strict(spark: SparkSession, root: str, sample_rows: int = 50_000) -> DataFrame:
+def orders_load_strict(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """All orders of known consumers from the feed files without an invalid line.
 
-    Personal fields are dropped and the date is stamped.  Stores the
-    rejected-file report, the orders, their key check and a seeded sample.
+    Personal fields are dropped and the date is stamped; a customer id given
+    as a number is taken as text.  Stores below ``out``: ``orders``,
+    ``rejected_files`` with their first offending line, and the key check of
+    the orders, as a verdict (``key_check``) and row by row
+    (``key_failures``).
     """
-    out = run_dir(spark, "orders_ingest_strict")
-    report = write_parquet(FD.strict_file_report(_lines(spark, root)), f"{out}/rejected_files")
-    rows = FD.parse_accepted(_lines(spark, root), report)
+    folder = output_dir(spark, "orders_load_strict", out)
+    report = write_parquet(FD.strict_file_report(_lines(spark, root)), f"{folder}/rejected_files")
+    fields = [(name, FD.AS_TEXT if name == "customer_id" else dtype) for name, dtype in FD.FEED_FIELDS]
+    rows = FD.parse_accepted(_lines(spark, root), report, fields)
     matched = write_parquet(matching_orders(rows, _consumer_ids(spark, root)).select(*ETL_COLUMNS),
-                            f"{out}/orders")
-    write_parquet(check_key(matched, ["customer_id", "merchant_id", "order_id", "order_created_at"],
-                            "orders"), f"{out}/key_check")
-    write_parquet(sample_exact(matched, sample_rows, seed=42), f"{out}/sample")
+                            f"{folder}/orders")
+    write_parquet(check_key(matched, ORDER_KEY, "orders"), f"{folder}/key_check")
+    write_parquet(failing_rows(matched, ORDER_KEY), f"{folder}/key_failures")
     return matched
 
 
+def orders_merge_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The landed orders brought up to date with the feed: one current record
+    for each order, stored as ``orders`` below ``out``."""
+    landed = read_table(spark, root, "delivery_orders", ORDER_FIELDS)
+    merged = merge_orders(landed, FD.parse_lenient(_lines(spark, root)))
+    return write_parquet(merged, f"{output_dir(spark, 'orders_merge_feed', out)}/orders")
+
+
+def feed_load_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What became of the lines of each feed file.
+
+    The lines that were not loaded are stored with the reason as
+    ``rejected_lines`` below ``out``, so that they can be recovered.
+    """
+    folder = output_dir(spark, "feed_load_audit", out)
+    lines = write_parquet(judge_lines(_lines(spark, root), _consumer_ids(spark, root)),
+                          f"{run_dir(spark, 'feed_load_audit')}/judged_lines")
+    write_parquet(lines.where(~F.col("reason").isin("blank", "loaded"))
+                  .select("file_name", "line_no", "reason"), f"{folder}/rejected_lines")
+    return audit_files(lines)
+
+
 # ---------------------------------------------------------------- landing
 
 

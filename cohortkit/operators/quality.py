@@ -77,3 +77,17 @@ def check_key(df: DataFrame, cols: list[str], table_name: str) -> DataFrame:
         F.array(*[F.lit(c) for c in cols]).alias("key_columns"),
         (status == F.lit("ok")).alias("ok"), status.alias("status"),
         offending.cast("bigint").alias("offending_rows"))
+
+
+def failing_rows(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The rows that keep ``cols`` from being a complete and unique key, with a
+    leading ``problem`` column.
+
+    It is ``nulls`` where a key column is null, else ``duplicates`` where
+    another row has the same key; the first such row is listed too.  Nulls in
+    other rows do not hide duplicates.
+    """
+    nulls = null_key_rows(df, cols)
+    repeated = duplicate_key_rows(df.where(~_any_null(cols)), cols)
+    return (nulls.select(F.lit("nulls").alias("problem"), *df.columns)
+            .unionByName(repeated.select(F.lit("duplicates").alias("problem"), *df.columns)))

@@ -17,7 +17,7 @@ from cohortkit.functions.scalars import (
     elapsed_days, money, order_key, parse_utc_timestamp, percent, utc_month,
 )
 from cohortkit.operators.ordering import previous_time
-from cohortkit.plans.audience import ARM, KEY, audience_weights, join_orders
+from cohortkit.plans.audience import ARM, KEY, audience_weights, consumer_arms
 
 MONTH = "order_created_month"
 TIME_TEXT = "order_created_at"
@@ -116,23 +116,23 @@ def enrich_orders(orders: DataFrame, consumers: DataFrame, assignments: DataFram
     ties are broken the same way on every run).
 
     The month metrics come from ``metrics`` (the customer-month table; built
-    from the inputs when not given) joined back on (customer, arm, month),
-    null-safe, so no window runs over a customer's orders.  With
+    from the inputs when not given).  They are attached to the audience, which
+    has a few rows for each customer, so the order rows are joined once.  With
     ``stage_path`` the joined rows are stored there once before the
     previous-order step, which reads them several times.
     """
-    ts = parse_utc_timestamp(TIME_TEXT)
-    joined = (join_orders(orders, consumers, assignments)
-              .withColumn(TIME_TEXT, ts)
-              .withColumn(MONTH, utc_month(TIME_TEXT)))
     if metrics is None:
         metrics = customer_month_table(orders, consumers, assignments)
-    lookup = metrics.select(
-        F.col(KEY).alias("_k"), F.col(ARM).alias("_a"), F.col(MONTH).alias("_m"),
+    months = metrics.select(
+        F.col(KEY).alias("_k"), F.col(ARM).alias("_a"), F.col(MONTH).alias("_month"),
         "month_amount", "avg_ticket", "month_orders", "lifetime_orders")
-    cond = ((F.col(KEY) == F.col("_k")) & F.col(ARM).eqNullSafe(F.col("_a"))
-            & F.col(MONTH).eqNullSafe(F.col("_m")))
-    with_metrics = joined.join(lookup, cond, "left").drop("_k", "_a", "_m")
+    audience = (consumer_arms(consumers, assignments)
+                .join(months, (F.col(KEY) == F.col("_k")) & F.col(ARM).eqNullSafe(F.col("_a")))
+                .drop(KEY, "_a"))
+    timed = (orders.where(F.col(KEY).isNotNull()).withColumn(TIME_TEXT, parse_utc_timestamp(TIME_TEXT))
+             .withColumn(MONTH, utc_month(TIME_TEXT)))
+    with_metrics = timed.join(audience, (F.col(KEY) == F.col("_k")) & F.col(MONTH).eqNullSafe(F.col("_month"))
+                              ).drop("_k", "_month")
     if stage_path is not None:
         with_metrics.write.mode("overwrite").parquet(stage_path)
         with_metrics = with_metrics.sparkSession.read.parquet(stage_path)

@@ -45,9 +45,7 @@ def read_feed_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def read_feed_lenient(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Typed order records of the lines that are exactly one JSON object."""
-    lines = read_feed_lines(spark, path)
-    return (lines.where(FD.is_json_object())
-            .select("file_name", *FD.typed_fields()))
+    return FD.with_record(read_feed_lines(spark, path)).select("file_name", *FD.typed_fields())
 
 
 def read_feed_declared(spark: SparkSession, path: str | list[str],

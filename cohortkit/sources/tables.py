@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The 17 order fields that carry personal data, address, dishes or scheduling
@@ -35,16 +36,32 @@ def drop_fields(df: DataFrame, names: list[str] = ORDER_DENY_LIST) -> DataFrame:
     return df.drop(*[n for n in names if n in present])
 
 
+def _only_stored_rows(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a folder that holds anything but files of Spark's writers."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    try:
+        found = files.load(path).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return
+        raise
+    others = [f for f in found if not f.rsplit("/", 1)[1].startswith("part-")]
+    if others:
+        raise ValueError(f"{path} holds files that are no stored table, such as {others[0]}")
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path``, replacing any earlier one,
-    and return the stored table (which also cuts the lineage)."""
+    """Write ``df`` as a Parquet table at ``path``, replacing an earlier table
+    there, and return the stored one (which also cuts the lineage)."""
+    _only_stored_rows(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Export ``df`` as CSV with a header line and no index column; spaces
-    around a text are kept."""
+    around a text are kept.  An earlier export at ``path`` is replaced."""
+    _only_stored_rows(df.sparkSession, path)
     (df.write.mode("overwrite").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path

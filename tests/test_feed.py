@@ -10,9 +10,11 @@ from collections import Counter
 
 import pytest
 
+from cohortkit.jobs import ingest
 from cohortkit.jobs.ingest import orders_etl_stream
 from cohortkit.plans.etl import matching_orders
 from cohortkit.sources import feed as FD
+from cohortkit.sources.tables import write_parquet
 from cohortkit.streaming.feed_stream import ingest_orders, start_feed_ingest
 
 
@@ -139,7 +141,8 @@ def test_readers_agree_on_what_is_valid(spark):
     broken = ["{'order_id': 'o2', 'customer_id': 'c1'}",  # single quotes
               '{"order_id": "o\x013", "customer_id": "c1"}',  # control character
               good + "] junk", good + "} junk", good + ", {}", good + " {}",
-              '{"order_id": "o4", "customer_id": "c1", "customer_id": "c2"}', "1", "", " "]
+              good + ', "end of line"', good + ', "end of line"], [1',  # the parser's own marker
+              "1", "", " "]
     lines = spark.createDataFrame([("f.json", i, x) for i, x in enumerate([" " + good + " ", *broken])],
                                   "file_name string, line_no bigint, line string")
     assert [r.line_no for r in FD.parse_lenient(lines).collect()] == [0]
@@ -147,3 +150,78 @@ def test_readers_agree_on_what_is_valid(spark):
     assert [r.bad_lines for r in FD.strict_file_report(lines).collect()] == [len(broken)]
     declared = FD.parse_declared(lines).collect()
     assert len(declared) == len(broken) - 1 and sum(r.order_id is not None for r in declared) == 1
+
+
+def test_last_value_of_a_repeated_key_holds(spark):
+    line = '{"order_id": "o1", "customer_id": "c1", "customer_id": "c2", "items": {"a": 1, "a": 2}}'
+    lines = spark.createDataFrame([("f.json", 1, line)], "file_name string, line_no bigint, line string")
+    for rows in (FD.parse_lenient(lines), FD.customer_id_field(lines), FD.parse_declared(lines), FD.parse_strict(lines)[0]):
+        assert [r.customer_id for r in rows.collect()] == ["c2"]
+
+
+def test_text_fields_of_other_types(spark):
+    line = '{"order_id": 17, "customer_id": true, "merchant_id": [1, "x"], "order_created_at": null, "order_total_amount": "9"}'
+    lines = spark.createDataFrame([("f.json", 1, line)], "file_name string, line_no bigint, line string")
+    assert tuple(FD.parse_declared(lines).first()) == ("17", "true", '[1,"x"]', None, None)
+    assert tuple(FD.parse_lenient(lines).first())[2:7] == (None,) * 5
+
+
+def test_each_line_is_parsed_once(spark, lines):
+    plan = FD.parse_lenient(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
+def _save(spark, root, feed, consumers, orders=()):
+    schema = {"order_feed": "file_name string, line_no bigint, line string", "consumers": "customer_id string",
+              "delivery_orders": "order_id string, customer_id string, merchant_id string, order_created_at string, "
+                                 "order_total_amount double"}
+    for name, rows in (("order_feed", feed), ("consumers", consumers), ("delivery_orders", orders)):
+        spark.createDataFrame(list(rows), schema[name]).coalesce(1).write.parquet(f"{root}/{name}.parquet")
+
+
+def test_loads_replace_what_an_earlier_run_stored(spark, scratch_dir):
+    feed = [("a.json", 1, _order(1)), ("a.json", 2, _order(2, customer=7)), ("b.json", 1, _order(3)), ("b.json", 2, "{")]
+    _save(spark, scratch_dir, feed, [("c1",), ("c1",), ("7",)])
+    out = f"{scratch_dir}/out"
+    for _ in range(2):
+        ingest.orders_load(spark, scratch_dir, f"{out}/all")
+        ingest.orders_load_strict(spark, scratch_dir, f"{out}/strict")
+    # A customer id given as a number is text only in the strict load.
+    assert sorted(r.order_id for r in spark.read.parquet(f"{out}/all/orders").collect()) == ["o1", "o3"]
+    assert sorted((r.order_id, r.customer_id) for r in spark.read.parquet(f"{out}/strict/orders").collect()) == [
+        ("o1", "c1"), ("o2", "7")]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/strict/rejected_files").collect()] == [("b.json", 2, 1)]
+    assert spark.read.parquet(f"{out}/strict/key_check").first().ok
+    assert spark.read.parquet(f"{out}/strict/key_failures").count() == 0
+
+
+def test_other_files_are_not_replaced(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/notes")
+    with open(f"{scratch_dir}/notes/plan.txt", "w") as file:
+        file.write("made up for the test")
+    with pytest.raises(ValueError, match="plan.txt"):
+        write_parquet(spark.range(1), f"{scratch_dir}/notes")
+    assert os.listdir(f"{scratch_dir}/notes") == ["plan.txt"]
+
+
+def test_merge_takes_the_last_record_whole(spark, scratch_dir):
+    feed = [("b.json", 1, _order(1, merchant_id="old")), ("b.json", 10, _order(1, merchant_id=None, order_total_amount="1")),
+            ("a.json", 99, _order(1, merchant_id="older")), ("a.json", 1, _order(5, customer=None)),
+            ("a.json", 2, _order(6, order_id=6)), ("a.json", 3, "")]
+    time = "2019-01-25T10:00:00.000Z"
+    _save(spark, scratch_dir, feed, [], [("o1", "c1", "m0", time, 1.0), ("o2", "c1", "m1", time, 2.0), ("o2", "c1", None, None, 2.0)])
+    rows = {r.order_id: tuple(r)[1:] for r in ingest.orders_merge_feed(spark, scratch_dir).collect()}
+    assert rows == {"o1": ("c1", None, time, None, "feed", 4), "o2": ("c1", "m1", time, 2.0, "landed", 2),
+                    "o5": (None, "m1", time, 15.5, "feed", 1)}
+
+
+def test_audit_accounts_for_every_line(spark, scratch_dir):
+    _save(spark, scratch_dir, LINES, [("c1",), ("c2",)])
+    out = f"{scratch_dir}/out"
+    rows = {r.file_name: tuple(r)[1:] for r in ingest.feed_load_audit(spark, scratch_dir, out).collect()}
+    # lines, blank, invalid, no customer, unknown customer, loaded, repeated, cut off
+    assert rows == {"f1.json": (4, 1, 0, 0, 1, 2, 0, False), "f2.json": (3, 0, 2, 0, 0, 1, 0, True),
+                    "f3.json": (4, 0, 1, 1, 0, 2, 2, True)}
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/rejected_lines").collect())) == [
+        ("f1.json", 2, "unknown_customer"), ("f2.json", 2, "invalid"), ("f2.json", 3, "invalid"),
+        ("f3.json", 1, "no_customer"), ("f3.json", 4, "invalid")]

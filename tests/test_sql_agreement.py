@@ -6,10 +6,10 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from cohortkit.jobs import analysis, checks, ingest
+from cohortkit.jobs import analysis, checks, ingest, trial
 from cohortkit.jobs.sql import available, load_sql
 
-JOB_MODULES = [analysis, ingest, checks]
+JOB_MODULES = [analysis, trial, ingest, checks]
 
 
 def _job(name):
