@@ -20,8 +20,10 @@ from cohortkit.llm.bpe import MergeTable
 from cohortkit.llm.chat import format_conversations, masked_texts, read_turns
 from cohortkit.llm.decontamination import contamination
 from cohortkit.llm.html_text import extract_text
+from cohortkit.llm.infilling import fill_in_middle, restored
 from cohortkit.llm.language_model import score_documents
 from cohortkit.llm.packing import cut_documents, pack
+from cohortkit.llm.personal_data import find_personal_data
 from cohortkit.llm.quality import quality_verdicts
 from cohortkit.llm.repeats import cut_repeats
 from cohortkit.llm.sharding import place
@@ -89,6 +91,19 @@ def document_packing(spark: SparkSession, root: str) -> DataFrame:
     return pack(cut_documents(read_table(spark, root, "documents"), vocabulary()))
 
 
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what strict patterns find, and all spans."""
+    return find_personal_data(read_table(spark, root, "documents")).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def document_infilling(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the result and of the text restored from it."""
+    made = fill_in_middle(read_table(spark, root, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest what can be read back from the result.
 
