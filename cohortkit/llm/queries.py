@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.alignment import align_tokens
 from cohortkit.llm.bpe import MergeTable
 from cohortkit.llm.chat import format_conversations, masked_texts, read_turns
 from cohortkit.llm.decontamination import contamination
@@ -97,6 +98,12 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
 
 
+def document_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return align_tokens(read_table(spark, root, "documents"), vocabulary(), pieces)
+
+
 def document_infilling(spark: SparkSession, root: str) -> DataFrame:
     """Fill-in-the-middle form of every document, with digests of the result and of the text restored from it."""
     made = fill_in_middle(read_table(spark, root, "documents"))
