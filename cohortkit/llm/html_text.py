@@ -8,9 +8,10 @@ has too may be a copy of the story, so it goes only if the host has no third
 page to tell.
 
 Text in a ``nav`` or a ``div class="ad"`` says what it is and goes without
-comparison.  Paragraphs of an ``article`` are compared like all others, but
-stay if only one page shares them, so that articles which quote each other
-remain whole.
+comparison.  Running text, which an ``article`` or a long line is, may be
+shared for other reasons: stories quote each other, end with the same licence,
+or appear in several versions.  So it goes only if every different story
+around has it at the same place.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from cohortkit.config import ensure_checkpoint_dir
 
 # Elements without text of the page, and those that hold what surrounds an article.
 DROPPED = set("head title script style noscript template iframe object svg canvas audio video map nav footer aside "
-              "form button select option textarea label fieldset dialog menu".split())
+              "button select option textarea label fieldset dialog menu".split())
 DROPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
 # Words in class names and ids that mark the same.
 DROPPED_NAMES = set("ad ads advert adverts advertisement advertising sponsor sponsored banner promo promotion "
@@ -38,9 +39,13 @@ DROPPED_NAMES = set("ad ads advert adverts advertisement advertising sponsor spo
                     "share sharing social comment comments disqus replies cookie cookies consent notice alert gdpr "
                     "newsletter subscribe signup login popup modal overlay search pagination pager copyright "
                     "disclaimer".split())
+# Words that may stand beside them in a name inside an article, where "related-work" is a chapter.
+HOLDERS = set("area bar block box button buttons container form icons inner items links list panel post posts section "
+              "stories tools wrap wrapper".split())
+COMMENTS = {"comment", "comments", "reply", "replies"}
 MAIN = {"article", "main"}
 KEPT = set("p h1 h2 h3 h4 h5 h6 li pre blockquote td th dd dt figcaption".split())
-BLOCKS = KEPT | MAIN | DROPPED | set("html body div section header ul ol dl table thead tbody tfoot tr caption "
+BLOCKS = KEPT | MAIN | DROPPED | set("html body form div section header ul ol dl table thead tbody tfoot tr caption "
                                      "figure address details summary hr br".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 CLOSED_BY_THEIR_KIND = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -50,18 +55,20 @@ AROUND = 2  # different pages on either side that a page is compared with
 RANGE_SIZE = 8_000_000  # characters of markup, at least, that a task reads
 PLACE = ["host", "path", "name", "digest"]  # order of the pages; those in the same place are equal
 TEMPLATE = 2  # so many of them share what belongs to the template
+LONG = 150  # characters of a line that is running text wherever it stands
+SAME_STORY = 0.8  # of a page's running text, in a page that tells the same story
 
 
 class Line(NamedTuple):
     text: str
-    marked: bool  # as part of an article, so that one page that has it too proves nothing
+    running: bool  # text, as part of an article or by its length
 
 
 class Element(NamedTuple):
     tag: str
     dropped: bool
     main: bool
-    kept: bool
+    form: bool  # in a form, and in no article inside it
 
 
 class PageLines(HTMLParser):
@@ -71,13 +78,17 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", False, False, False)]
         self.lines: list[Line] = []
+        self.form_lines: list[Line] = []
+        self.has_main = False
         self.text: list[str] = []
 
     def end_line(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
-                self.lines.append(Line(text, self.open[-1].main and self.open[-1].kept))
+                self.has_main |= self.open[-1].main
+                lines = self.form_lines if self.open[-1].form else self.lines
+                lines.append(Line(text, self.open[-1].main or len(text) >= LONG))
             self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -94,12 +105,17 @@ class PageLines(HTMLParser):
                 break
         above = self.open[-1]
         given = {k: v or "" for k, v in attrs}
-        names = set(re.split(r"[^a-z]+", f"{given.get('class', '')} {given.get('id', '')}".lower()))
-        dropped = (above.dropped or tag in DROPPED or "hidden" in given or given.get("role") in DROPPED_ROLES
-                   or bool(names & DROPPED_NAMES) and tag not in MAIN | {"body", "html"}
-                   or not above.main and (tag == "header" or bool(names & {"header", "masthead"}) and tag not in MAIN)
-                   or "display:none" in given.get("style", "").replace(" ", ""))
-        self.open.append(Element(tag, dropped, above.main or tag in MAIN, tag in KEPT or above.kept and tag not in BLOCKS))
+        names = f"{given.get('class') or ''} {given.get('id') or ''}".lower().split()
+        parts = [set(filter(None, re.split(r"[^a-z]+", name))) for name in names]
+        if tag in MAIN | {"body", "html"}:
+            named = tag == "article" and any(p & COMMENTS for p in parts)
+        elif above.main:
+            named = any(p & DROPPED_NAMES and p <= DROPPED_NAMES | HOLDERS for p in parts)
+        else:
+            named = any(p & (DROPPED_NAMES | {"header", "masthead"}) for p in parts)
+        dropped = (above.dropped or tag in DROPPED or "hidden" in given or given.get("role") in DROPPED_ROLES or named
+                   or not above.main and tag == "header" or "display:none" in given.get("style", "").replace(" ", ""))
+        self.open.append(Element(tag, dropped, above.main or tag in MAIN, tag not in MAIN and (tag == "form" or above.form)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -119,11 +135,13 @@ def page_lines(html: str) -> list[Line]:
     parser.feed(UNFINISHED.sub("", html))
     parser.close()
     parser.end_line()
-    return parser.lines
+    # Some sites wrap the whole page in a form; then it has more to say than what is around it.
+    inside, outside = (sum(len(line.text) for line in lines) for lines in (parser.form_lines, parser.lines))
+    return parser.form_lines if inside > max(outside, LONG) and not parser.has_main else parser.lines
 
 
-def common_lines(a: list[str], b: list[str]) -> set[int]:
-    """Places in ``a`` of a longest common subsequence with ``b``, found with rows of bits."""
+def common_lines(a: list[str], b: list[str]) -> dict[int, int]:
+    """Places in ``a`` and ``b`` of a longest common subsequence, found with rows of bits."""
     places: dict[str, int] = {}
     for j, line in enumerate(b):
         places[line] = places.get(line, 0) | 1 << j
@@ -133,25 +151,41 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
         row = rows[-1]
         hit = row & places.get(line, 0)
         rows.append(((row + hit) | (row - hit)) & full)
-    found, i, j = set(), len(a), len(b)
+    found, i, j = {}, len(a), len(b)
     while i and j:
         if rows[i] >> (j - 1) & 1:
             j -= 1
         else:
             i -= 1
             if rows[i] >> (j - 1) & 1:
-                found.add(i)
                 j -= 1
+                found[i] = j
     return found
 
 
 def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
-    """The lines without those of the template, which the neighbours share."""
-    shared: Counter = Counter()
+    """The lines without those of the template, which the neighbours share.
+
+    Neighbours with nearly all running text of the page tell the same story,
+    so what they share of it proves nothing.
+    """
+    running = sum(len(line.text) for line in lines if line.running)
+    stories, shared = [], Counter()
+    fixed: Counter = Counter()  # at the same place, from the start or from the end
     for other in neighbours:
-        shared.update(common_lines([line.text for line in lines], [line.text for line in other]))
-    enough = min(TEMPLATE, max(len(neighbours), 1))
-    return " ".join(line.text for i, line in enumerate(lines) if shared[i] < (TEMPLATE if line.marked else enough))
+        common = common_lines([line.text for line in lines], [line.text for line in other])
+        if running and sum(len(lines[i].text) for i in common if lines[i].running) >= SAME_STORY * running:
+            continue
+        stories.append(other)
+        shared.update(common.keys())
+        fixed.update(i for i, j in common.items() if i == j or len(lines) - i == len(other) - j)
+    if not stories:  # only menus and the like can be told from the story
+        for other in neighbours:
+            shared.update(common_lines([line.text for line in lines], [line.text for line in other]).keys())
+    enough = min(TEMPLATE, max(len(stories or neighbours), 1))
+    everywhere = max(len(stories), TEMPLATE)
+    return " ".join(line.text for i, line in enumerate(lines)
+                    if (fixed[i] < everywhere if line.running else shared[i] < enough))
 
 
 class Page:
@@ -279,7 +313,8 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     do not depend on where it ends.
 
     A null or empty page has an empty text.  Null URLs count as one host.
-    Repeated pages are copies of each other and keep their text.  Other
+    Repeated pages are copies of each other and keep their text, and so do
+    several versions of one story.  Other
     columns are ignored, and an empty table gives an empty result.
     """
     ensure_checkpoint_dir(pages.sparkSession)

@@ -85,3 +85,34 @@ def test_texts_do_not_depend_on_the_ranges(spark, monkeypatch):
     assert texts(spark, pages) == whole
     assert not any("Welcome" in t for t in whole)
     assert texts(spark, [PLAIN % (i, i) for i in range(2)]) == ["Story 0 0", "Story 1 1"]
+
+
+def test_versions_of_one_story_keep_it(spark):
+    page = ("<nav>Menu</nav><div class='top'>Welcome</div><article><h1>Storm over the bay</h1><p>It rained all night.</p>"
+            "<p>Boats stayed in the harbour until noon.</p><p>Version %d</p></article>")
+    told = "Storm over the bay It rained all night. Boats stayed in the harbour until noon."
+    assert texts(spark, [page % i for i in range(4)]) == [f"{told} Version {i}" for i in range(4)]
+    long = "Boats stayed in the harbour until noon, and nobody on the pier remembered such a night. " * 3
+    plain = f"<div>{long}</div><div>Version %d</div>"
+    assert [t.startswith("Boats") for t in texts(spark, [plain % i for i in range(4)])] == [True] * 4
+
+
+def test_stories_that_end_alike_stay_whole(spark):
+    page = "<article><h1>Title %d</h1><p>%s</p><p>Free to share.</p></article>"
+    pages = [page % (i, f"Story {i}, unlike the others.") if i % 3 else f"<article><h1>Title {i}</h1><p>Own.</p></article>" for i in range(9)]
+    assert sum(t.endswith("Free to share.") for t in texts(spark, pages)) == 6
+
+
+def test_forms_comments_and_names(spark):
+    from cohortkit.llm.html_text import page_lines
+
+    def text(markup):
+        return " ".join(line.text for line in page_lines(markup))
+
+    story = "<p>A story in a page of an old framework.</p>" * 5
+    assert text(f"<body><form>{story}<label>Search</label><input></form><p>(c)</p></body>").startswith("A story")
+    assert text("<form><p>Name</p><article><p>Story</p></article><p>Send</p></form>") == "Story"
+    assert text(f"<article><p>Story</p></article><form>{story}</form>") == "Story"
+    assert text("<article><p>Story</p></article><article class='comment odd'><p>First!</p></article>") == "Story"
+    assert text("<article><div id='search-methods'>How</div><p class='related-work'>Others</p><div class='related-posts'>More</div>"
+                "<div class='share'>Share</div></article>") == "How Others"
