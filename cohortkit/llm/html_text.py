@@ -44,9 +44,8 @@ HOLDERS = set("area bar block box button buttons container form icons inner item
               "stories tools wrap wrapper".split())
 COMMENTS = {"comment", "comments", "reply", "replies"}
 MAIN = {"article", "main"}
-KEPT = set("p h1 h2 h3 h4 h5 h6 li pre blockquote td th dd dt figcaption".split())
-BLOCKS = KEPT | MAIN | DROPPED | set("html body form div section header ul ol dl table thead tbody tfoot tr caption "
-                                     "figure address details summary hr br".split())
+BLOCKS = MAIN | DROPPED | set("html body form div section header p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote "
+                              "table thead tbody tfoot tr td th caption figure figcaption address details summary hr br".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 CLOSED_BY_THEIR_KIND = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                         "td": {"td", "th"}, "th": {"td", "th"}}

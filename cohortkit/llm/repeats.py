@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from cohortkit.config import ensure_checkpoint_dir
 from cohortkit.llm.arrow import map_portions, portions
 from cohortkit.llm.suffixes import maximal_repeats
+from cohortkit.operators.ordering import with_position
 
 LEAST = 100  # bytes of a repeated string
 GRAM = 24  # bytes of the strings by whose hashes documents are cut
@@ -373,6 +374,16 @@ def cut_text(raw: bytes, spans: list[tuple[int, int]]) -> str:
     return b"".join([*kept, raw[at:]]).decode()
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` (doc, text, ...) with other numbers in ``doc``, in the same order, so that different texts have different ones."""
+    digest = F.md5(F.coalesce("text", F.lit("")))
+    numbers = with_position(rows.where("doc IS NOT NULL").select("doc", digest.alias("digest")).distinct(),
+                            [F.col("doc").asc(), F.col("digest").asc()], "number")
+    return (rows.withColumn("digest", digest).withColumnRenamed("doc", "given")
+            .join(numbers.withColumnRenamed("doc", "given"), ["given", "digest"], "left")
+            .withColumnRenamed("number", "doc").drop("digest"))
+
+
 def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and what was cut.
 
@@ -380,15 +391,20 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     replacing columns of these names.  ``key`` must be an integer.
 
     Null texts stay null and count as empty.  Texts of fewer than 100 bytes
-    and those without a key stay as they are.  Rows that share a key count as
-    one document and do not repeat each other.  An empty table gives an empty
-    result.
+    and those without a key stay as they are.  Rows that share a key are
+    documents of their own if their texts differ; equal ones do not repeat each
+    other.  An empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     added = ["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
     others = [c for c in docs.columns if c not in {key, text, *added}]
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"),
                        *[F.struct(*others).alias("others")] * bool(others))
+    repeated = rows.where("doc IS NOT NULL").groupBy("doc").count().where("count > 1")
+    if repeated.isEmpty():
+        rows = rows.withColumn("given", F.col("doc"))
+    else:
+        rows = numbered(rows).checkpoint()
     spans = (repeated_spans(rows.select("doc", "text").where("octet_length(text) >= 100 AND doc IS NOT NULL"))
              .groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
@@ -413,4 +429,4 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     schema = StructType([*[joined.schema[c] for c in kept], *StructType.fromDDL(
         "text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")])
     return map_portions(joined, "text", schema, start).select(
-        F.col("doc").alias(key), F.col("text").alias(text), *[F.col("others")[c].alias(c) for c in others], *added[1:])
+        F.col("given").alias(key), F.col("text").alias(text), *[F.col("others")[c].alias(c) for c in others], *added[1:])

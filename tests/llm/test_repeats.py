@@ -86,3 +86,13 @@ def test_repeated_and_missing_keys(spark):
                                  "doc_id int, text string, n_bytes string")
     found = sorted((r.doc_id or 0, r.n_removed) for r in repeats.cut_repeats(rows).collect())
     assert found == [(0, 0), (1, 0), (1, 0), (2, 300)]
+
+
+def test_different_texts_with_one_key(spark):
+    """Each row loses what occurs before it, and nothing else."""
+    say = lambda seed, n: "".join(random.Random(seed).choices("abcdefgh ", k=n))
+    texts = [(1, say(1, 400)), (1, say(2, 300)), (2, say(1, 200) + say(3, 200)), (0, say(3, 150)), (2, say(4, 600))]
+    found = {r.text: (r.doc_id, r.n_bytes, r.n_removed) for r in repeats.cut_repeats(
+        spark.createDataFrame(texts, "doc_id int, text string")).collect()}
+    assert found == {say(1, 400): (1, 400, 0), say(2, 300): (1, 300, 0), say(3, 200)[150:]: (2, 400, 350),
+                     say(3, 150): (0, 150, 0), say(4, 600): (2, 600, 0)}
