@@ -2,8 +2,8 @@
 
 Documents of poor quality go, one of each group of near-duplicates stays,
 repeated passages are cut out, documents with benchmark passages go, and the
-rest is packed into training sequences.  Rows without a doc_id go, and rows
-that repeat one count as copies.
+rest is packed into training sequences.  Every row is a document of its own,
+also where a doc_id is missing or repeated.
 
     spark-submit --py-files cohortkit.zip corpus_pipeline.py TABLES_FOLDER
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import sys
 
-from cohortkit.config import build_session, run_dir
+from cohortkit.config import build_session, ensure_checkpoint_dir, run_dir
 from cohortkit.llm.decontamination import contamination
 from cohortkit.llm.packing import cut_documents, pack
 from cohortkit.llm.quality import quality_verdicts
@@ -27,17 +27,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+ROW = "_row"
+
+
+def tell_rows_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with a whole number for each row: its doc_id, unless one is missing or repeated."""
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    return docs.withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    verdicts = quality_verdicts(docs, read_table(spark, root, "labels"))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
+    """The documents that the quality rules keep; labels hold for all rows with their doc_id."""
+    rows = tell_rows_apart(docs)
+    labels = read_table(spark, root, "labels").join(rows.select("doc_id", ROW), "doc_id")
+    kept = quality_verdicts(rows, labels, key=ROW).where("kept").select(ROW)
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates; other documents stay, whatever their doc_id."""
+    rows = tell_rows_apart(docs)
+    first = near_duplicates(rows, key=ROW).where(f"{ROW} = component_id").select(ROW)
+    return rows.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """All documents, without the passages that occur earlier; ``n_chars`` is brought up to date."""
     cut = cut_repeats(docs)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -45,11 +62,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    hit = contamination(docs, read_table(spark, root, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti")
+    """The documents without a benchmark passage."""
+    rows = tell_rows_apart(docs)
+    hit = contamination(rows, read_table(spark, root, "benchmark"), key=ROW).where("contaminated").select(ROW)
+    return rows.join(hit, ROW, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The place of every piece of every document in the training sequences."""
     return pack(cut_documents(docs, vocabulary()))
 
 
