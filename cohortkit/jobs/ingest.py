@@ -18,7 +18,9 @@ from cohortkit.plans.audience import build_audience
 from cohortkit.plans.etl import ORDER_KEY, audit_files, judge_lines, matching_orders, merge_orders
 from cohortkit.sources import feed as FD
 from cohortkit.sources import landing as LD
-from cohortkit.streaming.feed_stream import start_feed_ingest
+from cohortkit.plans.assigned import one_arm_customers
+from cohortkit.streaming.feed_stream import feed_stream, start_feed_ingest
+from cohortkit.streaming.monitor import monitored_days, start_monitor
 from cohortkit.sources.tables import (
     ORDER_FIELDS, read_table, spread_and_count, table_path, write_parquet,
 )
@@ -124,31 +126,34 @@ def feed_load_audit(spark: SparkSession, root: str, out: str | None = None) -> D
 # ---------------------------------------------------------------- landing
 
 
-def _unpacked(spark: SparkSession, root: str, job: str) -> tuple[DataFrame, str]:
-    """The landing files decompressed once and stored for the job's reads."""
-    out = run_dir(spark, job)
+def _unpacked(spark: SparkSession, root: str, job: str, out: str | None = None) -> tuple[DataFrame, str]:
+    """The landing files decompressed once and stored for the job's reads.
+
+    What could not be read is stored below the job's folder, which is
+    returned too: ``rejected_exports`` and ``rejected_archives``.
+    """
+    folder = output_dir(spark, job, out)
     files = read_table(spark, root, "landing_files", ["path", "content"])
-    return write_parquet(LD.unpack_landing(files), f"{out}/unpacked"), out
+    unpacked = write_parquet(LD.unpack_landing(files), f"{run_dir(spark, job)}/unpacked")
+    write_parquet(LD.rejected_exports(unpacked), f"{folder}/rejected_exports")
+    write_parquet(LD.rejected_archives(unpacked), f"{folder}/rejected_archives")
+    return unpacked, folder
 
 
-def scan_consumer_csv(spark: SparkSession, root: str) -> DataFrame:
+def scan_consumer_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed consumer rows of every plain or gzipped consumer export."""
-    unpacked, _ = _unpacked(spark, root, "scan_consumer_csv")
-    return LD.read_consumer_exports(unpacked)
+    return LD.read_consumer_exports(_unpacked(spark, root, "scan_consumer_csv", out)[0])
 
 
-def scan_assignment_archives(spark: SparkSession, root: str) -> DataFrame:
+def scan_assignment_archives(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Assignment rows of the archives with exactly one visible member; the
     rejected archives and the members found are stored as a report."""
-    unpacked, out = _unpacked(spark, root, "scan_assignment_archives")
-    write_parquet(LD.rejected_archives(unpacked), f"{out}/rejected_archives")
-    return LD.read_assignment_archives(unpacked)
+    return LD.read_assignment_archives(_unpacked(spark, root, "scan_assignment_archives", out)[0])
 
 
-def scan_landing_auto(spark: SparkSession, root: str) -> DataFrame:
+def scan_landing_auto(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per landing file: the reader chosen by suffix and what it read."""
-    unpacked, _ = _unpacked(spark, root, "scan_landing_auto")
-    return LD.scan_auto(unpacked)
+    return LD.scan_auto(_unpacked(spark, root, "scan_landing_auto", out)[0])
 
 
 def _landing_audience(unpacked: DataFrame) -> DataFrame:
@@ -156,37 +161,35 @@ def _landing_audience(unpacked: DataFrame) -> DataFrame:
     return build_audience(consumers, LD.read_assignment_archives(unpacked))
 
 
-def audience_from_landing_files(spark: SparkSession, root: str) -> DataFrame:
+def audience_from_landing_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The audience built straight from the raw exports, stored, with the
-    rejected archives reported."""
-    unpacked, out = _unpacked(spark, root, "audience_from_landing_files")
-    write_parquet(LD.rejected_archives(unpacked), f"{out}/rejected_archives")
-    return write_parquet(_landing_audience(unpacked), f"{out}/audience")
+    files that could not be read reported."""
+    unpacked, folder = _unpacked(spark, root, "audience_from_landing_files", out)
+    return write_parquet(_landing_audience(unpacked), f"{folder}/audience")
 
 
-def ingest_from_raw_sources(spark: SparkSession, root: str) -> DataFrame:
+def ingest_from_raw_sources(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole ingest from raw sources into arm-labelled orders.
 
     Consumers come from the CSV exports, arms from the archives, orders from
     the feed (lenient), kept when their customer is an exported consumer.
     Stores the audience, the filtered orders and the joined orders.
     """
-    unpacked, out = _unpacked(spark, root, "ingest_from_raw_sources")
-    write_parquet(LD.rejected_archives(unpacked), f"{out}/rejected_archives")
-    audience = write_parquet(_landing_audience(unpacked), f"{out}/audience")
+    unpacked, folder = _unpacked(spark, root, "ingest_from_raw_sources", out)
+    audience = write_parquet(_landing_audience(unpacked), f"{folder}/audience")
     consumer_ids = LD.read_consumer_exports(unpacked).select("customer_id")
     records = FD.parse_lenient(read_table(spark, root, "order_feed", ["file_name", "line_no", "line"]))
     orders = write_parquet(
         matching_orders(records, consumer_ids).select(
             "order_id", "customer_id", "merchant_id", "order_created_at", "order_total_amount",
             "ingestion_date"),
-        f"{out}/orders")
+        f"{folder}/orders")
     # Orders name exported consumers only, so every audience row they meet
     # has a consumer side.
     joined = orders.join(audience, "customer_id")
     return write_parquet(joined.select(
         "customer_id", "is_target", "active", "created_at", "order_id", "merchant_id",
-        "order_created_at", "order_total_amount", "ingestion_date"), f"{out}/joined_orders")
+        "order_created_at", "order_total_amount", "ingestion_date"), f"{folder}/joined_orders")
 
 
 
@@ -198,12 +201,30 @@ def orders_etl_stream(spark: SparkSession, root: str, out: str | None = None) ->
     kept below ``out``, by default a new folder.  Another run with the same
     ``out`` goes on where the last one ended and adds no line twice.
     """
-    out = out or run_dir(spark, "orders_etl_stream")
+    folder = output_dir(spark, "orders_etl_stream", out)
+    feed, name = _feed_folder(spark, root)
+    query = start_feed_ingest(spark, feed, _consumer_ids(spark, root), f"{folder}/orders", f"{folder}/checkpoint", file_glob=name)
+    query.awaitTermination()
+    return spark.read.parquet(f"{folder}/orders")
+
+
+def _feed_folder(spark: SparkSession, root: str) -> tuple[str, str | None]:
+    """Where a stream finds the feed: the table's folder, or the one around a
+    table that is a single file, with its name."""
     feed = table_path(root, "order_feed")
     name = feed.rsplit("/", 1)[1]
-    # A stream reads folders: the table's own, or the one around a table that is a single file.
     single = any(f.rsplit("/", 1)[1] == name for f in spark.read.parquet(feed).inputFiles())
-    query = start_feed_ingest(spark, root if single else feed, _consumer_ids(spark, root), f"{out}/orders",
-                              f"{out}/checkpoint", file_glob=name if single else None)
-    query.awaitTermination()
-    return spark.read.parquet(f"{out}/orders")
+    return (root, name) if single else (feed, None)
+
+
+def experiment_live_monitor(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Customers, orders and spend per day and arm of the running experiment,
+    from all feed files that have landed.
+
+    The figures and the stream's progress are kept below ``out``; another run
+    with the same folder reads only what has landed since.
+    """
+    folder = output_dir(spark, "experiment_live_monitor", out)
+    population = one_arm_customers(_consumer_ids(spark, root), read_table(spark, root, "assignments", ["customer_id", "is_target"]))
+    start_monitor(feed_stream(spark, *_feed_folder(spark, root)), population, folder).awaitTermination()
+    return monitored_days(spark, folder)

@@ -14,10 +14,13 @@ import csv
 import gzip
 import io
 import posixpath
-import tarfile
-from collections.abc import Iterator
-
 import sys
+import tarfile
+import zlib
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from itertools import count, islice
+from typing import TextIO
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -34,6 +37,7 @@ UNPACKED_SCHEMA = ("path string, kind string, format string, status string, memb
                    "members array<string>, header array<string>, record_no bigint, record string")
 
 _BATCH_RECORDS = 50_000
+_CHARACTERS = 1_000_000  # read at a time to see that a file is sound
 
 
 def file_format(path: str) -> str | None:
@@ -53,16 +57,13 @@ def visible_members(tar: tarfile.TarFile) -> list[tarfile.TarInfo]:
             if m.isfile() and not posixpath.basename(m.name).startswith("._")]
 
 
-def split_records(text: str) -> Iterator[str]:
-    """CSV records of a text: physical lines, joined while a quoted field
-    spans a line break.  A final empty line is not a record."""
+def split_records(lines: Iterable[str]) -> Iterator[str]:
+    """CSV records of physical lines, joined while a quoted field spans a line
+    break."""
     pending: list[str] = []
     quotes = 0
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
     for line in lines:
-        pending.append(line[:-1] if line.endswith("\r") else line)
+        pending.append(line.removesuffix("\n").removesuffix("\r"))
         quotes += line.count('"')
         if quotes % 2 == 0:
             yield "\n".join(pending)
@@ -75,26 +76,37 @@ def _header_names(record: str) -> list[str]:
     return next(csv.reader([record]))
 
 
-def _unpack(content: bytes, fmt: str | None) -> tuple[str, str | None, list[str], str | None]:
-    """(status, member, visible members, text) of one file."""
-    if fmt is None:
-        return "error", None, [], None
-    if not content:
-        return "error", None, [], None
-    try:
-        if fmt == "csv":
-            return "ok", None, [], content.decode("utf-8")
+@contextmanager
+def _opened(content: bytes, fmt: str, member: str | None) -> Iterator[TextIO]:
+    """The CSV text of a file, decompressed as it is read."""
+    with ExitStack() as stack:
+        raw = io.BytesIO(content)
         if fmt == "csv_gz":
-            return "ok", None, [], gzip.decompress(content).decode("utf-8")
-        with tarfile.open(fileobj=io.BytesIO(content), mode="r:gz") as tar:
-            members = visible_members(tar)
-            names = [m.name for m in members]
+            raw = stack.enter_context(gzip.GzipFile(fileobj=raw))
+        elif fmt == "tar_csv":
+            raw = stack.enter_context(tarfile.open(fileobj=raw, mode="r:gz")).extractfile(member)
+        yield stack.enter_context(io.TextIOWrapper(raw, encoding="utf-8", newline="\n"))
+
+
+def _inspect(content: bytes, fmt: str | None) -> tuple[str, str | None, list[str]]:
+    """(status, member, visible members) of one file, which is read to its end,
+    so that a damaged one gives no records at all."""
+    members: list[str] = []
+    if fmt is None or not content:
+        return "error", None, members
+    try:
+        if fmt == "tar_csv":
+            with tarfile.open(fileobj=io.BytesIO(content), mode="r:gz") as tar:
+                members = [m.name for m in visible_members(tar)]
             if len(members) != 1:
-                return "error", None, names, None
-            data = tar.extractfile(members[0]).read()
-            return "ok", members[0].name, names, data.decode("utf-8")
-    except (OSError, EOFError, tarfile.TarError, UnicodeDecodeError):
-        return "error", None, [], None
+                return "error", None, members
+        member = members[0] if members else None
+        with _opened(content, fmt, member) as text:
+            while text.read(_CHARACTERS):
+                pass
+        return "ok", member, members
+    except (OSError, EOFError, zlib.error, tarfile.TarError, UnicodeDecodeError):
+        return "error", None, []
 
 
 def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,25 +115,22 @@ def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             fmt = file_format(path)
-            status, member, members, text = _unpack(bytes(content) if content is not None else b"", fmt)
-            records = split_records(text) if text is not None else iter(())
-            header_record = next(records, None) if text is not None else None
-            header = _header_names(header_record) if header_record is not None else None
-            if status == "ok" and header is None:
-                header = []
-            yield pd.DataFrame([[path, "file", fmt, status, member, members, header, None, None]],
-                               columns=cols)
+            content = bytes(content) if content is not None else b""
+            status, member, members = _inspect(content, fmt)
             if status != "ok":
+                yield pd.DataFrame([[path, "file", fmt, status, member, members, None, None, None]], columns=cols)
                 continue
-            chunk, n = [], 0
-            for rec in records:
-                n += 1
-                chunk.append([path, "record", fmt, status, member, None, None, n, rec])
-                if len(chunk) >= _BATCH_RECORDS:
+            with _opened(content, fmt, member) as text:
+                records = split_records(text)
+                first = next(records, None)
+                header = _header_names(first) if first is not None else []
+                yield pd.DataFrame([[path, "file", fmt, status, member, members, header, None, None]], columns=cols)
+                for start in count(1, _BATCH_RECORDS):
+                    chunk = [[path, "record", fmt, status, member, None, None, n, record]
+                             for n, record in enumerate(islice(records, _BATCH_RECORDS), start)]
+                    if not chunk:
+                        break
                     yield pd.DataFrame(chunk, columns=cols)
-                    chunk = []
-            if chunk:
-                yield pd.DataFrame(chunk, columns=cols)
 
 
 def unpack_landing(files: DataFrame) -> DataFrame:
@@ -131,7 +140,9 @@ def unpack_landing(files: DataFrame) -> DataFrame:
     archive members, parsed header) and one ``kind = 'record'`` row per CSV
     data record (1-based ``record_no`` after the header).  Each file is
     handled by one task, the same as Spark's own reader does for a gzip
-    file; the records leave in batches, so memory stays bounded.
+    file.  It is decompressed as a stream, once to see that it is sound and
+    once for its records, which leave in batches; so beside the file as it
+    came only a batch is held.
     """
     # Ship this module's helpers with the function, so executors need no
     # installed copy of the package.
@@ -221,6 +232,14 @@ def rejected_archives(unpacked: DataFrame) -> DataFrame:
             .select("path", F.col("members").alias("visible_members")))
 
 
+def rejected_exports(unpacked: DataFrame) -> DataFrame:
+    """Consumer exports, plain or gzipped, that are empty or damaged."""
+    return (file_report(unpacked)
+            .where(F.col("path").startswith(CONSUMER_PREFIX) & F.col("format").isin("csv", "csv_gz")
+                   & (F.col("status") == "error"))
+            .select("path", "format"))
+
+
 def scan_auto(unpacked: DataFrame) -> DataFrame:
     """One row per landing file: format, status, data rows and header names."""
     counts = (unpacked.where(F.col("kind") == "record")

@@ -225,3 +225,24 @@ def test_audit_accounts_for_every_line(spark, scratch_dir):
     assert sorted(map(tuple, spark.read.parquet(f"{out}/rejected_lines").collect())) == [
         ("f1.json", 2, "unknown_customer"), ("f2.json", 2, "invalid"), ("f2.json", 3, "invalid"),
         ("f3.json", 1, "no_customer"), ("f3.json", 4, "invalid")]
+
+
+def test_monitor_follows_resent_orders(spark, scratch_dir):
+    """An order sent again replaces its earlier record whole, in whatever sequence the files land."""
+    later = "2019-01-27T10:00:00.000Z"
+    batches = [[("b.json", 1, _order(1)), ("b.json", 2, _order(2)), ("b.json", 3, _order(3, customer="c2")), ("b.json", 4, "{")],
+               [("a.json", 9, _order(1, order_total_amount=99)),  # older than what is known
+                ("c.json", 1, _order(2, order_created_at=later)), ("c.json", 2, _order(3, customer="zz")), ("c.json", 3, _order(4, customer="c3"))],
+               [("c.json", 4, _order(2, order_created_at=later, order_total_amount="3")), ("d.json", 1, _order(5))]]
+    root, out = f"{scratch_dir}/tables", f"{scratch_dir}/out"
+    spark.createDataFrame([("c1",), ("c2",), ("c3",)], "customer_id string").write.parquet(f"{root}/consumers.parquet")
+    spark.createDataFrame([("c1", "control"), ("c2", "target"), ("c3", "target"), ("c3", "control")],
+                          "customer_id string, is_target string").write.parquet(f"{root}/assignments.parquet")
+    found = []
+    for batch in batches:
+        spark.createDataFrame(batch, "file_name string, line_no bigint, line string").write.mode("append").parquet(f"{root}/order_feed.parquet")
+        found.append(sorted((r.day.day, *tuple(r)[1:]) for r in ingest.experiment_live_monitor(spark, root, out).collect()))
+    assert found == [[(25, "control", 1, 2, 24.0), (25, "target", 1, 1, 13.5)],
+                     [(25, "control", 1, 1, 11.5), (27, "control", 1, 1, 12.5)],
+                     [(25, "control", 1, 2, 27.0), (27, "control", 1, 1, 0.0)]]
+    assert sorted((r.day.day, *tuple(r)[1:]) for r in ingest.experiment_live_monitor(spark, root).collect()) == found[-1]

@@ -105,4 +105,16 @@ def test_audience_from_exports(unpacked):
 
 def test_split_records_keeps_quoted_line_breaks():
     text = 'a,b\n1,"x\ny"\n2,z\n'
-    assert list(LD.split_records(text)) == ["a,b", '1,"x\ny"', "2,z"]
+    assert list(LD.split_records(io.StringIO(text, newline="\n"))) == ["a,b", '1,"x\ny"', "2,z"]
+
+
+def test_damaged_files_give_no_records_and_are_reported(spark):
+    """Files cut off on the way, made up for the test."""
+    text = ("customer_id,active\n" + "".join(f"c{i},True\n" for i in range(20_000))).encode()
+    packed = gzip.compress(text)
+    files = {"landing/consumer/cut.csv.gz": packed[:-200], "landing/consumer/odd.csv": text + b"\xff\xfe",
+             "landing/consumer/whole.csv.gz": packed, "landing/consumer/empty.csv": b""}
+    unpacked = LD.unpack_landing(spark.createDataFrame(list(files.items()), "path string, content binary"))
+    assert LD.read_consumer_exports(unpacked).count() == 20_000
+    assert sorted(r.path for r in LD.rejected_exports(unpacked).collect()) == [
+        "landing/consumer/cut.csv.gz", "landing/consumer/empty.csv", "landing/consumer/odd.csv"]
