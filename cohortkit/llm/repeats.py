@@ -312,7 +312,12 @@ def _compare_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _by_anchor(blocks: DataFrame) -> DataFrame:
-    return (blocks.repartition("anchor").sortWithinPartitions("anchor", "block", "doc", "start")
+    # Start and stop take less room in the shuffle as one number.
+    place = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("stop"))
+    return (blocks.select("anchor", "block", "doc", place.alias("place"))
+            .repartition("anchor").sortWithinPartitions("anchor", "block", "doc", "place")
+            .select("anchor", "block", "doc", F.shiftright("place", 32).cast("int").alias("start"),
+                    F.col("place").bitwiseAND(0xFFFFFFFF).cast("int").alias("stop"))
             .mapInArrow(_compare_hashes, "anchor long, doc long, start int, stop int"))
 
 
