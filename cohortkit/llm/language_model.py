@@ -1,13 +1,14 @@
 """Score documents with a recurrent language model trained on the corpus.
 
 Words are put into classes by their endings.  A word's probability is that of
-its class, which a recurrent network predicts from the text so far, times the
-word's share of the class, which comes from its count.  So the network stays
-small whatever the number of different words.
-
-The network is trained where the data is: every task starts from the same
-weights, reads its part of the training documents once, and the weights of all
-tasks are averaged.
+its class times that of the word within the class.  A recurrent network
+predicts both from the text so far.  Only the most frequent words of a class
+have outputs of their own: the others share one, and each has a part of it by
+its count.  So the network stays small whatever the number of different words.
+
+The network is trained where the data is, in rounds.  In each round every task
+starts from the same weights and reads its share of another part of the
+training documents, and the weights of all tasks are averaged.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from cohortkit.llm.arrow import map_portions, portions
 from cohortkit.llm.recurrent import Network, Steps
 
 CLASSES = 128
+SLOTS = 32  # outputs for the words of a class; the first stands for all words without their own
+UNUSED = -30.0  # log-probability of an output that no word has
+ROUNDS = 4
 COMMON = 100_000  # most frequent words, whose counts every task holds; the others are joined
 COUNTED = 600_000  # different words that a task counts before it hands them on
 LEARNT_LANES, SCORED_LANES = 256, 256
@@ -46,24 +50,41 @@ def ending(word: bytes) -> bytes:
     return bare[-3:] + b" " + word[len(bare):len(bare) + 1] if word else END
 
 
-class Classes(dict):
-    """Class of each word; those met are remembered.  Class 0 takes all endings that are not listed."""
+class Outputs(dict):
+    """``class * SLOTS + slot`` of each word; those met are remembered.
+
+    ``listed`` has the words with an output of their own.  Class 0 takes all
+    endings that are not listed.
+    """
 
-    def __init__(self, endings: list[bytes]):
-        super().__init__()
-        self.known = {e: i + 1 for i, e in enumerate(endings)}
+    def __init__(self, endings: list[bytes], listed: dict[bytes, int]):
+        super().__init__(listed)
+        self.known = {e: (i + 1) * SLOTS for i, e in enumerate(endings)}
+        self.listed = listed
 
     def of(self, words: list[bytes]) -> np.ndarray:
         found = list(map(self.get, words))
         if None in found:
             if len(self) > COUNTED:
                 self.clear()
+                self.update(self.listed)
             for word in {w for w in words if w not in self}:
                 self[word] = self.known.get(ending(word), 0)
             found = list(map(self.get, words))
         return np.array(found, np.int32)
 
 
+def list_words(endings: list[bytes], common: dict[bytes, int]) -> dict[bytes, int]:
+    """Outputs for the most frequent words of each class; ``common`` has words by falling count."""
+    classes, used, listed = Outputs(endings, {}), [1] * CLASSES, {}
+    for word, code in zip(common, classes.of(list(common)).tolist()):
+        c = code // SLOTS
+        if used[c] < SLOTS:
+            listed[word] = code + used[c]
+            used[c] += 1
+    return listed
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """(word binary, n) over the texts of ``docs``, their ends included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,16 +115,16 @@ def class_sizes(counts: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n"), F.count("*").alias("words")))
 
 
-def train(docs: DataFrame, endings: list[bytes], first: np.ndarray) -> np.ndarray:
+def train(docs: DataFrame, endings: list[bytes], listed: dict[bytes, int], first: np.ndarray) -> np.ndarray:
     """Weights after every task has read its part of ``docs`` once, averaged by the words read."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, network, read = Classes(endings), Network(CLASSES, first), 0
+        outputs, network, read = Outputs(endings, listed), Network(CLASSES, SLOTS, first), 0
         for batch in batches:
             for part in portions([batch], "text", READ_AT_ONCE):
-                texts = [classes.of(words_of(t)) for t in part.column("text").to_pylist()]
+                texts = [outputs.of(words_of(t)) for t in part.column("text").to_pylist()]
                 # Long texts are learnt in stretches, so that all lanes are busy.
                 network.learn(Steps([t[i:i + STRETCH] for t in texts for i in range(0, len(t), STRETCH)],
-                                    CLASSES, LEARNT_LANES))
+                                    CLASSES, SLOTS, LEARNT_LANES))
                 read += sum(map(len, texts))
         if read:
             yield pa.RecordBatch.from_arrays(
@@ -124,7 +145,8 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Documents whose ``crc32(key) % 5`` is 1 are held out from all learning.
     Returns (key, held_out, n_tokens, n_known, train_tokens, base_score,
     score); ``base_score`` uses word counts alone.  Counts get 0.5 added, and
-    one unknown word is allowed for, in the whole and in each class.
+    one unknown word is allowed for, in the whole and in each class.  A text may
+    be of any length: memory grows with the words of a portion alone.
 
     Null and empty texts consist of their end.  Keys may be null or repeated:
     every row is scored by its own text, and rows without a key are learnt
@@ -142,38 +164,51 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sizes = class_sizes(counts).checkpoint()
     largest = sizes.orderBy(F.desc("n"), "ending").limit(CLASSES - 1).collect()
     endings = [bytes(r["ending"]) for r in largest]
-    class_n = np.array([n - sum(r["n"] for r in largest), *[r["n"] for r in largest]] + [0] * (CLASSES - 1 - len(largest)))
-    class_v = np.array([v - sum(r["words"] for r in largest), *[r["words"] for r in largest]]
-                       + [0] * (CLASSES - 1 - len(largest)))
-    common = {bytes(r["word"]): log10(r["n"] + 0.5)
+    common = {bytes(r["word"]): r["n"]
               for r in counts.orderBy(F.desc("n"), "word").limit(COMMON).toLocalIterator()}
-
-    network = Network(CLASSES)
-    network.parts(network.flat)[3][:] = np.log((class_n + 0.5) / (n + 0.5 * CLASSES))
-    weights = train(training, endings, network.flat)
-    shares = np.log10(class_n + 0.5 * (class_v + 1))
+    listed = list_words(endings, common)
+
+    # What counts alone say: the weight of each output, 0.5 for each word and for one unknown word of each class.
+    weight = np.zeros((CLASSES, SLOTS))
+    weight[1:len(largest) + 1, 0] = [r["n"] + 0.5 * (r["words"] + 1) for r in largest]
+    weight[0, 0] = n + 0.5 * (v + len(largest) + 1) - weight[1:, 0].sum()
+    own = {code: common[word] + 0.5 for word, code in listed.items()}
+    weight.flat[list(own)] = list(own.values())
+    weight[:, 0] -= weight[:, 1:].sum(axis=1)
+    in_class = weight.sum(axis=1)
+    network = Network(CLASSES, SLOTS)
+    *_, bias, _, word_bias = network.parts(network.flat)
+    bias[:] = np.log(np.maximum(in_class, 0.5) / in_class.sum())
+    word_bias[:] = np.where(weight > 0, np.log(np.maximum(weight, 0.5) / np.maximum(in_class, 0.5)[:, None]), UNUSED)
+    weights = network.flat
+    for i in range(ROUNDS):
+        part = F.pmod(F.xxhash64("key", "text"), F.lit(ROUNDS)) == i
+        weights = train(training.where(part), endings, listed, weights)
+    # A word's own count has no part in the score if it has its own output; the others share theirs by count.
+    shares = np.log10(np.maximum(weight, 0.5)).ravel()
+    logs_of = {word: log10(k + 0.5) for word, k in common.items()}
 
     def start():
-        classes, network = Classes(endings), Network(CLASSES, weights)
+        outputs, network = Outputs(endings, listed), Network(CLASSES, SLOTS, weights)
 
         def work(batch: pa.RecordBatch) -> dict:
             found = [words_of(t) for t in batch.column("text").to_pylist()]
-            ids = list(map(classes.of, found))
-            scores = network.score(Steps(ids, CLASSES, SCORED_LANES), len(ids)) / log(10)
+            ids = list(map(outputs.of, found))
+            scores = network.score(Steps(ids, CLASSES, SLOTS, SCORED_LANES), len(ids)) / log(10)
             logs, known, rare = [], [], []
             for words in found:
-                values = list(map(common.get, words))
+                values = list(map(logs_of.get, words))
                 others = Counter([w for w, x in zip(words, values) if x is None]) if None in values else {}
                 logs.append(sum(filter(None, values)))
                 known.append(len(words) - sum(others.values()))
                 rare.append([{"word": w, "times": k} for w, k in others.items()])
             return {"key": batch.column("key"), "held_out": batch.column("held_out"), "n_tokens": list(map(len, found)),
                     "n_common": known, "logs": logs, "rare": rare,
-                    "classes": [float(s - shares[i].sum()) for s, i in zip(scores, ids)]}
+                    "outputs": [float(s - shares[i].sum()) for s, i in zip(scores, ids)]}
         return work
 
     read = map_portions(docs, "text", f"key {kind}, held_out boolean, n_tokens long, n_common long, logs double, "
-                                      "classes double, rare array<struct<word: binary, times: long>>", start)
+                                      "outputs double, rare array<struct<word: binary, times: long>>", start)
     read = read.withColumn("row", F.monotonically_increasing_id()).checkpoint()  # keys can be null or repeated
     # Only words beyond the common ones are shuffled, once for each document, so no word is frequent here.
     rare = (read.select("row", F.explode("rare").alias("rare")).select("row", "rare.*").join(counts, "word", "left")
@@ -184,4 +219,4 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.col("key").alias(key), "held_out", "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * F.lit(log10(n + 0.5 * (v + 1)))).alias("base_score"),
-        (logs + F.col("classes")).alias("score"))
+        (logs + F.col("outputs")).alias("score"))

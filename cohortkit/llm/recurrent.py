@@ -1,4 +1,4 @@
-"""A small gated recurrent network that predicts the class of the next word.
+"""A small gated recurrent network that predicts the class of the next word, and the word within its class.
 
 Texts lie side by side in lanes, one after the other, and the network reads
 all lanes in step.  Its state is cleared only where a text begins.
@@ -25,39 +25,60 @@ def lanes(lengths: np.ndarray, most: int) -> list[list[int]]:
     return [room[i] for i in np.argsort(-filled, kind="stable")]
 
 
+def softmax(likely: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log-probability of the chosen column of each row, and all probabilities, in place of ``likely``."""
+    found = likely[np.arange(len(chosen)), chosen]
+    np.exp(likely, out=likely)
+    total = likely.sum(axis=1)
+    likely /= total[:, None]
+    return found - np.log(total), likely
+
+
 class Steps:
-    """Class ids of texts, laid out by step and lane."""
+    """Words of texts in the order they are read: step after step, and lane after lane within a step.
 
-    def __init__(self, texts: list[np.ndarray], classes: int, most: int):
+    A word is given as ``class * slots + slot``.  Lanes get no longer from left
+    to right, so those still running are always the first ones, and nothing is
+    held for a lane that has ended, however long the others are.
+    """
+
+    def __init__(self, texts: list[np.ndarray], classes: int, slots: int, most: int):
         lengths = np.array(list(map(len, texts)), np.int64)
         shared = lanes(lengths, most)
-        totals = [int(lengths[lane].sum()) for lane in shared]
-        self.classes = np.zeros((totals[0], len(shared)), np.int32)
-        self.owner = np.full(self.classes.shape, len(texts), np.int32)  # past a lane's end: no text
-        self.goes_on = np.ones((*self.classes.shape, 1), np.float32)  # 0 where a text begins
+        totals = np.array([lengths[lane].sum() for lane in shared])
+        running = np.searchsorted(-totals, -np.arange(totals[0]), "left")
+        self.starts = np.r_[0, np.cumsum(running)]
+        self.classes, self.seen, self.slots = (np.empty(self.starts[-1], np.int16) for _ in range(3))
+        self.owner = np.empty(self.starts[-1], np.int32)
         for i, lane in enumerate(shared):
-            self.classes[:totals[i], i] = np.concatenate([texts[t] for t in lane])
-            self.owner[:totals[i], i] = np.repeat(lane, lengths[lane])
-            self.goes_on[np.cumsum(lengths[lane]) - lengths[lane], i] = 0
-        self.seen = np.where(self.goes_on[..., 0] > 0, np.roll(self.classes, 1, axis=0), classes)
-        # Lanes get no longer from left to right, so those still running are always the first ones.
-        self.running = np.searchsorted(-np.array(totals), -np.arange(totals[0]), "left").tolist()
+            at = self.starts[:totals[i]] + i
+            found, slot = np.divmod(np.concatenate([texts[t] for t in lane]), slots)
+            before = np.roll(found, 1)
+            before[np.cumsum(lengths[lane]) - lengths[lane]] = classes  # a text begins
+            self.classes[at], self.slots[at], self.seen[at] = found, slot, before
+            self.owner[at] = np.repeat(lane, lengths[lane])
+        self.goes_on = (self.seen != classes).astype(np.float32)[:, None]
+
+    def __len__(self) -> int:
+        return len(self.starts) - 1
 
-    def of(self, table: np.ndarray, start: int, stop: int) -> np.ndarray:
-        """Values of the running lanes, step after step."""
-        return np.concatenate([table[t, :self.running[t]] for t in range(start, stop)])
+    def span(self, start: int, stop: int) -> slice:
+        """Where the words of some steps are."""
+        return slice(self.starts[start], self.starts[stop])
 
 
 class Network:
-    """Weights: input by class, state, output, and output bias."""
+    """Weights: input by class, state, output and bias of classes, output and bias of each class's words."""
 
-    def __init__(self, classes: int, weights: np.ndarray | None = None):
-        self.shapes = [(classes + 1, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN, classes), (classes,)]
+    def __init__(self, classes: int, slots: int, weights: np.ndarray | None = None):
+        self.shapes = [(classes + 1, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN, classes), (classes,),
+                       (classes, HIDDEN, slots), (classes, slots)]
         sizes = [int(np.prod(s)) for s in self.shapes]
+        self.cuts = np.cumsum(sizes)[:-1]
         if weights is None:
             weights = np.random.default_rng(17).normal(0, 0.2, sum(sizes))
+            weights[self.cuts[3]:] = 0  # at first the words of a class do not depend on the state
         self.flat = weights.astype(np.float32)
-        self.cuts = np.cumsum(sizes)[:-1]
         self.first, self.second = np.zeros_like(self.flat), np.zeros_like(self.flat)
         self.updates = 0
 
@@ -66,12 +87,12 @@ class Network:
 
     def run(self, steps: Steps, start: int, stop: int, state: np.ndarray) -> list[tuple[np.ndarray, ...]]:
         """For every step the state before it, what the way back needs, and the new state."""
-        by_class, by_state, _, _ = self.parts(self.flat)
+        by_class, by_state = self.parts(self.flat)[:2]
         trace = []
         for t in range(start, stop):
-            k = steps.running[t]
-            before = state[:k] * steps.goes_on[t, :k]
-            given, kept = by_class[steps.seen[t, :k]], before @ by_state
+            at = steps.span(t, t + 1)
+            before = state[:at.stop - at.start] * steps.goes_on[at]
+            given, kept = by_class[steps.seen[at]], before @ by_state
             gates = given[:, :2 * HIDDEN] + kept[:, :2 * HIDDEN]
             gates *= 0.5
             np.tanh(gates, out=gates)
@@ -89,29 +110,50 @@ class Network:
 
     def predict(self, states: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Natural log-probability of each class, and the probabilities of all."""
-        _, _, out, bias = self.parts(self.flat)
+        _, _, out, bias, _, _ = self.parts(self.flat)
         likely = states @ out
         likely += bias
-        rows = np.arange(len(classes))
-        found = likely[rows, classes]
-        np.exp(likely, out=likely)
-        total = likely.sum(axis=1)
-        likely /= total[:, None]
-        return found - np.log(total), likely
+        return softmax(likely, classes)
+
+    def predict_words(self, states: np.ndarray, classes: np.ndarray, slots: np.ndarray,
+                      edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for the words within their classes; rows are sorted by class, with ``edges`` between them."""
+        *_, out, bias = self.parts(self.flat)
+        likely = bias[classes]
+        for c in np.flatnonzero(np.diff(edges)).tolist():
+            likely[edges[c]:edges[c + 1]] += states[edges[c]:edges[c + 1]] @ out[c]
+        return softmax(likely, slots)
+
+    def grouped(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Order of rows by class, and the edges between classes."""
+        return np.argsort(classes, kind="stable"), np.r_[0, np.cumsum(np.bincount(classes, minlength=self.shapes[3][0]))]
 
     def gradient(self, steps: Steps, trace: list[tuple[np.ndarray, ...]], start: int) -> np.ndarray:
         """Of the mean negative log-probability over the steps of ``trace``."""
         flat = np.zeros_like(self.flat)
-        d_class, d_state, d_out, d_bias = self.parts(flat)
-        _, by_state, out, _ = self.parts(self.flat)
+        d_class, d_state, d_out, d_bias, d_words, d_word_bias = self.parts(flat)
+        _, by_state, out, _, by_word, _ = self.parts(self.flat)
         states = np.concatenate([x[-1] for x in trace])
-        classes, seen = (steps.of(x, start, start + len(trace)) for x in (steps.classes, steps.seen))
+        span = steps.span(start, start + len(trace))
+        classes, seen = steps.classes[span], steps.seen[span]
         _, wrong = self.predict(states, classes)
         wrong[np.arange(len(classes)), classes] -= 1
         wrong /= len(classes)
         d_out += states.T @ wrong
         d_bias += wrong.sum(axis=0)
         back = wrong @ out.T
+        order, edges = self.grouped(classes)
+        sorted_states, slots = states[order], steps.slots[span][order]
+        _, wrong = self.predict_words(sorted_states, classes[order], slots, edges)
+        wrong[np.arange(len(slots)), slots] -= 1
+        wrong /= len(slots)
+        from_words = np.empty_like(back)
+        for c in np.flatnonzero(np.diff(edges)).tolist():
+            at = slice(edges[c], edges[c + 1])
+            d_words[c] = sorted_states[at].T @ wrong[at]
+            d_word_bias[c] = wrong[at].sum(axis=0)
+            from_words[at] = wrong[at] @ by_word[c].T
+        back[order] += from_words
         given = np.empty((len(back), 3 * HIDDEN), back.dtype)
         kept = np.empty_like(given)
         later = back[:0]
@@ -132,7 +174,7 @@ class Network:
             kept[at, 2 * HIDDEN:] = from_state
             later = kept[at] @ by_state.T
             later += through
-            later *= steps.goes_on[start + i, :len(state)]
+            later *= steps.goes_on[steps.span(start + i, start + i + 1)]
         d_state += np.concatenate([x[0] for x in trace]).T @ kept
         order = np.argsort(seen, kind="stable")
         first = np.flatnonzero(np.r_[True, np.diff(seen[order]) != 0])
@@ -141,9 +183,9 @@ class Network:
 
     def learn(self, steps: Steps) -> None:
         """One pass over the texts, with an update (Adam) after every window."""
-        state = np.zeros((steps.classes.shape[1], HIDDEN), np.float32)
-        for start in range(0, len(steps.classes), WINDOW):
-            trace = self.run(steps, start, min(start + WINDOW, len(steps.classes)), state)
+        state = np.zeros((steps.starts[1], HIDDEN), np.float32)
+        for start in range(0, len(steps), WINDOW):
+            trace = self.run(steps, start, min(start + WINDOW, len(steps)), state)
             state = trace[-1][-1]
             slope = self.gradient(steps, trace, start)
             self.updates += 1
@@ -153,13 +195,17 @@ class Network:
             self.flat -= np.float32(RATE / (1 - 0.9**self.updates)) * self.first / size
 
     def score(self, steps: Steps, texts: int) -> np.ndarray:
-        """Natural log-probability of the classes of every whole text."""
-        total = np.zeros(texts + 1)
-        state = np.zeros((steps.classes.shape[1], HIDDEN), np.float32)
-        for start in range(0, len(steps.classes), 4 * WINDOW):
-            stop = min(start + 4 * WINDOW, len(steps.classes))
+        """Natural log-probability of every whole text: of the classes, and of the words within them."""
+        total = np.zeros(texts)
+        state = np.zeros((steps.starts[1], HIDDEN), np.float32)
+        for start in range(0, len(steps), 4 * WINDOW):
+            stop = min(start + 4 * WINDOW, len(steps))
             trace = self.run(steps, start, stop, state)
             state = trace[-1][-1]
-            found, _ = self.predict(np.concatenate([x[-1] for x in trace]), steps.of(steps.classes, start, stop))
-            total += np.bincount(steps.of(steps.owner, start, stop), found, texts + 1)
-        return total[:texts]
+            span = steps.span(start, stop)
+            order, edges = self.grouped(steps.classes[span])
+            states, classes = np.concatenate([x[-1] for x in trace])[order], steps.classes[span][order]
+            found = self.predict(states, classes)[0]
+            found += self.predict_words(states, classes, steps.slots[span][order], edges)[0]
+            total += np.bincount(steps.owner[span][order], found, texts)
+        return total

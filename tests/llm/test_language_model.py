@@ -13,19 +13,41 @@ from cohortkit.llm import language_model, recurrent
 from cohortkit.llm.language_model import score_documents
 
 
+def random_network(classes, slots, seed=1):
+    network = recurrent.Network(classes, slots)
+    network.flat = np.random.default_rng(seed).normal(0, 0.4, len(network.flat)).astype(np.float32)
+    return network
+
+
+def word_by_word(network, words, slots):
+    """Natural log-probability of a text, one word after the other."""
+    by_class, by_state, out, bias, word_out, word_bias = [x.astype(float) for x in network.parts(network.flat)]
+    state, seen, total, size = np.zeros(recurrent.HIDDEN), len(bias), 0.0, recurrent.HIDDEN
+    for word in words:
+        given, kept = by_class[seen], state @ by_state
+        keep, read = np.split(1 / (1 + np.exp(-(given + kept)[:2 * size])), 2)
+        state = keep * state + (1 - keep) * np.tanh(given[2 * size:] + read * kept[2 * size:])
+        seen, slot = divmod(int(word), slots)
+        for scores, chosen in ((state @ out + bias, seen), (state @ word_out[seen] + word_bias[seen], slot)):
+            total += scores[chosen] - np.log(np.exp(scores).sum())
+    return total
+
+
 def test_gradient():
     rng = np.random.default_rng(2)
-    steps = recurrent.Steps([rng.integers(0, 5, n) for n in (4, 3, 7, 1, 2)], 5, 3)
-    network = recurrent.Network(5)
+    steps = recurrent.Steps([rng.integers(0, 15, n) for n in (4, 3, 7, 1, 2)], 5, 3, 3)
+    network = random_network(5, 3)
     network.flat = network.flat.astype(np.float64)
 
     def loss():
-        trace = network.run(steps, 0, len(steps.classes), np.zeros((3, recurrent.HIDDEN)))
-        classes = np.concatenate([steps.classes[i, :len(x[-1])] for i, x in enumerate(trace)])
-        return -network.predict(np.concatenate([x[-1] for x in trace]), classes)[0].mean(), trace
+        trace = network.run(steps, 0, len(steps), np.zeros((3, recurrent.HIDDEN)))
+        order, edges = network.grouped(steps.classes)
+        states, classes = np.concatenate([x[-1] for x in trace])[order], steps.classes[order]
+        return -(network.predict(states, classes)[0]
+                 + network.predict_words(states, classes, steps.slots[order], edges)[0]).mean(), trace
 
     slope = network.gradient(steps, loss()[1], 0)
-    for i in rng.choice(len(network.flat), 60, replace=False):
+    for i in rng.choice(len(network.flat), 120, replace=False):
         kept = network.flat[i]
         network.flat[i] = kept + 1e-5
         up = loss()[0]
@@ -35,12 +57,47 @@ def test_gradient():
         assert slope[i] == pytest.approx((up - down) / 2e-5, abs=1e-6)
 
 
-def test_lanes_do_not_change_scores():
+def test_lanes_give_the_scores_of_single_words():
     rng = np.random.default_rng(3)
-    texts = [rng.integers(0, 5, n) for n in (40, 3, 17, 1, 22)]
-    network = recurrent.Network(5)
-    together = network.score(recurrent.Steps(texts, 5, 2), 5)
-    assert together == pytest.approx([network.score(recurrent.Steps([t], 5, 1), 1)[0] for t in texts], rel=1e-4)
+    texts = [rng.integers(0, 15, n) for n in (140, 3, 17, 1, 22)]
+    network = random_network(5, 3)
+    together = network.score(recurrent.Steps(texts, 5, 3, 2), 5)
+    assert together == pytest.approx([word_by_word(network, t, 3) for t in texts], rel=1e-4)
+
+
+def test_a_long_text_takes_no_room_in_other_lanes():
+    steps = recurrent.Steps([np.zeros(300_000, np.int32), *[np.zeros(50, np.int32)] * 1000], 5, 3, 256)
+    assert len(steps) == 300_000
+    assert len(steps.classes) == len(steps.owner) == 350_000
+
+
+def test_score_is_the_product_over_words(docs, monkeypatch):
+    trained = []
+
+    def shaken(training, endings, listed, first):
+        noise = np.random.default_rng(4).normal(0, 0.1, len(first)).astype(np.float32)
+        trained[:] = [endings, listed, first + noise]
+        return trained[2]
+
+    monkeypatch.setattr(language_model, "train", shaken)
+    monkeypatch.setattr(language_model, "SLOTS", 4)  # so that words of one ending share an output
+    monkeypatch.setattr(language_model, "COMMON", 30)
+    rng = random.Random(6)
+    texts = [" ".join(f"{rng.choice('abcdefgh')}{rng.choice('xy')}ing" for _ in range(40)) for _ in range(30)]
+    texts += ["never seen", "", None, "axing"]
+    rows = {r.doc_id: r.score for r in score_documents(docs(texts)).collect()}
+    endings, listed, weights = trained
+    network = recurrent.Network(language_model.CLASSES, 4, weights)
+    words = [language_model.words_of(t) for t in texts]
+    counts = Counter(w for i, found in enumerate(words) if crc32(str(i).encode()) % 5 != 1 for w in found)
+    of_class = lambda w: endings.index(language_model.ending(w)) + 1 if language_model.ending(w) in endings else 0
+    for i, found in enumerate(words):
+        expected = word_by_word(network, [listed.get(w, of_class(w) * 4) for w in found], 4) / np.log(10)
+        for w in found:
+            if w not in listed:
+                others = [k for x, k in counts.items() if x not in listed and of_class(x) == of_class(w)]
+                expected += log10((counts[w] + 0.5) / (sum(others) + 0.5 * (len(others) + 1)))
+        assert rows[i] == pytest.approx(expected, rel=1e-4), texts[i]
 
 
 def test_scores(docs):
