@@ -24,7 +24,7 @@ from cohortkit.llm.bpe import Encoder, MergeTable
 
 BOUNDARY = "<|endoftext|>"
 OUTPUT = "conv_id long, formatted string, tokens array<int>, loss array<boolean>"
-CONVERSATIONS_AT_ONCE = 500
+LETTERS_AT_ONCE = 2_000_000
 
 
 def escape(text: str) -> str:
@@ -74,7 +74,8 @@ def format_conversations(turns: DataFrame, vocabulary: str) -> DataFrame:
     in order of their number, null ones first; equal numbers are ordered by
     role and text, and repeated rows stay repeated turns.  Null roles and
     texts count as empty.  Other columns are ignored, and an empty table gives
-    an empty result.  One conversation at a time is held whole.
+    an empty result.  A task holds conversations until they
+    come to ``LETTERS_AT_ONCE`` letters; none is cut, however long.
     """
     table = MergeTable(vocabulary)
     if BOUNDARY not in table.special:
@@ -93,14 +94,16 @@ def format_conversations(turns: DataFrame, vocabulary: str) -> DataFrame:
                 ["conv_id", "formatted", "tokens", "loss"])
 
         done: list[tuple[int, list]] = []
+        letters = 0
         for batch in batches:
             for conv_id, role, text in zip(*[batch.column(c).to_pylist() for c in ("conv_id", "role", "text")]):
                 if not done or done[-1][0] != conv_id:
-                    if len(done) >= CONVERSATIONS_AT_ONCE:
+                    if letters >= LETTERS_AT_ONCE:
                         yield finished(done)
-                        done = []
+                        done, letters = [], 0
                     done.append((conv_id, []))
                 done[-1][1].append((role or "", text or ""))
+                letters += len(role or "") + len(text or "") + 2 * len(BOUNDARY)
         if done:
             yield finished(done)
 

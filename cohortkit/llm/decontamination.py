@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.config import ensure_checkpoint_dir
+from cohortkit.config import ensure_checkpoint_dir, run_dir
 
 _OTHERS = "".join(chr(i) for i in range(128) if chr(i) not in string.ascii_letters + string.digits)
 
@@ -48,31 +48,58 @@ def _kept_hashes(window: int, size: int) -> str:
     return _bound(_run_hashes(size), "h", least)
 
 
-def _passages(kept: DataFrame, docs: DataFrame, items: DataFrame, window: int, size: int) -> DataFrame:
-    """(doc, item, at) for every word place ``at`` inside a window that document and item share.
+def _runs_of(sizes: list[int], size: str) -> str:
+    """SQL: hashes of the runs of the words ``w``, whose length is one of ``sizes`` and stands in ``size``."""
+    return f"CASE {size} {' '.join(f'WHEN {n} THEN {_run_hashes(n)}' for n in sizes)} END"
+
+
+def _placed(rows: DataFrame, name: str, sizes: list[int]) -> DataFrame:
+    """(name, name_at, hash) of all runs of ``run`` words."""
+    return rows.select(name, F.posexplode(F.expr(_bound("words", "w", _runs_of(sizes, "run")))).alias(f"{name}_at", "hash"))
 
-    ``kept`` has the kept hashes of each document.
-    """
-    prints = items.select("item", F.explode(F.expr(_bound("words", "w", _kept_hashes(window, size)))).alias("hash"))
-    touched = kept.select("doc", F.explode("hashes").alias("hash")).join(
-        prints.select("hash").distinct(), "hash").select("doc").distinct()
-    near = docs.join(touched, "doc").select("doc", words(F.col("text")).alias("words")).checkpoint()
 
-    def placed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(name, F.posexplode(F.expr(_bound("words", "w", _run_hashes(size)))).alias(f"{name}_at", "hash"))
+def _passages(kept: DataFrame, docs: DataFrame, items: DataFrame, window: int, size: int) -> DataFrame:
+    """(doc, item, start, stop) of every passage of a document that is made of windows of an item.
 
-    shifts = (placed(near, "doc").join(placed(items, "item").join(prints, ["item", "hash"]), "hash")
+    ``kept`` has the kept hashes of each document, for items of at least
+    ``window`` words.  Shorter items, all lengths at once, take one more
+    reading of the texts.
+    """
+    lengths = items.where(F.col("span") < window).select("span").distinct().collect()  # fewer than ``window``
+    shorter = sorted(r["span"] for r in lengths)
+    sizes = sorted({size, *shorter})
+    items = items.withColumn("run", F.when(F.col("span") < window, F.col("span")).otherwise(size))
+    kept_of_item = f"CASE WHEN span = {window} THEN {_kept_hashes(window, size)} ELSE {_runs_of(sizes, 'run')} END"
+    prints = items.select("item", F.explode(F.expr(_bound("words", "w", kept_of_item))).alias("hash"))
+
+    found = kept.select("doc", F.explode("hashes").alias("hash"))
+    if shorter:
+        runs = docs.select("doc", words(F.col("text")).alias("words")).select(
+            "doc", "words", F.explode(F.array(*map(F.lit, shorter))).alias("run"))
+        found = found.union(_placed(runs, "doc", shorter).select("doc", "hash"))
+    # Stored, so that Spark knows its size and moves no texts if it is small.
+    touched = run_dir(docs.sparkSession, "touched_documents")
+    found.join(prints.select("hash").distinct(), "hash").select("doc").distinct().write.parquet(touched)
+    near = docs.join(docs.sparkSession.read.parquet(touched), "doc").select(
+        "doc", words(F.col("text")).alias("words")).checkpoint()
+
+    in_docs = _placed(near.withColumn("run", F.explode(F.array(*map(F.lit, sizes)))), "doc", sizes)
+    shifts = (in_docs.join(_placed(items, "item", sizes).join(prints, ["item", "hash"]), "hash")
               .select("doc", "item", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct())
-    both = (shifts.join(near, "doc").join(items.select("item", F.col("words").alias("wanted")), "item")
-            .select("doc", "item", "shift", "wanted",
+    both = (shifts.join(near, "doc").join(items.select("item", "span", F.col("words").alias("wanted")), "item")
+            .select("doc", "item", "shift", "span", "wanted",
                     # the document's words beside those of the item
                     F.greatest(-F.col("shift"), F.lit(0)).alias("skipped"),
                     F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.size("wanted")).alias("found")))
-    starts = both.select("doc", "item", "shift", F.explode(F.expr(
-        f"filter(sequence(0, size(wanted) - {window}), s -> s >= skipped "
-        f"AND slice(wanted, s + 1, {window}) = slice(found, s - skipped + 1, {window}))")).alias("start"))
-    return starts.select("doc", "item", F.explode(F.expr(
-        f"sequence(start + shift, start + shift + {window - 1})")).alias("at"))
+    starts = ("filter(sequence(0, size(wanted) - span), s -> s >= skipped "
+              "AND slice(wanted, s + 1, span) = slice(found, s - skipped + 1, span))")
+    # Windows that follow each other are one passage, from the first one's start to the last one's end.
+    firsts = "filter(s, (x, i) -> i = 0 OR s[greatest(i - 1, 0)] < x - 1)"
+    lasts = "filter(s, (x, i) -> i = size(s) - 1 OR s[least(i + 1, size(s) - 1)] > x + 1)"
+    merged = _bound(starts, "s", f"arrays_zip({firsts}, {lasts})")
+    return (both.select("doc", "item", "shift", "span", F.explode(F.expr(merged)).alias("at"))
+            .select("doc", "item", (F.col("at")["0"] + F.col("shift")).alias("start"),
+                    (F.col("at")["1"] + F.col("shift") + F.col("span")).alias("stop")))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
@@ -93,20 +120,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     digest = F.unhex(F.md5(F.concat_ws(" ", F.md5(F.coalesce(text, F.lit(""))), F.col(key).cast("string"))))
     docs = docs.select(F.col(key).alias("key"), digest.alias("doc"), F.col(text).alias("text"))
     items = (benchmark.select("item_id", words(F.col("text")).alias("words")).where("size(words) > 0").distinct()
-             .withColumn("item", F.monotonically_increasing_id()).checkpoint())
+             .withColumn("span", F.least(F.size("words"), F.lit(window))).withColumn("item", F.monotonically_increasing_id()).checkpoint())
     size = (window + 1) // 2
     kept = docs.select("key", "doc", words(F.col("text")).alias("words")).select("key", "doc", F.expr(_bound(
         "words", "w", f"struct(size(w) AS n_words, {_kept_hashes(window, size)} AS hashes)")).alias("made")
     ).select("key", "doc", "made.*").checkpoint()
-    passages = _passages(kept, docs, items.where(F.size("words") >= window), window, size)
-    shorter = items.where(F.size("words") < window).select(F.size("words").alias("n")).distinct().collect()
-    for n in sorted(r.n for r in shorter):  # fewer than ``window`` different lengths
-        runs = docs.select("doc", words(F.col("text")).alias("words")).select(
-            "doc", F.expr(_bound("words", "w", _kept_hashes(n, n))).alias("hashes"))
-        passages = passages.union(_passages(runs, docs, items.where(F.size("words") == n), n, n))
+    passages = _passages(kept, docs, items, window, size)
+    # Passages can overlap: each adds the words beyond the end of those before it.
+    covered = F.expr("aggregate(array_sort(passages), struct(0L AS n, 0 AS past), (a, p) -> struct("
+                     "a.n + greatest(p.stop - greatest(p.start, a.past), 0) AS n, greatest(a.past, p.stop) AS past), a -> a.n)")
     hits = (passages.join(items.select("item", "item_id"), "item").groupBy("doc")
-            .agg(F.size(F.collect_set("at")).cast("long").alias("n_hit"),
-                 F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
+            .agg(F.collect_set(F.struct("start", "stop")).alias("passages"),
+                 F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
+            .select("doc", covered.alias("n_hit"), "item_ids"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     item_ids = F.coalesce("item_ids", F.array().cast("array<string>"))
     return kept.join(hits, "doc", "left").select(

@@ -17,7 +17,9 @@ def test_render_is_reversible(text):
     assert chat.read_turns(chat.render(turns)) == turns
 
 
-def test_masks_cover_assistant_texts_only(spark, vocabulary):
+@pytest.mark.parametrize("at_once", [1, chat.LETTERS_AT_ONCE])
+def test_masks_cover_assistant_texts_only(spark, vocabulary, monkeypatch, at_once):
+    monkeypatch.setattr(chat, "LETTERS_AT_ONCE", at_once)
     rows, expected = [], {}
     for c, text in enumerate(NASTY):
         turns = [("system", "s"), ("user", text + "?"), ("assistant", text), ("assistant", "<"), ("assistant", "|" + text)]

@@ -58,3 +58,14 @@ def test_null_and_repeated_keys(spark):
     found = contamination(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_hit) for r in found) == [
         ("5", 1, 0), ("5", 1, 0), ("5", 11, 10), ("6", 10, 10), ("None", 0, 0), ("None", 2, 0), ("None", 10, 10)]
+
+
+def test_overlapping_passages_and_all_lengths(spark, docs):
+    """Items of every length up to 14 words, which repeat themselves and overlap in the documents."""
+    rng = random.Random(8)
+    say = lambda n: " ".join(rng.choice("ab") for _ in range(n))
+    items = [(n, say(n)) for n in range(5, 15)] + [(100 + n, say(n)) for n in range(8, 15)]
+    texts = [say(rng.randint(3, 80)) for _ in range(40)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    for r in contamination(docs(texts), bench).collect():
+        assert (r.n_words, r.n_hit, sorted(r.item_ids)) == plain_hits(texts[r.doc_id], items)
