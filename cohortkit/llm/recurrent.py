@@ -25,13 +25,19 @@ def lanes(lengths: np.ndarray, most: int) -> list[list[int]]:
     return [room[i] for i in np.argsort(-filled, kind="stable")]
 
 
-def softmax(likely: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Natural log-probability of the chosen column of each row, and all probabilities, in place of ``likely``."""
-    found = likely[np.arange(len(chosen)), chosen]
-    np.exp(likely, out=likely)
-    total = likely.sum(axis=1)
-    likely /= total[:, None]
-    return found - np.log(total), likely
+def log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Natural log of the softmax of each row at its chosen column; ``scores`` is overwritten."""
+    found = scores[np.arange(len(chosen)), chosen]
+    np.exp(scores, out=scores)
+    return found - np.log(scores @ np.ones(scores.shape[1], scores.dtype))
+
+
+def share_error(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Gradient of the mean of ``-log_share`` by the scores, in their place."""
+    np.exp(scores, out=scores)
+    scores /= (scores @ np.full(scores.shape[1], len(chosen), scores.dtype))[:, None]
+    scores[np.arange(len(chosen)), chosen] -= 1 / len(chosen)
+    return scores
 
 
 class Steps:
@@ -108,21 +114,19 @@ class Network:
             trace.append((before, heard, keep, read, new, change, state))
         return trace
 
-    def predict(self, states: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Natural log-probability of each class, and the probabilities of all."""
+    def class_scores(self, states: np.ndarray) -> np.ndarray:
         _, _, out, bias, _, _ = self.parts(self.flat)
-        likely = states @ out
-        likely += bias
-        return softmax(likely, classes)
+        scores = states @ out
+        scores += bias
+        return scores
 
-    def predict_words(self, states: np.ndarray, classes: np.ndarray, slots: np.ndarray,
-                      edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The same for the words within their classes; rows are sorted by class, with ``edges`` between them."""
+    def word_scores(self, states: np.ndarray, classes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Scores of the words within each row's class; rows are sorted by class, with ``edges`` between them."""
         *_, out, bias = self.parts(self.flat)
-        likely = bias[classes]
+        scores = bias[classes]
         for c in np.flatnonzero(np.diff(edges)).tolist():
-            likely[edges[c]:edges[c + 1]] += states[edges[c]:edges[c + 1]] @ out[c]
-        return softmax(likely, slots)
+            scores[edges[c]:edges[c + 1]] += states[edges[c]:edges[c + 1]] @ out[c]
+        return scores
 
     def grouped(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Order of rows by class, and the edges between classes."""
@@ -136,22 +140,19 @@ class Network:
         states = np.concatenate([x[-1] for x in trace])
         span = steps.span(start, start + len(trace))
         classes, seen = steps.classes[span], steps.seen[span]
-        _, wrong = self.predict(states, classes)
-        wrong[np.arange(len(classes)), classes] -= 1
-        wrong /= len(classes)
+        wrong = share_error(self.class_scores(states), classes)
         d_out += states.T @ wrong
         d_bias += wrong.sum(axis=0)
         back = wrong @ out.T
         order, edges = self.grouped(classes)
-        sorted_states, slots = states[order], steps.slots[span][order]
-        _, wrong = self.predict_words(sorted_states, classes[order], slots, edges)
-        wrong[np.arange(len(slots)), slots] -= 1
-        wrong /= len(slots)
+        sorted_states = states[order]
+        wrong = share_error(self.word_scores(sorted_states, classes[order], edges), steps.slots[span][order])
         from_words = np.empty_like(back)
-        for c in np.flatnonzero(np.diff(edges)).tolist():
+        met = np.flatnonzero(np.diff(edges))
+        d_word_bias[met] = np.add.reduceat(wrong, edges[met], axis=0)
+        for c in met.tolist():
             at = slice(edges[c], edges[c + 1])
             d_words[c] = sorted_states[at].T @ wrong[at]
-            d_word_bias[c] = wrong[at].sum(axis=0)
             from_words[at] = wrong[at] @ by_word[c].T
         back[order] += from_words
         given = np.empty((len(back), 3 * HIDDEN), back.dtype)
@@ -205,7 +206,7 @@ class Network:
             span = steps.span(start, stop)
             order, edges = self.grouped(steps.classes[span])
             states, classes = np.concatenate([x[-1] for x in trace])[order], steps.classes[span][order]
-            found = self.predict(states, classes)[0]
-            found += self.predict_words(states, classes, steps.slots[span][order], edges)[0]
+            found = log_share(self.class_scores(states), classes)
+            found += log_share(self.word_scores(states, classes, edges), steps.slots[span][order])
             total += np.bincount(steps.owner[span][order], found, texts)
         return total

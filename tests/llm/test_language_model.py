@@ -43,8 +43,8 @@ def test_gradient():
         trace = network.run(steps, 0, len(steps), np.zeros((3, recurrent.HIDDEN)))
         order, edges = network.grouped(steps.classes)
         states, classes = np.concatenate([x[-1] for x in trace])[order], steps.classes[order]
-        return -(network.predict(states, classes)[0]
-                 + network.predict_words(states, classes, steps.slots[order], edges)[0]).mean(), trace
+        return -(recurrent.log_share(network.class_scores(states), classes)
+                 + recurrent.log_share(network.word_scores(states, classes, edges), steps.slots[order])).mean(), trace
 
     slope = network.gradient(steps, loss()[1], 0)
     for i in rng.choice(len(network.flat), 120, replace=False):
