@@ -1,11 +1,11 @@
 """Follow a running experiment while order files land.
 
 An order may be sent again with other values, in any file and any sequence, so
-a stream keeps the last record of every order as state.  What a record changes
-comes out as differences for a day, arm and customer: those of the record it
-replaces are taken back.  Each batch stores its differences by day, adds up
-only the days that it touched, and stores their new figures.  Earlier feed
-files are not read again.
+a stream keeps the last record of every order as state, with each day and arm
+that the order has ever counted for.  A batch stores the orders that it touched
+once for each of these, without values where the order counts no longer.  Then
+it adds up only the days that it touched, and stores their new figures.
+Earlier feed files are not read again.
 
 All of it lies below one folder and is written by batch number, so a batch
 that is repeated after a failure replaces itself.
@@ -13,56 +13,41 @@ that is repeated after a failure replaces itself.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortkit.functions.scalars import money, parse_utc_timestamp, utc_date
 from cohortkit.plans.audience import ARM, KEY
 from cohortkit.plans.metrics import AMOUNT, TIME_TEXT
 from cohortkit.sources import feed as FD
 
-RECORD = "file_name string, line_no long, day date, is_target string, customer_id string, order_total_amount double"
-CHANGE = "day date, is_target string, customer_id string, order_total_amount double, orders long"
 FIGURES = ["customers", "orders", "spend"]
 
 
-def _replace_records(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The differences that new records of one order make; the state is its last record."""
-    held = newest = state.get if state.exists else None
-    for frame in frames:
-        for row in frame[["file_name", "line_no", "day", ARM, KEY, AMOUNT]].itertuples(index=False, name=None):
-            if newest is None or row[:2] > newest[:2]:
-                newest = tuple(None if pd.isna(x) else x for x in row)
-    if newest is held:
-        return
-    state.update(newest)
-    changes = [(*record[2:], sign) for record, sign in ((held, -1), (newest, 1))
-               if record is not None and record[2] is not None and record[3] is not None]
-    if changes:
-        yield pd.DataFrame(changes, columns=["day", ARM, KEY, AMOUNT, "orders"])
+def _last_records(placed: DataFrame) -> DataFrame:
+    """The last record of every order, and each day and arm that the order has ever counted for."""
+    return placed.groupBy("order_id").agg(
+        F.max(F.struct("file_name", "line_no", "day", ARM, KEY, AMOUNT)).alias("last"),
+        F.collect_set(F.when(F.col("day").isNotNull() & F.col(ARM).isNotNull(), F.struct("day", ARM))).alias("places"))
 
 
 def _store_batch(out: str):
-    def store(changes: DataFrame, batch: int) -> None:
-        spark = changes.sparkSession
-        (changes.groupBy("day", ARM, KEY)
-         .agg(F.sum("orders").alias("orders"), F.sum(money(AMOUNT) * F.col("orders")).cast("decimal(38,6)").alias("spend"))
-         .write.mode("overwrite").partitionBy("day").parquet(f"{out}/changes/batch={batch}"))
-        every = spark.read.schema(f"{ARM} string, {KEY} string, orders long, spend decimal(38,6), batch long, day date").parquet(f"{out}/changes")
+    def store(orders: DataFrame, batch: int) -> None:
+        spark = orders.sparkSession
+        here = F.struct("last.day", f"last.{ARM}") == F.col("place")
+        (orders.select("order_id", "last", F.explode("places").alias("place"))
+         .select("order_id", "place.*", *[F.when(here, F.col(f"last.{c}")).alias(c) for c in (KEY, AMOUNT)])
+         .write.mode("overwrite").partitionBy("day").parquet(f"{out}/orders/batch={batch}"))
+        every = spark.read.schema(f"order_id string, {ARM} string, {KEY} string, {AMOUNT} double, batch long, day date").parquet(f"{out}/orders")
         touched = every.where(F.col("batch") == batch).select("day").distinct()
-        customers = (every.join(F.broadcast(touched), "day", "left_semi")  # a row for each day at most
-                     .groupBy("day", ARM, KEY).agg(F.sum("orders").alias("orders"), F.sum("spend").alias("spend")))
+        newest = (every.join(F.broadcast(touched), "day", "left_semi")  # a row for each day at most
+                  .groupBy("day", ARM, "order_id").agg(F.max_by(F.struct(KEY, AMOUNT), "batch").alias("now"))
+                  .select("day", ARM, "now.*"))
         # A day that has lost its orders gets zeros, which replace its earlier figures.
-        (customers.groupBy("day", ARM)
-         .agg(F.count_if(F.col("orders") > 0).alias("customers"), F.sum("orders").alias("orders"),
-              F.coalesce(F.sum("spend").cast("double"), F.lit(0.0)).alias("spend"))
+        (newest.groupBy("day", ARM)
+         .agg(F.count_distinct(KEY).alias("customers"), F.count(KEY).alias("orders"),
+              F.coalesce(F.sum(money(AMOUNT)).cast("double"), F.lit(0.0)).alias("spend"))
          .write.mode("overwrite").parquet(f"{out}/days/batch={batch}"))
     return store
 
@@ -74,13 +59,10 @@ def start_monitor(lines: DataFrame, population: DataFrame, out: str, available_n
 
     Started again with the same ``out``, it goes on where it ended.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     records = FD.parse_lenient(lines, [("order_id", "string"), (KEY, "string"), (TIME_TEXT, "string"), (AMOUNT, "double")])
     placed = (records.where(F.col("order_id").isNotNull()).join(population, KEY, "left")
               .select("order_id", "file_name", "line_no", utc_date(parse_utc_timestamp(TIME_TEXT)).alias("day"), ARM, KEY, AMOUNT))
-    changes = placed.groupBy("order_id").applyInPandasWithState(
-        _replace_records, CHANGE, RECORD, "update", GroupStateTimeout.NoTimeout)
-    writer = (changes.writeStream.outputMode("update").foreachBatch(_store_batch(out))
+    writer = (_last_records(placed).writeStream.outputMode("update").foreachBatch(_store_batch(out))
               .option("checkpointLocation", f"{out}/checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -15,7 +15,8 @@ from cohortkit.jobs.ingest import orders_etl_stream
 from cohortkit.plans.etl import matching_orders
 from cohortkit.sources import feed as FD
 from cohortkit.sources.tables import write_parquet
-from cohortkit.streaming.feed_stream import ingest_orders, start_feed_ingest
+from cohortkit.streaming.feed_stream import FEED_LINE_SCHEMA, feed_stream, ingest_orders, start_feed_ingest
+from cohortkit.streaming.monitor import monitored_days, start_monitor
 
 
 def _order(i, customer="c1", **extra):
@@ -246,3 +247,18 @@ def test_monitor_follows_resent_orders(spark, scratch_dir):
                      [(25, "control", 1, 1, 11.5), (27, "control", 1, 1, 12.5)],
                      [(25, "control", 1, 2, 27.0), (27, "control", 1, 1, 0.0)]]
     assert sorted((r.day.day, *tuple(r)[1:]) for r in ingest.experiment_live_monitor(spark, root).collect()) == found[-1]
+
+
+def test_monitor_keeps_orders_without_python(spark, scratch_dir, capsys):
+    """An order that changes arms leaves its first one; a Python call for each order would take most of the time."""
+    population = spark.createDataFrame([("c1", "control"), ("c2", "target")], "customer_id string, is_target string")
+    found = []
+    for name, customer in (("a.json", "c1"), ("b.json", "c2"), ("c.json", "c1")):
+        spark.createDataFrame([(name, 1, _order(1, customer=customer))], FEED_LINE_SCHEMA).write.mode("append").parquet(f"{scratch_dir}/feed")
+        query = start_monitor(feed_stream(spark, f"{scratch_dir}/feed"), population, f"{scratch_dir}/out")
+        query.awaitTermination()
+        found.append([tuple(r)[1:] for r in monitored_days(spark, f"{scratch_dir}/out").collect()])
+    assert found == [[("control", 1, 1, 11.5)], [("target", 1, 1, 11.5)], [("control", 1, 1, 11.5)]]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
