@@ -268,7 +268,8 @@ def _compare_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     Blocks of one anchor that come to more than CROWD bytes are not put into
     one suffix array.  They are compared string by string in portions; the
     first of each string then comes out as a block of its own, to be compared
-    with other portions by hash.
+    with other portions by hash.  Parts that occur earlier have no hash, as in
+    first_of_each().
     """
     ready: list[tuple[int, int, bytes]] = []
     group: list[tuple[int, int, bytes]] = []
@@ -276,9 +277,9 @@ def _compare_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     anchor, crowded = None, False
 
     def rows(one, other, doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
-        none = pa.nulls(len(doc), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [none if one is None else pa.array(one), none if other is None else pa.array(other), pa.array(doc),
+            [pa.array(doc * 31 + start if one is None else one),
+             pa.nulls(len(doc), pa.int64()) if other is None else pa.array(other), pa.array(doc),
              pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))], ["anchor", "block", "doc", "start", "stop"])
 
     def finished() -> Iterator[pa.RecordBatch]:
@@ -322,7 +323,12 @@ def _by_anchor(blocks: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc, start, stop) in bytes for all that occurs earlier; spans may overlap.  ``docs``: doc long, text."""
+    """(doc, start, stop) in bytes for all that occurs earlier; spans may overlap.
+
+    ``docs`` has doc long, text, and any other columns.  Texts are moved by a
+    left join of ``docs`` with all its columns.  In one query with another such
+    join on doc, Spark moves them once for both.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions([batch], "text", PORTION):
@@ -330,13 +336,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 anchor, block, doc, start, stop = cut_blocks([(t or "").encode() for t in part.column("text").to_pylist()])
                 yield first_of_each(anchor, block, names[doc], start, stop)
 
-    judged = _by_anchor(docs.mapInArrow(run, BLOCK)).checkpoint()
+    long = docs.select("doc", "text").where("octet_length(text) >= 100 AND doc IS NOT NULL")
+    judged = _by_anchor(long.mapInArrow(run, BLOCK)).checkpoint()
     unclear = (judged.where("anchor IS NOT NULL").groupBy("doc")
                .agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("blocks")))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
+            batch = batch.select(["doc", "text", "blocks"]).filter(batch.column("blocks").is_valid())
             for doc, text, blocks in zip(*[c.to_pylist() for c in batch.columns]):
                 raw = text.encode()
                 rows += [(b["anchor"], doc, b["start"], raw[b["start"]:b["stop"]]) for b in blocks]
@@ -345,14 +353,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
                     ["anchor", "doc", "start", "text"])
 
-    compared = (docs.join(unclear, "doc").select("doc", "text", "blocks")
+    compared = (docs.join(unclear, "doc", "left")
                 .mapInArrow(cut_out, "anchor long, doc long, start int, text binary")
                 .repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(_compare_texts, BLOCK).checkpoint())
-    crowds = _by_anchor(compared.where("anchor IS NOT NULL")).where("anchor IS NULL")
-    spans = [judged.where("anchor IS NULL"), compared.where("anchor IS NULL"), crowds]
-    return spans[0].select("doc", "start", "stop").union(spans[1].select("doc", "start", "stop")).union(
-        spans[2].select("doc", "start", "stop"))
+                .mapInArrow(_compare_texts, BLOCK))
+    return judged.where("anchor IS NULL").select("doc", "start", "stop").union(
+        _by_anchor(compared).where("anchor IS NULL").select("doc", "start", "stop"))
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -410,8 +416,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         rows = rows.withColumn("given", F.col("doc"))
     else:
         rows = numbered(rows).checkpoint()
-    spans = (repeated_spans(rows.select("doc", "text").where("octet_length(text) >= 100 AND doc IS NOT NULL"))
-             .groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    spans = (repeated_spans(rows).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
     def start():
         def work(batch: pa.RecordBatch) -> dict:

@@ -96,3 +96,11 @@ def test_different_texts_with_one_key(spark):
         spark.createDataFrame(texts, "doc_id int, text string")).collect()}
     assert found == {say(1, 400): (1, 400, 0), say(2, 300): (1, 300, 0), say(3, 200)[150:]: (2, 400, 350),
                      say(3, 150): (0, 150, 0), say(4, 600): (2, 600, 0)}
+
+
+def test_texts_are_moved_once(docs, capsys):
+    """The join that compares texts and the one that cuts them share one shuffle."""
+    cut = repeats.cut_repeats(docs(made_texts()))
+    cut.collect()
+    cut.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
