@@ -8,7 +8,8 @@ on the text around them, so the inside of a repeated passage gives equal
 blocks, which a join on their hashes finds.  Where a passage begins or ends,
 blocks are equal in part: they share the least hash by which they were cut.
 The texts of such blocks are brought together, and the maximal repeats of
-their suffix array show which parts occur earlier.
+their suffix array show which parts occur earlier.  The array is over stretches
+that only occur as a whole, so it is far shorter than the text.
 """
 
 from __future__ import annotations
@@ -194,48 +195,84 @@ def _compare_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield done
 
 
-def repeated_parts(slices: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, ...]:
-    """(doc, start, stop) of what occurs earlier in ``slices`` of (doc, start, text)."""
+def stretches(names: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Where strings, given by their numbers in order of place, begin a stretch that only occurs as a whole.
+
+    ``new`` is true where a string does not follow on the one before.  A
+    stretch ends where one of its strings is not always followed by the same
+    string, and begins where it is not always preceded by the same.  So every
+    maximal repeat consists of whole stretches.
+    """
+    begins, goes_on = new.copy(), ~new[1:]
+    left, right = names[:-1][goes_on], names[1:][goes_on]
+    last, first = np.zeros((2, names.max() + 1), bool)
+    last[names[np.r_[new[1:], True]]] = True
+    first[names[new]] = True
+    neighbour = np.zeros(len(last), np.int64)
+    neighbour[left] = right
+    last[left[neighbour[left] != right]] = True
+    neighbour[right] = left
+    first[right[neighbour[right] != left]] = True
+    begins[1:] |= last[names[:-1]] | first[names[1:]]
+    return np.flatnonzero(begins)
+
+
+def repeated_parts(slices: list[tuple[int, int, bytes]], salt: int = 0) -> tuple[np.ndarray, ...]:
+    """(doc, start, stop) of what occurs earlier in ``slices`` of (doc, start, text).
+
+    The suffix array is built over stretches of text that only occur as a
+    whole, not over bytes.  They are found by hashes of all strings of LEAST
+    bytes; ``salt`` changes the hashes.
+    """
     none = np.zeros(0, np.int64)
     joined = b"".join(text for _, _, text in slices)
     sizes = np.array([len(text) for _, _, text in slices])
     firsts = np.cumsum(sizes) - sizes
-    hashes = gram_hashes(np.frombuffer(joined, np.uint8), LEAST)
-    at = np.arange(len(hashes))
-    owner = np.searchsorted(firsts, at, "right") - 1
-    at = at[at + LEAST <= (firsts + sizes)[owner]]
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.flatnonzero(owner[LEAST - 1:] == owner[:len(owner) - LEAST + 1])
+    hashes = gram_hashes(np.frombuffer(joined, np.uint8) ^ np.uint8(salt), LEAST)[at]
     # Strings that occur once need no suffix array.
-    _, inverse, counts = np.unique(hashes[at], return_inverse=True, return_counts=True)
-    at = at[counts[inverse] > 1]
+    _, names, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    again = counts[names] > 1
+    at, names = at[again], names[again]
     if not len(at):
         return none, none, none
-    owner = np.searchsorted(firsts, at, "right") - 1
-    new = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (np.diff(owner) != 0)])
-    runs = list(zip(at[new].tolist(), (at[np.r_[new[1:], len(at)] - 1] + LEAST).tolist()))
-    raw = np.frombuffer(joined, np.uint8)
-    text = np.concatenate([np.r_[raw[a:b].astype(np.int64), 256 + i] for i, (a, b) in enumerate(runs)])
-    lengths = np.array([b - a + 1 for a, b in runs])
-    run_of = np.repeat(np.arange(len(runs)), lengths)
-    source = np.arange(len(text)) - (np.cumsum(lengths) - lengths)[run_of] + np.array([a for a, _ in runs])[run_of]
-    part = owner[new][run_of]
-    docs, starts = np.array([s[0] for s in slices]), np.array([s[1] for s in slices])
-    doc, place = docs[part], starts[part] + source - firsts[part]
-    found = [(none, none, none)]
-    judged: list[tuple[int, int, int]] = []  # stretches of the suffix array, each with its earliest occurrence
-    for length, first, starts in maximal_repeats(text, LEAST):
+    new = np.r_[True, (np.diff(at) != 1) | (np.diff(owner[at]) != 0)]
+    begins = stretches(names, new)
+    first, stop = at[begins], at[np.r_[begins[1:], len(at)] - 1] + LEAST
+    texts: dict[int, bytes] = {}
+    for name, a, b in zip(names[begins].tolist(), first.tolist(), stop.tolist()):
+        if texts.setdefault(name, joined[a:b]) != joined[a:b]:  # different strings share a hash
+            return repeated_parts(slices, salt + 1)
+    # Stretches that follow on each other stand side by side, with a value of its own after the last.
+    spot = np.arange(len(begins)) + np.cumsum(new)[begins] - 1
+    text = np.arange(spot[-1] + 2) + len(counts)
+    text[spot] = names[begins]
+    part = owner[first]
+    docs, doc = np.unique([s[0] for s in slices], return_inverse=True)
+    shift = (doc << 32) + np.array([s[1] for s in slices]) - firsts  # places are ordered by document, then by byte
+    place, end = np.zeros((2, len(text)), np.int64)
+    place[spot], end[spot] = first + shift[part], stop + shift[part]
+    found, lengths = [], []
+    judged: list[tuple[int, int, int]] = []  # ranges of the suffix array, each with its earliest occurrence
+    for length, first, starts in maximal_repeats(text, 1):
         # Of repeats inside this one only the earliest is left; the others go already, over more bytes.
-        group, end = [], len(starts)
-        while judged and judged[-1][0] >= first:
-            a, b, earliest = judged.pop()
-            group += [starts[b - first:end], [earliest]]
-            end = a - first
-        group = np.concatenate([*group, starts[:end]])
-        d, p = doc[group], place[group]
-        least = np.lexsort((p, d))[0]
-        later = (d > d[least]) | (p > p[least])
-        found.append((d[later], p[later], p[later] + length))
+        group, rest = starts, len(starts)
+        if judged and judged[-1][0] >= first:
+            parts = []
+            while judged and judged[-1][0] >= first:
+                a, b, earliest = judged.pop()
+                parts += [starts[b - first:rest], [earliest]]
+                rest = a - first
+            group = np.concatenate([*parts, starts[:rest]])
+        places = place[group]
+        least = places.argmin()
+        found.append(group[places > places[least]])
+        lengths.append(length)
         judged.append((first, first + len(starts), int(group[least])))
-    return joined_spans(*map(np.concatenate, zip(*found)))
+    later = np.concatenate([np.zeros(0, np.int64), *found])
+    last = later + np.repeat(np.array(lengths, np.int64), list(map(len, found))) - 1
+    return joined_spans(docs[place[later] >> 32], place[later] & 0xFFFFFFFF, end[last] & 0xFFFFFFFF)
 
 
 def compare_strings(crowd: list[tuple[int, int, bytes]]) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:

@@ -76,6 +76,30 @@ def test_matches_brute_force(docs, monkeypatch, crowd):
             assert len(rows[i].text.encode()) >= len(kept)
 
 
+def test_suffix_arrays_do_not_grow_with_the_length_of_passages(monkeypatch):
+    sizes = []
+    search = suffixes.suffix_array
+    monkeypatch.setattr(suffixes, "suffix_array", lambda text: sizes.append(len(text)) or search(text))
+    raw = random.Random(4).randbytes(9000)
+    slices = [(5, 10, raw), (3, 0, raw[2000:8000]), (9, 7, b"-" + raw[:4000])]
+    found = [x.tolist() for x in repeats.repeated_parts(slices)]
+    assert found == [[5, 9], [2010, 8], [8010, 4008]]
+    assert max(sizes) < 20
+
+
+def test_different_strings_with_one_hash(monkeypatch):
+    hashes, calls = repeats.gram_hashes, []
+
+    def poor_at_first(text, size):
+        calls.append(size)
+        return hashes(text, size) & np.uint64(7 if len(calls) == 1 else 2**64 - 1)
+
+    monkeypatch.setattr(repeats, "gram_hashes", poor_at_first)
+    raw = random.Random(4).randbytes(900)
+    assert [x.tolist() for x in repeats.repeated_parts([(1, 0, raw), (2, 0, raw[300:500])])] == [[2], [0], [200]]
+    assert len(calls) == 2
+
+
 def test_empty_table(docs):
     assert repeats.cut_repeats(docs([])).collect() == []
 
