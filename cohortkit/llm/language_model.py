@@ -62,16 +62,15 @@ class Outputs(dict):
         self.known = {e: (i + 1) * SLOTS for i, e in enumerate(endings)}
         self.listed = listed
 
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > COUNTED:
+            self.clear()
+            self.update(self.listed)
+        code = self[word] = self.known.get(ending(word), 0)
+        return code
+
     def of(self, words: list[bytes]) -> np.ndarray:
-        found = list(map(self.get, words))
-        if None in found:
-            if len(self) > COUNTED:
-                self.clear()
-                self.update(self.listed)
-            for word in {w for w in words if w not in self}:
-                self[word] = self.known.get(ending(word), 0)
-            found = list(map(self.get, words))
-        return np.array(found, np.int32)
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
 def list_words(endings: list[bytes], common: dict[bytes, int]) -> dict[bytes, int]:
@@ -195,15 +194,19 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             found = [words_of(t) for t in batch.column("text").to_pylist()]
             ids = list(map(outputs.of, found))
             scores = network.score(Steps(ids, CLASSES, SLOTS, SCORED_LANES), len(ids)) / log(10)
-            logs, known, rare = [], [], []
+            logs, known, rare, times, ends = [], [], [], [], [0]
             for words in found:
                 values = list(map(logs_of.get, words))
                 others = Counter([w for w, x in zip(words, values) if x is None]) if None in values else {}
                 logs.append(sum(filter(None, values)))
                 known.append(len(words) - sum(others.values()))
-                rare.append([{"word": w, "times": k} for w, k in others.items()])
+                rare += others
+                times += others.values()
+                ends.append(len(rare))
             return {"key": batch.column("key"), "held_out": batch.column("held_out"), "n_tokens": list(map(len, found)),
-                    "n_common": known, "logs": logs, "rare": rare,
+                    "n_common": known, "logs": logs, "rare": pa.ListArray.from_arrays(
+                        pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                            [pa.array(rare, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])),
                     "outputs": [float(s - shares[i].sum()) for s, i in zip(scores, ids)]}
         return work
 

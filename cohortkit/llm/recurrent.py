@@ -11,6 +11,8 @@ import numpy as np
 HIDDEN = 16
 WINDOW = 16  # steps between updates, through which errors are carried back
 RATE = 0.01
+KEPT = 31_000_000  # bytes; the C library takes no notice of more than 32 MB
+ROWS = 256  # words whose scores of all classes are held at once: small enough for the processor's cache
 
 
 def lanes(lengths: np.ndarray, most: int) -> list[list[int]]:
@@ -87,31 +89,40 @@ class Network:
         self.flat = weights.astype(np.float32)
         self.first, self.second = np.zeros_like(self.flat), np.zeros_like(self.flat)
         self.updates = 0
+        # Once a block of this size is freed, the C library keeps the memory of freed arrays for the next ones, instead
+        # of getting it from the system for every array.
+        np.empty(KEPT, np.uint8)
 
     def parts(self, flat: np.ndarray) -> list[np.ndarray]:
         return [x.reshape(s) for x, s in zip(np.split(flat, self.cuts), self.shapes)]
 
     def run(self, steps: Steps, start: int, stop: int, state: np.ndarray) -> list[tuple[np.ndarray, ...]]:
         """For every step the state before it, what the way back needs, and the new state."""
-        by_class, by_state = self.parts(self.flat)[:2]
-        trace = []
+        # One gate lies after the other, so that each is worked on in one piece.  sigmoid(x) is (tanh(x / 2) + 1) / 2.
+        by_class, by_state = (x.reshape(-1, 3, HIDDEN).transpose(1, 0, 2).copy() for x in self.parts(self.flat)[:2])
+        by_class[:2] *= 0.5
+        by_state[:2] *= 0.5
+        given = by_class.take(steps.seen[steps.span(start, stop)], axis=1)
+        trace, done = [], 0
         for t in range(start, stop):
             at = steps.span(t, t + 1)
-            before = state[:at.stop - at.start] * steps.goes_on[at]
-            given, kept = by_class[steps.seen[at]], before @ by_state
-            gates = given[:, :2 * HIDDEN] + kept[:, :2 * HIDDEN]
-            gates *= 0.5
-            np.tanh(gates, out=gates)
-            gates *= 0.5
-            gates += 0.5
-            keep, read, heard = gates[:, :HIDDEN], gates[:, HIDDEN:], kept[:, 2 * HIDDEN:]
+            n = at.stop - at.start
+            before = state[:n] * steps.goes_on[at]
+            gates = before @ by_state
+            both = gates[:2]
+            both += given[:2, done:done + n]
+            np.tanh(both, out=both)
+            both *= 0.5
+            both += 0.5
+            keep, read, heard = gates
             new = read * heard
-            new += given[:, 2 * HIDDEN:]
+            new += given[2, done:done + n]
             np.tanh(new, out=new)
-            change = before - new
-            state = keep * change
+            state = before - new
+            state *= keep
             state += new
-            trace.append((before, heard, keep, read, new, change, state))
+            trace.append((before, gates, new, state))
+            done += n
         return trace
 
     def class_scores(self, states: np.ndarray) -> np.ndarray:
@@ -123,9 +134,11 @@ class Network:
     def word_scores(self, states: np.ndarray, classes: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Scores of the words within each row's class; rows are sorted by class, with ``edges`` between them."""
         *_, out, bias = self.parts(self.flat)
-        scores = bias[classes]
-        for c in np.flatnonzero(np.diff(edges)).tolist():
-            scores[edges[c]:edges[c + 1]] += states[edges[c]:edges[c + 1]] @ out[c]
+        scores = np.empty((len(states), bias.shape[1]), states.dtype)
+        met = np.flatnonzero(np.diff(edges))
+        for c, i, j in zip(met.tolist(), edges[met].tolist(), edges[met + 1].tolist()):
+            np.matmul(states[i:j], out[c], out=scores[i:j])
+        scores += bias[classes]
         return scores
 
     def grouped(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,49 +149,64 @@ class Network:
         """Of the mean negative log-probability over the steps of ``trace``."""
         flat = np.zeros_like(self.flat)
         d_class, d_state, d_out, d_bias, d_words, d_word_bias = self.parts(flat)
-        _, by_state, out, _, by_word, _ = self.parts(self.flat)
-        states = np.concatenate([x[-1] for x in trace])
+        _, by_state, out, bias, by_word, _ = self.parts(self.flat)
+        before, new, states = (np.concatenate([x[i] for x in trace]) for i in (0, 2, 3))
+        keep, read, heard = np.concatenate([x[1] for x in trace], axis=1)
         span = steps.span(start, start + len(trace))
-        classes, seen = steps.classes[span], steps.seen[span]
-        wrong = share_error(self.class_scores(states), classes)
-        d_out += states.T @ wrong
-        d_bias += wrong.sum(axis=0)
-        back = wrong @ out.T
+        classes, seen, n = steps.classes[span], steps.seen[span], len(states)
         order, edges = self.grouped(classes)
-        sorted_states = states[order]
-        wrong = share_error(self.word_scores(sorted_states, classes[order], edges), steps.slots[span][order])
-        from_words = np.empty_like(back)
+        sorted_states, sorted_classes = states[order], classes[order]
         met = np.flatnonzero(np.diff(edges))
+
+        # The scores of all classes are the largest array, so biases and sums are applied to what it is multiplied with.
+        from_all = np.empty_like(states)
+        by_bias = np.exp(bias)
+        back_out = out.T * by_bias[:, None]
+        for i in range(0, n, ROWS):
+            some = sorted_states[i:i + ROWS]
+            scores = some @ out
+            np.exp(scores, out=scores)
+            part = 1 / (n * (scores @ by_bias))
+            d_out += (some * part[:, None]).T @ scores
+            d_bias += part @ scores
+            from_all[i:i + ROWS] = (scores @ back_out) * part[:, None]
+        d_out *= by_bias
+        d_bias *= by_bias
+        d_out[:, met] -= np.add.reduceat(sorted_states, edges[met], axis=0).T / n
+        d_bias -= np.diff(edges) / n
+        from_all -= (out.T / n)[sorted_classes]
+
+        wrong = share_error(self.word_scores(sorted_states, sorted_classes, edges), steps.slots[span][order])
+        from_words = np.empty_like(states)
         d_word_bias[met] = np.add.reduceat(wrong, edges[met], axis=0)
-        for c in met.tolist():
-            at = slice(edges[c], edges[c + 1])
-            d_words[c] = sorted_states[at].T @ wrong[at]
-            from_words[at] = wrong[at] @ by_word[c].T
-        back[order] += from_words
-        given = np.empty((len(back), 3 * HIDDEN), back.dtype)
-        kept = np.empty_like(given)
-        later = back[:0]
-        end = len(back)
-        for i in range(len(trace) - 1, -1, -1):
-            before, heard, keep, read, new, change, state = trace[i]
+        for c, i, j in zip(met.tolist(), edges[met].tolist(), edges[met + 1].tolist()):
+            np.matmul(sorted_states[i:j].T, wrong[i:j], out=d_words[c])
+            np.matmul(wrong[i:j], by_word[c].T, out=from_words[i:j])
+        back = np.empty_like(states)
+        back[order] = from_all + from_words
+
+        # By how much an error of the new state counts for what goes into the gates, from the class and from the state.
+        by_keep = (before - new) * keep * (1 - keep)
+        by_new = (1 - keep) * (1 - new * new)
+        by_heard = by_new * read
+        by_read = by_heard * heard * (1 - read)
+        goes_on = steps.goes_on[span]
+        kept = np.stack([by_keep, by_read, by_heard], axis=1)
+        kept *= goes_on[:, None]
+        keep = keep * goes_on
+        later, end = back[:0], n
+        for *_, state in reversed(trace):
             at = slice(end - len(state), end)
-            end -= len(state)
-            now, by_gate = back[at], given[at]
+            end = at.start
+            now = back[at]
             now[:len(later)] += later
-            through = now * keep
-            by_gate[:, :HIDDEN] = through * change * (1 - keep)
-            inner = by_gate[:, 2 * HIDDEN:]
-            np.multiply(now - through, 1 - new * new, out=inner)
-            from_state = inner * read
-            by_gate[:, HIDDEN:2 * HIDDEN] = from_state * heard * (1 - read)
-            kept[at, :2 * HIDDEN] = by_gate[:, :2 * HIDDEN]
-            kept[at, 2 * HIDDEN:] = from_state
-            later = kept[at] @ by_state.T
-            later += through
-            later *= steps.goes_on[steps.span(start + i, start + i + 1)]
-        d_state += np.concatenate([x[0] for x in trace]).T @ kept
+            kept[at] *= now[:, None]
+            later = kept[at].reshape(len(now), -1) @ by_state.T
+            later += now * keep[at]
+        d_state += before.T @ kept.reshape(n, -1)
         order = np.argsort(seen, kind="stable")
         first = np.flatnonzero(np.r_[True, np.diff(seen[order]) != 0])
+        given = np.concatenate([by_keep * back, by_read * back, by_new * back], axis=1)
         d_class[seen[order][first]] = np.add.reduceat(given[order], first, axis=0)
         return flat
 
@@ -206,7 +234,8 @@ class Network:
             span = steps.span(start, stop)
             order, edges = self.grouped(steps.classes[span])
             states, classes = np.concatenate([x[-1] for x in trace])[order], steps.classes[span][order]
-            found = log_share(self.class_scores(states), classes)
+            found = np.concatenate([log_share(self.class_scores(states[i:i + ROWS]), classes[i:i + ROWS])
+                                    for i in range(0, len(states), ROWS)])
             found += log_share(self.word_scores(states, classes, edges), steps.slots[span][order])
             total += np.bincount(steps.owner[span][order], found, texts)
         return total

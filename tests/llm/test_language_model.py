@@ -57,6 +57,18 @@ def test_gradient():
         assert slope[i] == pytest.approx((up - down) / 2e-5, abs=1e-6)
 
 
+def test_scores_of_all_classes_in_portions(monkeypatch):
+    rng = np.random.default_rng(7)
+    steps = recurrent.Steps([rng.integers(0, 15, n) for n in (40, 3, 17, 1, 22)], 5, 3, 3)
+    network, found = random_network(5, 3), []
+    for rows in (4, 1000):
+        monkeypatch.setattr(recurrent, "ROWS", rows)
+        trace = network.run(steps, 0, len(steps), np.zeros((3, recurrent.HIDDEN), np.float32))
+        found.append((network.gradient(steps, trace, 0), network.score(steps, 5)))
+    assert found[0][0] == pytest.approx(found[1][0], abs=1e-6)
+    assert found[0][1] == pytest.approx(found[1][1], rel=1e-5)
+
+
 def test_lanes_give_the_scores_of_single_words():
     rng = np.random.default_rng(3)
     texts = [rng.integers(0, 15, n) for n in (140, 3, 17, 1, 22)]
