@@ -13,12 +13,13 @@ training documents, and the weights of all tasks are averaged.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 from math import log, log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,6 @@ SLOTS = 32  # outputs for the words of a class; the first stands for all words w
 UNUSED = -30.0  # log-probability of an output that no word has
 ROUNDS = 4
 COMMON = 100_000  # most frequent words, whose counts every task holds; the others are joined
-COUNTED = 600_000  # different words that a task counts before it hands them on
 LEARNT_LANES, SCORED_LANES = 256, 256
 STRETCH = 500  # words
 READ_AT_ONCE = 12_000_000  # bytes of text
@@ -50,33 +50,63 @@ def ending(word: bytes) -> bytes:
     return bare[-3:] + b" " + word[len(bare):len(bare) + 1] if word else END
 
 
-class Outputs(dict):
-    """``class * SLOTS + slot`` of each word; those met are remembered.
+def read_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Words of many texts as ``words_of`` gives them.
+
+    Returns the different words, the number of each text's words in them, text
+    after text, and where each text starts among these, with the end of the last.
+    """
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts.fill_null("")))
+    # What follows the last space is empty, as is an empty text: that is the end.
+    closed = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(texts, "", " "))
+    split = pc.ascii_split_whitespace(closed)
+    words = split.flatten().dictionary_encode()
+    return words.dictionary.cast(pa.binary()), words.indices.to_numpy(), split.offsets.to_numpy()
+
+
+def ending_numbers(words: pa.Array) -> np.ndarray:
+    """A number for each word, the same for words of the same ``ending``."""
+    edges = np.frombuffer(words.buffers()[1], np.int32)[words.offset:][:len(words) + 1].astype(np.int64)
+    read = np.frombuffer(words.buffers()[2] or b"", np.uint8)[:edges[-1]]
+    read = np.concatenate([read, np.zeros(3, np.uint8)])  # so that no place looked at is outside
+    bare = np.ones(256, bool)
+    bare[list(MARKS)] = False
+    # The last byte that is no mark, up to each byte.
+    last = np.maximum.accumulate(np.where(bare[read], np.arange(len(read), dtype=np.int32), -1))
+    start, stop = edges[:-1], edges[1:]
+    end = np.where(stop > start, np.maximum(last[stop - 1] + 1, start), start)
+    number = np.where(end < stop, read[end] + np.int64(1), 0)
+    for i in (1, 2, 3):
+        number = number * 257 + np.where(end - i >= start, read[end - i] + np.int64(1), 0)
+    return number
+
+
+class Outputs:
+    """``class * SLOTS + slot`` of words.
 
     ``listed`` has the words with an output of their own.  Class 0 takes all
     endings that are not listed.
     """
 
     def __init__(self, endings: list[bytes], listed: dict[bytes, int]):
-        super().__init__(listed)
-        self.known = {e: (i + 1) * SLOTS for i, e in enumerate(endings)}
-        self.listed = listed
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > COUNTED:
-            self.clear()
-            self.update(self.listed)
-        code = self[word] = self.known.get(ending(word), 0)
-        return code
+        # An ending without the space before its mark is a word with this ending.
+        numbers = ending_numbers(pa.array([e.replace(b" ", b"") for e in endings], pa.binary()))
+        order = np.argsort(numbers)
+        self.numbers, self.classes = np.append(numbers[order], -1), np.append(order + 1, 0).astype(np.int32)
+        self.listed, self.codes = pa.array(list(listed), pa.binary()), np.array([*listed.values(), 0], np.int32)
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+    def of(self, words: pa.Array) -> np.ndarray:
+        numbers = ending_numbers(words)
+        at = np.searchsorted(self.numbers[:-1], numbers)
+        codes = np.where(self.numbers[at] == numbers, self.classes[at], 0) * np.int32(SLOTS)
+        own = pc.index_in(words, self.listed).fill_null(-1).to_numpy()
+        return np.where(own >= 0, self.codes[own], codes)
 
 
 def list_words(endings: list[bytes], common: dict[bytes, int]) -> dict[bytes, int]:
     """Outputs for the most frequent words of each class; ``common`` has words by falling count."""
     classes, used, listed = Outputs(endings, {}), [1] * CLASSES, {}
-    for word, code in zip(common, classes.of(list(common)).tolist()):
+    for word, code in zip(common, classes.of(pa.array(list(common), pa.binary())).tolist()):
         c = code // SLOTS
         if used[c] < SLOTS:
             listed[word] = code + used[c]
@@ -87,18 +117,9 @@ def list_words(endings: list[bytes], common: dict[bytes, int]) -> dict[bytes, in
 def count_words(docs: DataFrame) -> DataFrame:
     """(word binary, n) over the texts of ``docs``, their ends included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()),
-                                               pa.array(list(counts.values()), pa.int64())], ["word", "n"])
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                counts.update(words_of(text))
-                if len(counts) > COUNTED:
-                    yield counted()
-                    counts.clear()
-        yield counted()
+        for part in portions(batches, "text", READ_AT_ONCE):
+            words, numbers, _ = read_words(part.column("text"))
+            yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(numbers, minlength=len(words)))], ["word", "n"])
 
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -120,11 +141,12 @@ def train(docs: DataFrame, endings: list[bytes], listed: dict[bytes, int], first
         outputs, network, read = Outputs(endings, listed), Network(CLASSES, SLOTS, first), 0
         for batch in batches:
             for part in portions([batch], "text", READ_AT_ONCE):
-                texts = [outputs.of(words_of(t)) for t in part.column("text").to_pylist()]
+                words, numbers, starts = read_words(part.column("text"))
+                codes = outputs.of(words)[numbers]
                 # Long texts are learnt in stretches, so that all lanes are busy.
-                network.learn(Steps([t[i:i + STRETCH] for t in texts for i in range(0, len(t), STRETCH)],
-                                    CLASSES, SLOTS, LEARNT_LANES))
-                read += sum(map(len, texts))
+                network.learn(Steps([codes[i:min(i + STRETCH, stop)] for start, stop in pairwise(starts.tolist())
+                                     for i in range(start, stop, STRETCH)], CLASSES, SLOTS, LEARNT_LANES))
+                read += len(codes)
         if read:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(len(first), dtype=np.int32)), pa.array(network.flat.astype(np.float64) * read),
@@ -185,29 +207,29 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         weights = train(training.where(part), endings, listed, weights)
     # A word's own count has no part in the score if it has its own output; the others share theirs by count.
     shares = np.log10(np.maximum(weight, 0.5)).ravel()
-    logs_of = {word: log10(k + 0.5) for word, k in common.items()}
+    common_words = pa.array(list(common), pa.binary())
+    common_logs = np.array([*(log10(k + 0.5) for k in common.values()), 0.0])  # 0 for words that are not common
 
     def start():
         outputs, network = Outputs(endings, listed), Network(CLASSES, SLOTS, weights)
 
         def work(batch: pa.RecordBatch) -> dict:
-            found = [words_of(t) for t in batch.column("text").to_pylist()]
-            ids = list(map(outputs.of, found))
-            scores = network.score(Steps(ids, CLASSES, SLOTS, SCORED_LANES), len(ids)) / log(10)
-            logs, known, rare, times, ends = [], [], [], [], [0]
-            for words in found:
-                values = list(map(logs_of.get, words))
-                others = Counter([w for w, x in zip(words, values) if x is None]) if None in values else {}
-                logs.append(sum(filter(None, values)))
-                known.append(len(words) - sum(others.values()))
-                rare += others
-                times += others.values()
-                ends.append(len(rare))
-            return {"key": batch.column("key"), "held_out": batch.column("held_out"), "n_tokens": list(map(len, found)),
-                    "n_common": known, "logs": logs, "rare": pa.ListArray.from_arrays(
-                        pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
-                            [pa.array(rare, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])),
-                    "outputs": [float(s - shares[i].sum()) for s, i in zip(scores, ids)]}
+            words, numbers, starts = read_words(batch.column("text"))
+            lengths = np.diff(starts)
+            codes = outputs.of(words)[numbers]
+            scores = network.score(Steps(np.split(codes, starts[1:-1]), CLASSES, SLOTS, SCORED_LANES), len(lengths))
+            of_common = pc.index_in(words, common_words).fill_null(-1).to_numpy()
+            # Each text's words that are not common, with how often they occur in it.
+            at = np.flatnonzero((of_common < 0)[numbers])
+            text = np.repeat(np.arange(len(lengths)), lengths)[at]
+            met, times = np.unique(text * len(words) + numbers[at], return_counts=True)
+            rare = pa.StructArray.from_arrays([words.take(pa.array(met % len(words))), pa.array(times)], ["word", "times"])
+            ends = np.searchsorted(met, np.arange(len(lengths) + 1) * len(words))
+            return {"key": batch.column("key"), "held_out": batch.column("held_out"), "n_tokens": lengths,
+                    "n_common": lengths - np.bincount(text, minlength=len(lengths)),
+                    "logs": np.add.reduceat(common_logs[of_common][numbers], starts[:-1]),
+                    "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare),
+                    "outputs": scores / log(10) - np.add.reduceat(shares[codes], starts[:-1])}
         return work
 
     read = map_portions(docs, "text", f"key {kind}, held_out boolean, n_tokens long, n_common long, logs double, "

@@ -82,10 +82,10 @@ class Network:
         self.shapes = [(classes + 1, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN, classes), (classes,),
                        (classes, HIDDEN, slots), (classes, slots)]
         sizes = [int(np.prod(s)) for s in self.shapes]
-        self.cuts = np.cumsum(sizes)[:-1]
+        self.cuts = [0, *np.cumsum(sizes).tolist()]
         if weights is None:
             weights = np.random.default_rng(17).normal(0, 0.2, sum(sizes))
-            weights[self.cuts[3]:] = 0  # at first the words of a class do not depend on the state
+            weights[self.cuts[4]:] = 0  # at first the words of a class do not depend on the state
         self.flat = weights.astype(np.float32)
         self.first, self.second = np.zeros_like(self.flat), np.zeros_like(self.flat)
         self.updates = 0
@@ -94,7 +94,7 @@ class Network:
         np.empty(KEPT, np.uint8)
 
     def parts(self, flat: np.ndarray) -> list[np.ndarray]:
-        return [x.reshape(s) for x, s in zip(np.split(flat, self.cuts), self.shapes)]
+        return [flat[i:j].reshape(s) for i, j, s in zip(self.cuts, self.cuts[1:], self.shapes)]
 
     def run(self, steps: Steps, start: int, stop: int, state: np.ndarray) -> list[tuple[np.ndarray, ...]]:
         """For every step the state before it, what the way back needs, and the new state."""

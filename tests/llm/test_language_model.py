@@ -8,6 +8,7 @@ from math import log10
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from cohortkit.llm import language_model, recurrent
 from cohortkit.llm.language_model import score_documents
@@ -83,6 +84,24 @@ def test_a_long_text_takes_no_room_in_other_lanes():
     assert len(steps.classes) == len(steps.owner) == 350_000
 
 
+def test_words_and_endings_of_many_texts_at_once():
+    rng = random.Random(8)
+    pieces = ["a", "B", "É", "ß", "一", "ing", ".", "$$$", "'", "-", " ", "  ", "\n", "\t\x0b", "\x1c", "\xa0", "\x00"]
+    texts = [None, "", " ", "...", *["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(3000)], "x ."]
+    words, numbers, starts = language_model.read_words(pa.array(["cut off", *texts]).slice(1))
+    found = [words[i].as_py() for i in numbers]
+    assert [found[i:j] for i, j in zip(starts, starts[1:])] == [language_model.words_of(t) for t in texts]
+    assert len(set(words.to_pylist())) == len(words)
+    endings = list(map(language_model.ending, words.to_pylist()))
+    pairs = set(zip(endings, language_model.ending_numbers(words).tolist()))
+    assert len(pairs) == len(set(endings)) == len({number for _, number in pairs})
+
+    known = sorted(set(endings))[:100]
+    codes = language_model.Outputs(known, {b"...": 77}).of(words)
+    classes = {e: (i + 1) * language_model.SLOTS for i, e in enumerate(known)}
+    assert codes.tolist() == [77 if w == b"..." else classes.get(e, 0) for w, e in zip(words.to_pylist(), endings)]
+
+
 def test_score_is_the_product_over_words(docs, monkeypatch):
     trained = []
 
