@@ -1,6 +1,6 @@
 """Byte-level BPE by rank-synchronous merging of ragged numpy arrays.
 
-Texts are cut at spaces into words, which repeat a lot.  The words not met
+Texts are cut before spaces into words, which repeat a lot.  The words not met
 before are cut into pre-tokens, and all their pre-tokens are merged together:
 in every round each sequence applies its own lowest-ranked pair, at all places
 where that pair stands.  A pair that a merge creates always ranks after the
@@ -10,16 +10,24 @@ merge, so this gives the same symbols as merging one pair at a time.
 from __future__ import annotations
 
 import json
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 # How byte-level BPE vocabularies of this family cut a text into pre-tokens.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WIDE_SPACE = r"\s\s"
+
+# First bytes of characters that are surely visible.  A space before a visible character always starts a pre-token.
+VISIBLE = np.zeros(256, bool)
+VISIBLE[33:128] = VISIBLE[0xC3:] = True
+VISIBLE[0xE1:0xE4] = False  # some of these characters are spaces
 
 NO_RANK = np.int32(2**31 - 1)
 REMEMBERED = 400_000  # words
+REMEMBERED_BYTES = 50_000_000  # of these words; a text without spaces is one word
 MERGED_AT_ONCE = 200_000  # words in one ragged array
 
 
@@ -127,10 +135,12 @@ class Encoder:
     def __init__(self, table: MergeTable):
         self.table = table
         self.pre_token = regex.compile(PRE_TOKEN)
-        self.wide_space = regex.compile(WIDE_SPACE)
         self.special = regex.compile("|".join(map(regex.escape, table.special))) if table.special else None
-        self.spaced: dict[str, bytes] = {}  # ids of a space and the word
-        self.bare: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = pa.array([], pa.string())
+        self.symbols, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)  # ids of the words, one after the other
 
     def stretches(self, text: str) -> list[str | int]:
         """The text around its special tokens, and the ids of these."""
@@ -141,71 +151,63 @@ class Encoder:
             at = m.end()
         return [*found, text[at:]] if at else [text]
 
-    def _merged(self, text: str, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Symbols of ``text``, their byte offsets, and the byte offset of each character."""
-        raw = text.encode()
-        starts = np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)
-        starts = np.append(starts, len(raw))
-        ends = np.cumsum(np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens)))
-        return *merge_all(self.table, raw, starts[ends]), starts
-
-    def _remember(self, known: dict[str, bytes], words: list[str], sizes: np.ndarray,
-                  merged: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
-        symbols, at, starts = merged
-        cuts = [0, *(np.searchsorted(at, starts[np.cumsum(sizes)]) * 4).tolist()]
-        ids = symbols.astype("<u4").tobytes()
-        known.update(zip(words, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
-
-    def _learn(self, words: set[str], firsts: set[str]) -> None:
-        if "" in words:  # a space at the end
-            self.spaced[""] = self.ids(" ")
-        new = [w for w in words if w]
-        for i in range(0, len(new), MERGED_AT_ONCE):
-            some = new[i:i + MERGED_AT_ONCE]
-            # A space before a visible character always starts a pre-token: these words are cut as one text.
-            text = " " + " ".join(some)
-            sizes = np.fromiter(map(len, some), np.int64, len(some)) + 1
-            self._remember(self.spaced, some, sizes, self._merged(text, self.pre_token.findall(text)))
-        if some := list(firsts):
-            sizes = np.fromiter(map(len, some), np.int64, len(some))
-            self._remember(self.bare, some, sizes,
-                           self._merged("".join(some), [t for w in some for t in self.pre_token.findall(w)]))
-
-    def ids(self, text: str) -> bytes:
-        """Ids of a text without special tokens, nothing remembered."""
-        return self._merged(text, self.pre_token.findall(text))[0].astype("<u4").tobytes()
+    def _learn(self, words: pa.Array, spaced: int) -> None:
+        """Remember new words.  The first ``spaced`` start with a space and a visible character."""
+        _, edges, data = words.buffers()
+        edges = np.frombuffer(edges, np.int32)
+        symbols, ends = [self.symbols], [self.ends]
+        for first, last in ((0, spaced), (spaced, len(words))):
+            for i in range(first, last, MERGED_AT_ONCE):
+                j = min(i + MERGED_AT_ONCE, last)
+                raw = data[edges[i]:edges[j]].to_pybytes()
+                if i < spaced:  # these can be cut as one text
+                    pre_tokens = self.pre_token.findall(raw.decode())
+                else:
+                    pre_tokens = [t for w in words[i:j].to_pylist() for t in self.pre_token.findall(w)]
+                starts = np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)  # of characters
+                cuts = np.cumsum(np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens)))
+                merged, at = merge_all(self.table, raw, np.append(starts, len(raw))[cuts])
+                symbols.append(merged.astype("<u4"))
+                ends.append(np.searchsorted(at, edges[i + 1:j + 1] - edges[i]) + ends[-1][-1])
+        self.words = pa.concat_arrays([self.words, words])
+        self.symbols, self.ends = np.concatenate(symbols), np.concatenate(ends)
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """Where different words are among those remembered; new ones are learnt."""
+        if len(self.words) > REMEMBERED or self.words.nbytes > REMEMBERED_BYTES:
+            self.forget()
+        found = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(found < 0)
+        if len(new):
+            _, edges, data = words.buffers()
+            edges, raw = np.frombuffer(edges, np.int32), np.frombuffer(data, np.uint8)
+            at, size = edges[new], edges[new + 1] - edges[new]
+            spaced = (size > 1) & (raw[at] == 32) & VISIBLE[raw[at + (size > 1)]]
+            new = np.concatenate([new[spaced], new[~spaced]])
+            found[new] = np.arange(len(new)) + len(self.words)
+            self._learn(words.take(pa.array(new)), int(spaced.sum()))
+        return found
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts without special tokens."""
+        _, edges, data = pa.array(texts, pa.string()).buffers()
+        edges = np.frombuffer(edges, np.int32)[:len(texts) + 1]
+        raw = np.frombuffer(data or b"", np.uint8)[:edges[-1]]
+        begins = np.ones(len(raw) + 1, bool)  # whether a word begins at a byte
+        begins[:-2] = (raw[:-1] == 32) & VISIBLE[raw[1:]]
+        begins[np.maximum(edges - 1, 0)] = False  # the character after the last space is another text's
+        begins[edges] = True
+        starts = np.flatnonzero(begins).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data).dictionary_encode()
+        met = self._numbers(words.dictionary)[words.indices.to_numpy()]
+        sizes = np.diff(self.ends)[met]
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.symbols[np.repeat(self.ends[met] - before[:-1], sizes) + np.arange(before[-1])].tobytes()
+        cuts = (before[np.searchsorted(starts, edges)] * 4).tolist()
+        return [ids[i:j] for i, j in pairwise(cuts)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.spaced) > REMEMBERED:
-            self.spaced.clear()
-        if len(self.bare) > REMEMBERED // 10:
-            self.bare.clear()
-        plan: list[list[bytes | list[str]]] = []
-        words: set[str] = set()
-        firsts: set[str] = set()
-        for text in texts:
-            steps: list[bytes | list[str]] = []
-            for part in self.stretches(text):
-                if isinstance(part, int):
-                    steps.append(part.to_bytes(4, "little"))
-                elif self.wide_space.search(part):
-                    steps.append(self.ids(part))
-                else:
-                    first, *rest = part.split(" ")
-                    firsts.add(first)
-                    words.update(rest)
-                    steps += [[first], rest]
-            plan.append(steps)
-        self._learn(words.difference(self.spaced), firsts.difference(self.bare))
-        out = []
-        for steps in plan:
-            ids: list[bytes] = []
-            known = self.spaced
-            for step in steps:
-                if isinstance(step, bytes):
-                    ids.append(step)
-                else:  # the first word of a stretch, then the others
-                    known = self.bare if known is self.spaced else self.spaced
-                    ids += map(known.__getitem__, step)
-            out.append(b"".join(ids))
-        return out
+        found = list(map(self.stretches, texts))
+        ids = iter(self._encode([part for parts in found for part in parts if isinstance(part, str)]))
+        return [b"".join([next(ids) if isinstance(part, str) else part.to_bytes(4, "little") for part in parts])
+                for parts in found]

@@ -26,6 +26,19 @@ def test_ids_equal_the_library(vocabulary):
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == [e.ids for e in expected]
 
 
+def test_only_new_words_are_merged(vocabulary, monkeypatch):
+    merged = []
+    merge_all = bpe.merge_all
+    monkeypatch.setattr(bpe, "merge_all", lambda table, text, ends: merged.append(text) or merge_all(table, text, ends))
+    encoder = bpe.Encoder(bpe.MergeTable(vocabulary))
+    made = ["One line.\n\nAnother  line", "line. line  line"]  # wide spaces do not make a text a case of its own
+    first = encoder.encode(made)
+    assert len(b"".join(merged)) < len("".join(made))
+    merged.clear()
+    assert encoder.encode([f"{made[0]} line", *made])[1:] == first
+    assert merged == []
+
+
 def test_counts(docs, vocabulary):
     made = [None, "", "same text", "same text", *texts(200), "word " * 1100]
     expected = Tokenizer.from_file(vocabulary).encode_batch([t or "" for t in made], add_special_tokens=False)
